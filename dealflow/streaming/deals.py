@@ -1,0 +1,151 @@
+"""Dashboard tables that follow the deals' change feed."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from dealflow.domain import QUEUE_LENGTH
+from dealflow.functions.deals import weighted_arr
+from dealflow.operators.joins import matching
+from dealflow.operators.star import deals_with_accounts
+from dealflow.reports.expansion import expansion_candidates, top_candidates
+from dealflow.sources.change_feed import VERSION_ORDER, latest_versions
+from dealflow.sources.incremental import SEED, BatchTable, UpsertTable
+from dealflow.sources.tables import read_tables
+from dealflow.streaming.polling import UNTIL_CAUGHT_UP, Polling
+from dealflow.streaming.replay import replay
+
+
+class LiveView(ABC):
+    """A small table derived from the current version of every deal, published anew after each batch.
+
+    The view stores what it needs to know of each deal, with the version that came from. A batch writes
+    only the deals of which it has a newer version, so late and repeated updates have no effect.
+    """
+
+    # What is stored of each deal besides its id and version, and what is published.
+    deal_schema: str
+    published_schema: str
+
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        schema = f"deal_id bigint, updated_at timestamp, update_id bigint, {self.deal_schema}"
+        self.deals = UpsertTable(spark, f"{target}/deals", schema, ["deal_id"])
+        self.published = BatchTable(spark, f"{target}/published", self.published_schema)
+
+    def read(self) -> DataFrame:
+        """The table as it was last published."""
+        return self.published.read_batch(self.published.batches()[-1])
+
+    def start_from(self, deals: DataFrame) -> None:
+        """Take in the warehouse's deals, unless the view has started already. Any update outranks them."""
+        self.deals.seed(lambda: deals)
+        self._publish_pending()
+
+    def apply(self, versions: DataFrame, among: DataFrame) -> None:
+        """Take in at most one version per deal. ``among`` is a cheap table of the deals concerned."""
+        stored = self.deals.read_matching(among).drop("replaced")
+        paired = versions.join(stored.select("deal_id", F.struct("*").alias("replaced")), "deal_id", "left")
+        known = F.struct(*(f"replaced.{name}" for name in VERSION_ORDER))
+        self.deals.upsert(paired.where(F.struct(*VERSION_ORDER) > known))
+        self._publish_pending()
+
+    def _publish_pending(self) -> None:
+        batch = max(self.deals.changes.batches(), default=SEED)
+        self.published.write_once(batch, lambda: self._figures(batch))
+
+    @abstractmethod
+    def _figures(self, batch: int) -> DataFrame:
+        """The table to publish now that ``batch`` is the last one stored."""
+
+
+class LiveFunnel(LiveView):
+    """Deals, ARR and weighted ARR per tier and stage. Each batch only adds its difference to the totals."""
+
+    _FIGURED = "contract_tier string, deal_stage string, arr_value decimal(12,2), win_probability decimal(4,3)"
+    deal_schema = f"{_FIGURED}, replaced struct<{_FIGURED}>"
+    published_schema = (
+        "contract_tier string, deal_stage string, deal_count bigint, total_arr decimal(38,2), weighted_arr decimal(38,5)"
+    )
+
+    def _figures(self, batch: int) -> DataFrame:
+        def counted(deals: DataFrame, sign: int) -> DataFrame:
+            amounts = deals.select("contract_tier", "deal_stage", F.lit(sign), F.col("arr_value") * sign, weighted_arr() * sign)
+            return amounts.toDF(*self.published.schema.names)
+
+        if batch == SEED:
+            terms = counted(self.deals.read(), 1)
+        else:
+            changed = self.deals.changes.read_batch(batch)
+            replaced = changed.where(F.col("replaced").isNotNull()).select("replaced.*")
+            terms = self.published.read_batch(batch - 1).union(counted(changed, 1)).union(counted(replaced, -1))
+        totals = terms.groupBy("contract_tier", "deal_stage").agg(*(F.sum(name).alias(name) for name in terms.columns[2:]))
+        return totals.where(F.col("deal_count") > 0)
+
+
+class LiveQueue(LiveView):
+    """The upsell queue. Every candidate is stored, so one that falls back makes room for the next."""
+
+    deal_schema = "company_name string, weighted_value decimal(20,6)"
+    published_schema = f"expansion_rank bigint, deal_id bigint, {deal_schema}"
+
+    def __init__(self, spark: SparkSession, target: str, length: int = QUEUE_LENGTH) -> None:
+        super().__init__(spark, target)
+        self.length = length
+
+    def _figures(self, batch: int) -> DataFrame:
+        return top_candidates(self.deals.read().where(F.col("weighted_value").isNotNull()), self.length)
+
+
+def stream_stage_funnel(
+    spark: SparkSession, source: str, target: str, checkpoint: str, deals: DataFrame, polling: Polling = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Keep the :class:`LiveFunnel` in ``target`` current, starting from ``deals``."""
+    funnel = LiveFunnel(spark, target)
+    funnel.start_from(deals)
+
+    def apply(updates: DataFrame) -> None:
+        funnel.apply(latest_versions(updates, "contract_tier", "deal_stage", "arr_value", "win_probability"), updates)
+
+    return polling.for_each_batch(polling.read(spark, "deal_updates", source), apply, checkpoint)
+
+
+def stream_expansion_queue(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    accounts: Callable[[], DataFrame],
+    deals: DataFrame,
+    length: int = QUEUE_LENGTH,
+    polling: Polling = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Keep the :class:`LiveQueue` in ``target`` current, starting from ``deals``.
+
+    ``accounts`` is called for every batch, so that it can pick up the accounts added in the meantime.
+    """
+    queue = LiveQueue(spark, target, length)
+    queue.start_from(deals_with_accounts(accounts(), expansion_candidates(deals), "company_name"))
+
+    def apply(updates: DataFrame) -> None:
+        latest = latest_versions(updates)
+        owners = matching(accounts(), updates.select(F.col("account_id").alias("lead_id")), ["lead_id"])
+        candidates = deals_with_accounts(owners, expansion_candidates(latest), "company_name")
+        # Deals that are no candidates are stored too, without a value, to displace their earlier versions.
+        queue.apply(latest.join(candidates.select("deal_id", "company_name", "weighted_value"), "deal_id", "left"), updates)
+
+    return polling.for_each_batch(polling.read(spark, "deal_updates", source), apply, checkpoint)
+
+
+def query_stream_stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """The funnel and weighted ARR after the whole change feed has streamed in."""
+    deals, updates = read_tables(spark, folder, "deals", "deal_updates")
+    return LiveFunnel(spark, replay(stream_stage_funnel, [updates], deals=deals)).read()
+
+
+def query_stream_expansion_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-25 upsell queue after the whole change feed has streamed in."""
+    accounts, deals, updates = read_tables(spark, folder, "accounts", "deals", "deal_updates")
+    return LiveQueue(spark, replay(stream_expansion_queue, [updates], accounts=lambda: accounts, deals=deals)).read()
