@@ -73,7 +73,9 @@ def company_clusters(contacts: DataFrame, public_hosts: Sequence[str] = PUBLIC_M
 
     labelled = lookup(placed, connected_components(ends), "node", spread_by="contact_id", how="left")
     members = materialize(labelled.select("contact_id", F.coalesce("component", "node").alias("cluster")))
-    clusters = members.groupBy("cluster").agg(F.min("contact_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("cluster").agg(
+        F.min("contact_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return lookup(members, clusters, "cluster", spread_by="contact_id").drop("cluster")
 
 

@@ -1,5 +1,5 @@
 WITH snapshots AS (
-    SELECT DISTINCT unnest(generate_series(DATE '2025-01-01', DATE '2026-07-01', INTERVAL 1 DAY))::DATE AS snapshot_date,
+    SELECT unnest(generate_series(DATE '2025-01-01', DATE '2026-07-01', INTERVAL 1 DAY))::DATE AS snapshot_date,
            contract_tier
     FROM (SELECT DISTINCT contract_tier FROM deals)
 )

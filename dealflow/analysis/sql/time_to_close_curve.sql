@@ -4,7 +4,8 @@ WITH observed AS (
     FROM ${deal_rows} WHERE duration >= 0
 ), steps AS (
     SELECT contract_tier, duration AS day_number,
-           (SELECT count(*) FROM observed o WHERE o.contract_tier = f.contract_tier AND o.duration >= f.duration) AS at_risk,
+           (SELECT count(*) FROM observed o WHERE o.contract_tier = f.contract_tier AND o.duration >= f.duration)
+               AS at_risk,
            count(*) AS closed_deals
     FROM observed f WHERE finished GROUP BY contract_tier, duration
 )

@@ -17,7 +17,8 @@ from dealflow.sources.tables import read_table
 def stage_stays(updates: DataFrame) -> DataFrame:
     """One row per finished stay of a deal in a stage: when it entered, when it left, and where it went."""
     stage = F.col("deal_stage")
-    arrivals = _versions(updates).with_previous("deal_stage", "from_stage").where(~stage.eqNullSafe(F.col("from_stage")))
+    steps = _versions(updates).with_previous("deal_stage", "from_stage")
+    arrivals = steps.where(~stage.eqNullSafe(F.col("from_stage")))
     finished = arrivals.with_previous("updated_at", "entered_at").rows.where(F.col("from_stage").isNotNull())
     left_at = F.col("updated_at").alias("left_at")
     return finished.select("deal_id", "update_id", "from_stage", stage.alias("to_stage"), "entered_at", left_at)

@@ -1,10 +1,8 @@
 """Strict readers for untrusted text. Whatever doesn't conform becomes null and fails nothing."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, TimestampType
 
 from dealflow.functions.columns import ColumnOrName, as_column
 
@@ -13,18 +11,11 @@ _WHOLE = r"[+-]?[0-9]+"
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
     IntegerType: _WHOLE,
-    LongType: _WHOLE,
     DecimalType: _WHOLE + r"(\.[0-9]+)?",
     DateType: _DAY,
     TimestampType: _DAY + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})",
 }
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text matches a regular expression."""
@@ -32,37 +23,11 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 
 def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
-    """Read a number, date or instant, ignoring outer spaces. Decimals round half away from zero."""
-    bare = F.trim(text)
-    return F.when(matches(bare, _SPELLINGS[type(data_type)]), bare.try_cast(data_type.simpleString()))
+    """Read a number, date or instant. Decimals round half away from zero and must then fit."""
+    value = as_column(text).try_cast(data_type.simpleString())
+    return F.when(matches(text, _SPELLINGS[type(data_type)]), value)
 
 
 def parse_digits(text: ColumnOrName, data_type: str) -> Column:
     """Read text made of ASCII digits only, if it fits ``data_type``."""
     return F.when(matches(text, "[0-9]+"), as_column(text).try_cast(data_type))
-
-
-def parse_json_object(text: ColumnOrName, members: Sequence[str] = ()) -> Column:
-    """A struct of the named members, as variants; null unless the text is exactly one JSON object.
-
-    ``from_json`` stops at the end of the first value and ignores what follows. The text is therefore
-    read as the first of two array items, the second being a seal made from the text's hash: the
-    parser arrives at the seal only if the text was one complete value.
-    """
-    seal = F.xxhash64(text)
-    fields = ", ".join([*(f"`{member}` variant" for member in members), "_seal variant"])
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-
-    def unseal(parsed: Column) -> Column:
-        items = parsed["items"]
-        intact = (F.size(items) == 2) & (F.get(items, 1)["_seal"].try_cast("bigint") == seal)
-        return F.when(parsed["unreadable"].isNull() & intact, F.get(items, 0))
-
-    parsed = F.from_json(sealed, f"items array<struct<{fields}>>, unreadable string", _STRICT_JSON)
-    # Passing the result through a lambda makes Spark parse once, however often ``unseal`` uses it.
-    return F.transform(F.array(parsed), unseal)[0]
-
-
-def json_string(member: Column) -> Column:
-    """The unescaped text of a variant that holds a JSON string; null for any other kind of value."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.brackets import ROUTES, lead_route
+from dealflow.functions.columns import once
 from dealflow.functions.dates import utc_period
 from dealflow.functions.exact import ratio
 from dealflow.functions.names import company_key
@@ -53,8 +54,8 @@ def rescoring_stability(events: DataFrame, responses: DataFrame) -> DataFrame:
 
 def scoring_model_health(responses: DataFrame) -> DataFrame:
     """Per model and week, the calls made, how many were wasted on each kind of defect, and the mean score."""
-    status = F.col("status")
-    groups = parse_score_responses(responses).groupBy("model_name", utc_period("responded_at", "week").alias("week_start"))
+    status, week = F.col("status"), utc_period("responded_at", "week")
+    groups = parse_score_responses(responses).groupBy("model_name", week.alias("week_start"))
     return groups.agg(
         F.count("*").alias("calls"),
         *(F.count_if(status == defect).alias(defect) for defect in _ANSWER_DEFECTS),
@@ -69,7 +70,7 @@ def frequent_lead_companies(events: DataFrame, share: float = 0.002) -> DataFram
     Counts are off by less than a quarter of ``share``, so every company above it is reported, and none
     below half of it.
     """
-    keys = distinct_leads(events).select(company_key("company").alias("company_key"))
+    keys = distinct_leads(events).select(once(company_key("company")).alias("company_key")).dropna()
     # A frequent-items sketch with n counters is off by less than 3.5 / n of the total.
     counters = math.ceil(3.5 / (share / 4))
     most_frequent = F.call_function("approx_top_k", F.col("company_key"), F.lit(math.ceil(2 / share)), F.lit(counters))

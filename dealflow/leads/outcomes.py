@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.columns import once
 from dealflow.leads.events import distinct_leads, headcount
 from dealflow.leads.responses import parse_answers
-from dealflow.leads.scoring import SavedAnswers
+from dealflow.leads.scoring import SavedAnswers, Scorer
 from dealflow.quality.rules import MAX_LENGTHS
 from dealflow.sources.tables import read_tables
 
@@ -61,11 +61,12 @@ def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
-def accepted_leads(events: DataFrame, responses: DataFrame) -> DataFrame:
-    """The outcomes of the events that their saved answers let in."""
-    return decide_leads(SavedAnswers(responses)(distinct_leads(events))).where(is_accepted()).drop("response_text")
+def accepted_leads(events: DataFrame, scorer: Scorer) -> DataFrame:
+    """The outcomes of the events that the scorer's answers let in."""
+    return decide_leads(scorer(distinct_leads(events))).where(is_accepted()).drop("response_text")
 
 
 def read_accepted_leads(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`accepted_leads` of a folder of tables."""
-    return accepted_leads(*read_tables(spark, folder, "lead_events", "score_responses"))
+    """The :func:`accepted_leads` of a folder of tables, going by its saved answers."""
+    events, responses = read_tables(spark, folder, "lead_events", "score_responses")
+    return accepted_leads(events, SavedAnswers(responses))

@@ -39,10 +39,13 @@ def staging_log(accepted: DataFrame, target: str, run_time: Moment) -> DataFrame
     return log.read()
 
 
-def assign_lead_ids(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
+def assign_lead_ids(accepted: DataFrame, accounts: BatchTable) -> DataFrame:
     """Add a ``lead_id`` to stored leads, counting on from the highest in ``accounts`` in event order."""
-    highest = accounts.agg(F.max("lead_id")).first()[0]
-    return number_rows(accepted, "event_id", "lead_id", start=(highest or 0) + 1)
+    # Ids rise from batch to batch, so only the last batch that has any rows needs to be read.
+    newest_first = (accounts.read_batch(batch) for batch in reversed(accounts.batches()))
+    maxima = (rows.agg(F.max("lead_id")).first()[0] for rows in newest_first)
+    highest = next((value for value in maxima if value is not None), 0)
+    return number_rows(accepted, "event_id", "lead_id", start=highest + 1)
 
 
 def append_accounts(accounts: DataFrame, accepted: DataFrame, target: str, created_at: Moment) -> DataFrame:
@@ -53,7 +56,7 @@ def append_accounts(accounts: DataFrame, accepted: DataFrame, target: str, creat
     spark = accounts.sparkSession
     table = stored_accounts(spark, target)
     table.write_once(SEED, lambda: accounts)
-    numbered = assign_lead_ids(materialize(accepted), table.read())
+    numbered = assign_lead_ids(materialize(accepted), table)
     table.append(numbered.withColumn("created_at", instant(created_at)))
     lead_ids = BatchTable(spark, f"{target}/lead_ids.parquet", "event_id bigint, lead_id bigint")
     return lead_ids.read_batch(lead_ids.append(numbered))

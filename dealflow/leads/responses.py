@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.brackets import lead_route
 from dealflow.functions.columns import once
-from dealflow.functions.parsing import json_string, matches, parse_json_object
+from dealflow.functions.parsing import matches
+from dealflow.operators.json_objects import member_text, member_type, with_json_object
 from dealflow.quality.rules import RANGES
 from dealflow.sources.schemas import SCORE
 from dealflow.sources.tables import read_table
 
-_CODE_FENCE = "```(?:json)?"
 # All of Unicode's white space; U+3000 is the last such character.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
@@ -28,12 +28,9 @@ def parse_answers(rows: DataFrame) -> DataFrame:
     other three columns are null unless it is ``ok``. The route follows the score as rounded for storage,
     so it always agrees with the band that reports put the account in.
     """
-    bare = F.btrim(F.regexp_replace("response_text", _CODE_FENCE, ""), F.lit(_WHITE_SPACE))
-    parsed = (
-        rows.withColumn("_bare", once(F.coalesce(bare, F.lit(""))))
-        .withColumn("_object", once(parse_json_object("_bare", ["icp_score", "bdr_snippet"])))
-        .withColumn("_answer", once(_interpret(F.col("_bare"), F.col("_object"))))
-    )
+    unfenced = F.replace(F.replace("response_text", F.lit("```json")), F.lit("```"))
+    bare = rows.withColumn("_bare", once(F.coalesce(F.btrim(unfenced, F.lit(_WHITE_SPACE)), F.lit(""))))
+    parsed = with_json_object(bare, "_bare", "_object").withColumn("_answer", once(_interpret("_bare", "_object")))
     usable = F.col("_answer.status") == "ok"
     values = [F.when(usable, F.col(f"_answer.{name}")).alias(name) for name in ("icp_score", "bdr_snippet")]
     return parsed.select(*rows.columns, "_answer.status", *values).withColumn("lead_routing", lead_route())
@@ -44,20 +41,18 @@ def parse_score_responses(responses: DataFrame) -> DataFrame:
     return parse_answers(responses.withColumn("response_text", response_text())).drop("content", "response_text")
 
 
-def _interpret(text: Column, answer: Column) -> Column:
-    member = answer["icp_score"]
-    kind, written = F.schema_of_variant(member), member.cast("string")
-    is_number = F.when(kind == "STRING", matches(written, r"-?[0-9]+(\.[0-9]+)?")).otherwise(
-        matches(kind, "BIGINT|DOUBLE|DECIMAL.*")
-    )
+def _interpret(text: str, answer: str) -> Column:
+    kind, written = member_type(answer, "icp_score"), member_text(answer, "icp_score")
+    # A decimal may be quoted or not. Only a number in exponent form has to be told apart from a string.
+    is_number = matches(written, r"-?[0-9]+(\.[0-9]+)?") | (kind == "DOUBLE")
     score = written.try_cast(SCORE.simpleString())
     status = (
-        F.when(text == "", "no_text")
-        .when(answer.isNull(), "bad_json")
+        F.when(F.col(text) == "", "no_text")
+        .when(F.col(answer).isNull(), "bad_json")
         .when(is_number, F.when(score.between(*RANGES["icp_score"]), "ok").otherwise("score_range"))
         .otherwise("no_score")
     )
-    snippet = json_string(answer["bdr_snippet"])
+    snippet = F.when(member_type(answer, "bdr_snippet") == "STRING", member_text(answer, "bdr_snippet"))
     return F.struct(status.alias("status"), score.alias("icp_score"), snippet.alias("bdr_snippet"))
 
 

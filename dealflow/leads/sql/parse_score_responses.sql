@@ -1,6 +1,7 @@
 WITH bare AS (
     SELECT response_id, event_id,
-           regexp_replace(regexp_replace(content[1].text, '```(json)?', '', 'g'), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS text
+           regexp_replace(regexp_replace(content[1].text, '```(json)?', '', 'g'), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
+               AS text
     FROM score_responses
 ), parsed AS (
     -- DuckDB tolerates trailing commas and NaN, so those are looked for outside the strings.
@@ -21,6 +22,7 @@ WITH bare AS (
 )
 SELECT response_id, event_id, status,
        CASE WHEN status = 'ok' THEN score END AS icp_score,
-       CASE WHEN status = 'ok' AND json_type(doc, 'bdr_snippet') = 'VARCHAR' THEN doc ->> 'bdr_snippet' END AS bdr_snippet,
+       CASE WHEN status = 'ok' AND json_type(doc, 'bdr_snippet') = 'VARCHAR' THEN doc ->> 'bdr_snippet' END
+           AS bdr_snippet,
        ['DISQUALIFY', 'NURTURE', 'BDR_PRIORITY'][1 + (icp_score >= 50)::INT + (icp_score >= 75)::INT] AS lead_routing
 FROM rated

@@ -12,11 +12,17 @@ from dealflow.sources.scratch import scratch_folder
 from dealflow.sources.tables import publish_tables, read_table
 
 WRITTEN_PROPERTIES = ("icp_score", "bdr_outreach_hook", "lead_routing")
-UPDATE_SCHEMA = (
-    "contact_id bigint, properties struct<icp_score: string, bdr_outreach_hook: string, lead_routing: string>"
+_UPDATE_SCHEMA = (
+    "contact_id bigint, event_id bigint, "
+    "properties struct<icp_score: string, bdr_outreach_hook: string, lead_routing: string>"
 )
 
 
+def stored_updates(spark: SparkSession, target: str) -> BatchTable:
+    """The :func:`contact_updates` delivered in ``target``, from where they can be imported into the CRM."""
+    return BatchTable(spark, f"{target}/contact_updates.parquet", _UPDATE_SCHEMA)
+
+
 def contact_updates(accepted: DataFrame) -> DataFrame:
     """Each contact's latest decision as ``(contact_id, event_id, properties)``.
 
@@ -46,7 +52,7 @@ def apply_updates(contacts: DataFrame, updates: DataFrame) -> DataFrame:
 def crm_writeback(contacts: DataFrame, accepted: DataFrame, target: str) -> DataFrame:
     """Store the update records for the CRM, then publish and return the merged contacts. None is inserted."""
     spark = contacts.sparkSession
-    outbox = BatchTable(spark, f"{target}/contact_updates.parquet", UPDATE_SCHEMA)
+    outbox = stored_updates(spark, target)
     updates = outbox.read_batch(outbox.append(contact_updates(accepted)))
     return publish_tables(spark, target, {"crm_contacts": apply_updates(contacts, updates)})[0]
 
@@ -65,17 +71,20 @@ class StoredContacts:
         """Start from ``contacts``, unless the copy exists already."""
         self.table.seed(lambda: contacts.withColumn("decided_by", F.lit(None).cast(ID)))
 
-    def merge(self, accepted: DataFrame, among: DataFrame | None = None) -> None:
-        """Write the decisions on accepted leads to their contacts, as one batch.
+    def merge(self, updates: DataFrame, among: DataFrame | None = None) -> None:
+        """Apply :func:`contact_updates` as one batch.
 
-        If ``accepted`` is costly to compute, ``among`` names the contacts to look up in its place.
+        If the updates are costly to compute, ``among`` is a cheaper table that has all their contact ids.
         """
-        stored = self.table.read_matching(accepted if among is None else among)
-        pairs = stored.join(contact_updates(accepted), "contact_id")
+        pairs = self.table.read_matching(updates if among is None else among).join(updates, "contact_id")
         newer = pairs.where(F.col("decided_by").isNull() | (F.col("event_id") > F.col("decided_by")))
         values = {name: F.col(f"properties.{name}") for name in WRITTEN_PROPERTIES}
         self.table.upsert(newer.withColumns({**values, "decided_by": F.col("event_id")}))
 
+    def merged_batches(self) -> int:
+        """How many batches have been applied."""
+        return self.table.changes.last_batch()
+
     def read(self) -> DataFrame:
         """All contacts, with ``updated`` set on those that carry a decision."""
         return self.table.read().withColumn("updated", F.col("decided_by").isNotNull()).drop("decided_by")

@@ -23,9 +23,10 @@ from dealflow.sources.tables import read_warehouse
 
 def train_win_model(accounts: DataFrame, deals: DataFrame, path: str) -> PipelineModel | None:
     """Fit a logistic regression to the decided deals and save it; ``PipelineModel.load`` reads it back."""
-    decided = _with_inputs(accounts, deals.where(is_decided()))
-    learner = LogisticRegression(family="binomial", tol=1e-5)
-    return fit_and_save(decided, _features(), is_won(), learner, shrinkage=20, path=path)
+    features = _features()
+    decided = _with_inputs(accounts, deals.where(is_decided())).withColumns(features)
+    examples = decided.groupBy(*features, is_won().cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    return fit_and_save(examples, LogisticRegression(family="binomial", tol=1e-5), shrinkage=20, path=path)
 
 
 def score_deals(model: PipelineModel | None, accounts: DataFrame, deals: DataFrame) -> DataFrame:
@@ -53,17 +54,19 @@ def _with_inputs(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
+    """The model's inputs. The two numeric ones move in steps, so that many deals pool into one example."""
     price = F.col("arr_value")
 
     def within(low: int, high: int) -> Column:
-        """Where a list price lies in its tier's range on a log scale, from -1 to 1; null off the list."""
-        return F.when(price.between(low, high), F.log(price / math.sqrt(low * high)) * 2 / math.log(high / low))
+        """Where a list price lies in its tier's range on a log scale, from -4 to 4; null off the list."""
+        position = F.log(price / math.sqrt(low * high)) / math.log(high / low)
+        return F.when(price.between(low, high), F.rint(8 * position))
 
     return {
         **company_features(),
         "tier": F.col("contract_tier"),
-        "price_position": translate("contract_tier", {tier: within(*band) for tier, band in PRICE_BANDS.items()}),
-        "fit": (F.col("icp_score").cast("double") - NURTURE_SCORE) / 10,
+        "price_step": translate("contract_tier", {tier: within(*band) for tier, band in PRICE_BANDS.items()}),
+        "fit_step": F.rint((F.col("icp_score") - NURTURE_SCORE) / 5),
     }
 
 

@@ -1,6 +1,5 @@
 """What the learned models have in common."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -30,20 +29,21 @@ def company_features() -> dict[str, Column]:
     }
 
 
-def fit_and_save(
-    rows: DataFrame, features: Mapping[str, Column], label: Column, learner: Estimator, shrinkage: float, path: str
-) -> PipelineModel | None:
-    """Fit a linear ``learner`` and save it in the new folder ``path``; ``None`` if there are no rows.
+def fit_and_save(examples: DataFrame, learner: Estimator, shrinkage: float, path: str) -> PipelineModel | None:
+    """Fit a linear ``learner`` and save it in the new folder ``path``; ``None`` if there are no examples.
 
-    ``shrinkage`` is a ridge penalty on the whole data set rather than per row. It holds back the weights
+    ``examples`` has a ``label``, a ``weight`` and otherwise only features. Rows with equal features should
+    come pooled into one weighted example, so that the learner's many passes don't grow with the table.
+    ``shrinkage`` is a ridge penalty on the whole data set rather than per row: it holds back the effects
     of rare categories and fades as the data grows.
     """
-    training = materialize(rows.withColumns({**features, "label": label.cast("double")}).select(*features, "label"))
-    size = training.count()
-    if size == 0:
+    training = materialize(examples)
+    rows = training.agg(F.sum("weight")).first()[0]
+    if not rows:
         return None
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
-    penalised = learner.copy({learner.regParam: shrinkage / size, learner.standardization: False})
-    model = Pipeline(stages=[hasher, penalised]).fit(training)
+    features = [name for name in examples.columns if name not in ("label", "weight")]
+    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
+    settings = {learner.weightCol: "weight", learner.regParam: shrinkage / rows, learner.standardization: False}
+    model = Pipeline(stages=[hasher, learner.copy(settings)]).fit(training)
     model.save(path)
     return model

@@ -15,8 +15,10 @@ from dealflow.sources.tables import read_table
 
 def train_score_model(accounts: DataFrame, path: str) -> PipelineModel | None:
     """Fit a ridge regression of the score and save it; ``PipelineModel.load`` reads it back."""
-    learner = LinearRegression(solver="l-bfgs", tol=1e-5)
-    return fit_and_save(accounts, company_features(), F.col("icp_score"), learner, shrinkage=50, path=path)
+    features = company_features()
+    alike = accounts.withColumns(features).groupBy(*features)
+    examples = alike.agg(F.avg("icp_score").cast("double").alias("label"), F.count("*").alias("weight"))
+    return fit_and_save(examples, LinearRegression(solver="l-bfgs", tol=1e-5), shrinkage=50, path=path)
 
 
 def score_companies(model: PipelineModel | None, companies: DataFrame) -> DataFrame:

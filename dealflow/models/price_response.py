@@ -43,7 +43,8 @@ def price_elasticity_fit(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def _per_tier(weights: dict[str, np.ndarray]) -> Column:
-    return translate("contract_tier", {tier: F.lit(values.tolist()) for tier, values in weights.items()}).cast("array<double>")
+    literals = {tier: F.lit(values.tolist()) for tier, values in weights.items()}
+    return translate("contract_tier", literals).cast("array<double>")
 
 
 @dataclass
@@ -99,8 +100,8 @@ def _tiers_with_a_maximum(outcomes: DataFrame) -> list[str]:
     Points on the line count for both sides (Albert and Anderson, 1984). Only the convex hulls matter, so
     the cheapest and the dearest deal of each score are enough to tell, and scores are few.
     """
-    extremes = outcomes.groupBy("contract_tier", "won", "fit").agg(F.array(F.min("price"), F.max("price")).alias("price"))
-    corners = extremes.withColumn("price", F.explode("price"))
+    extremes = F.explode(F.array(F.min("price"), F.max("price")))
+    corners = outcomes.groupBy("contract_tier", "won", "fit").agg(extremes.alias("price"))
     mixed = corners.groupBy("contract_tier").applyInPandas(_tier_if_mixed, "contract_tier string")
     return [row.contract_tier for row in mixed.collect()]
 

@@ -7,15 +7,16 @@ fits. Medians per group capture that, minimise the absolute error, and are learn
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.functions.brackets import company_size_bracket
+from dealflow.domain import TIERS
+from dealflow.functions.brackets import COMPANY_SIZES, company_size_bracket
 from dealflow.functions.dates import Moment, day_of, utc_date, utc_period
 from dealflow.functions.deals import cycle_days, has_close_date, tier_rank
 from dealflow.models.features import TRAINING_CUTOFF
 from dealflow.operators.star import deals_with_accounts
 from dealflow.sources.tables import read_warehouse
 
-# What makes deals similar, most telling first. There are at most 5 × 14 × 4 combinations.
-_TRAITS = ("tier", "week_of_quarter", "size")
+# What makes deals similar, most telling first, with all possible values. Tier 0 is any unknown one.
+_TRAITS = {"tier": range(len(TIERS) + 1), "week_of_quarter": range(14), "size": COMPANY_SIZES}
 
 
 def typical_cycles(accounts: DataFrame, deals: DataFrame, min_deals: int = 60) -> DataFrame:
@@ -24,16 +25,19 @@ def typical_cycles(accounts: DataFrame, deals: DataFrame, min_deals: int = 60) -
     histogram = closed.groupBy(*_TRAITS, cycle_days().alias("days")).count()
     median = F.percentile("days", 0.5, F.col("count"))
     groups = histogram.rollup(*_TRAITS).agg(median.alias("median_days"), F.sum("count").alias("deals"))
-    trusted = groups.where((F.col("deals") >= min_deals) | F.col(_TRAITS[0]).isNull())
+    trusted = groups.where((F.col("deals") >= min_deals) | F.col("tier").isNull())
     return trusted.select(_profile(len(_TRAITS)).alias("profile"), "median_days")
 
 
 def estimate_cycles(model: DataFrame, accounts: DataFrame, deals: DataFrame) -> DataFrame:
     """Add ``predicted_days`` from the finest group that the model has for each deal."""
-    medians = model.agg(F.map_from_entries(F.collect_list(F.struct("profile", "median_days")))).scalar()
+    grid = model.agg(F.map_from_entries(F.collect_list(F.struct("profile", "median_days"))).alias("medians"))
+    for trait, values in _TRAITS.items():
+        grid = grid.withColumn(trait, F.explode(F.lit(list(values))))
     finest_first = (F.col("medians")[_profile(depth)] for depth in range(len(_TRAITS), -1, -1))
-    described = _with_traits(accounts, deals).withColumn("medians", medians)
-    return described.select(*deals.columns, F.coalesce(*finest_first).alias("predicted_days"))
+    # One row for each of the 280 combinations of traits.
+    estimates = F.broadcast(grid.select(*_TRAITS, F.coalesce(*finest_first).alias("predicted_days")))
+    return _with_traits(accounts, deals).join(estimates, list(_TRAITS)).select(*deals.columns, "predicted_days")
 
 
 def predict_days_to_close(accounts: DataFrame, deals: DataFrame, cutoff: Moment = TRAINING_CUTOFF) -> DataFrame:
@@ -59,7 +63,7 @@ def _with_traits(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def _profile(depth: int) -> Column:
-    return F.concat_ws("/", *(F.col(trait).cast("string") for trait in _TRAITS[:depth]))
+    return F.concat_ws("/", *(F.col(trait).cast("string") for trait in list(_TRAITS)[:depth]))
 
 
 def query_predict_days_to_close(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,9 @@ _AXES = ("size", "fit", "revenue")
 _PLACES = 11
 
 
-def segment_accounts(accounts: DataFrame, deals: DataFrame, tolerance: float = 0.01, max_passes: int = 100) -> DataFrame:
+def segment_accounts(
+    accounts: DataFrame, deals: DataFrame, tolerance: float = 0.01, max_passes: int = 100
+) -> DataFrame:
     """Put each account into one of six segments, refining until at most ``tolerance`` of them would move."""
     points = _standardised(_points(accounts, deals))
     band = translate(icp_band(), {label: position for position, label in enumerate(ICP_BANDS)})
@@ -49,7 +51,9 @@ def _points(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def _standardised(points: DataFrame) -> DataFrame:
-    spreads = points.agg(*(F.array(F.round(F.avg(axis), _PLACES), F.round(F.stddev_pop(axis), _PLACES)) for axis in _AXES))
+    spreads = points.agg(
+        *(F.array(F.round(F.avg(axis), _PLACES), F.round(F.stddev_pop(axis), _PLACES)) for axis in _AXES)
+    )
     scaled = [
         (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
         for axis, (mean, deviation) in zip(_AXES, spreads.first(), strict=True)

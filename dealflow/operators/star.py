@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.columns import ColumnOrName
 from dealflow.operators.joins import lookup
+from dealflow.session import fits_broadcast
 
 
 def by_account_id(accounts: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -28,14 +29,15 @@ def sum_deals(
 ) -> DataFrame:
     """Sum per-deal ``amounts`` by account and deal attributes.
 
-    Deals are summed per account first, so an account reaches the join as one row per combination of
-    ``deal_keys``, however many deals it has.
+    Unless the accounts are few enough to broadcast, deals are summed per account first. An account then
+    reaches the join as one row per combination of ``deal_keys``, however many deals it has.
     """
     attributes = by_account_id(accounts, *account_keys)
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    joined = deals.groupBy("account_id", *deal_keys).agg(*sums).join(attributes, "account_id")
-    totals = [F.sum(name).alias(name) for name in amounts]
-    return joined.groupBy(*attributes.columns[1:], *deal_keys).agg(*totals)
+    if not fits_broadcast(attributes):
+        deals = deals.groupBy("account_id", *deal_keys).agg(*sums)
+        sums = [F.sum(name).alias(name) for name in amounts]
+    return deals.join(attributes, "account_id").groupBy(*attributes.columns[1:], *deal_keys).agg(*sums)
 
 
 def accounts_with_deal_figures(accounts: DataFrame, deals: DataFrame, **figures: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from dealflow.functions.dates import Moment, instant
 from dealflow.leads.outcomes import OUTCOME_SCHEMA, decide_leads, is_accepted
 from dealflow.leads.records import DEFAULT_RUN_TIME, assign_lead_ids, stored_accounts, stored_log
 from dealflow.leads.scoring import SavedAnswers, Scorer, unseen_leads
-from dealflow.leads.writeback import StoredContacts
+from dealflow.leads.writeback import StoredContacts, contact_updates, stored_updates
 from dealflow.sources.incremental import SEED, BatchTable
 from dealflow.sources.scratch import scratch_folder
 from dealflow.sources.tables import read_tables
@@ -37,6 +37,7 @@ class LeadFlow:
         self.accepted = BatchTable(spark, f"{target}/accepted_leads.parquet", _ACCEPTED_SCHEMA)
         self.log = stored_log(spark, target)
         self.accounts = stored_accounts(spark, target)
+        self.updates = stored_updates(spark, target)
         self.contacts = StoredContacts(spark, target)
 
     def start_from(self, accounts: DataFrame, contacts: DataFrame) -> None:
@@ -58,19 +59,19 @@ class LeadFlow:
         return both.drop("employee_range", "response_text", "run_time")
 
     def _deliver_pending(self) -> None:
-        # The write-back comes last and stores one batch per journal batch, so it tells how far delivery got.
-        delivered = len(self.contacts.table.changes.batches())
-        for batch in self._journal.batches()[delivered:]:
+        # The write-back comes last and applies one batch per journal batch, so it tells how far delivery got.
+        for batch in range(self.contacts.merged_batches() + 1, self._journal.last_batch() + 1):
             self._deliver(batch)
 
     def _deliver(self, batch: int) -> None:
         decided = self._journal.read_batch(batch)
         self.rejected.write_once(batch, lambda: decided.where(~is_accepted()))
-        self.accepted.write_once(batch, lambda: assign_lead_ids(decided.where(is_accepted()), self.accounts.read()))
+        self.accepted.write_once(batch, lambda: assign_lead_ids(decided.where(is_accepted()), self.accounts))
         accepted = self.accepted.read_batch(batch)
         self.log.write_once(batch, lambda: accepted.withColumnRenamed("run_time", "logged_at"))
         self.accounts.write_once(batch, lambda: accepted.withColumnRenamed("run_time", "created_at"))
-        self.contacts.merge(accepted)
+        self.updates.write_once(batch, lambda: contact_updates(accepted))
+        self.contacts.merge(self.updates.read_batch(batch))
 
 
 def enrich_leads(

@@ -18,7 +18,7 @@ WITH raw AS (
 )
 SELECT table_name, row_id, column_name, source_id, raw.raw AS bad_value,
        try_cast(typed.typed AS DECIMAL(20, 3)) AS number,
-       bad_value IS NULL AS is_missing,
+       bad_value IS NULL AND column_name NOT IN ('bdr_ai_snippet', 'close_date') AS is_missing,
        bad_value IS NOT NULL AND (typed.typed IS NULL OR length(bad_value) > CASE column_name
            WHEN 'company_name' THEN 120 WHEN 'industry' THEN 60 WHEN 'deal_stage' THEN 30 WHEN 'contract_tier' THEN 20
        END) AS is_mistyped,

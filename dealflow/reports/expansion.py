@@ -12,6 +12,7 @@ from dealflow.functions.exact import whole_euros
 from dealflow.operators.joins import lookup
 from dealflow.operators.numbering import running_total
 from dealflow.operators.star import by_account_id, deals_with_accounts
+from dealflow.session import fits_broadcast
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import read_warehouse
 
@@ -47,13 +48,13 @@ def expansion_queue(
     targets: Mapping[str, int] = UPGRADE_TARGETS,
 ) -> DataFrame:
     """The account managers' upsell queue. It lists deals, so a company can appear more than once."""
-    # No account can place more deals than the queue holds. Spark applies this limit before the shuffle.
-    place = F.row_number().over(Window.partitionBy("account_id").orderBy(*_best_first()))
-    contenders = expansion_candidates(deals, min_signal, targets).withColumn("place", place)
-    named = contenders.where(F.col("place") <= length).join(
-        by_account_id(accounts, "company_name", "industry"), "account_id"
-    )
-    queue = top_candidates(named, length).select(
+    candidates = expansion_candidates(deals, min_signal, targets)
+    owners = by_account_id(accounts, "company_name", "industry")
+    if not fits_broadcast(owners):
+        # No account can place more deals than the queue holds. Spark applies this before the join's shuffle.
+        place = F.row_number().over(Window.partitionBy("account_id").orderBy(*_best_first()))
+        candidates = candidates.withColumn("place", place).where(F.col("place") <= length)
+    queue = top_candidates(candidates.join(owners, "account_id"), length).select(
         "expansion_rank",
         "deal_id",
         "company_name",

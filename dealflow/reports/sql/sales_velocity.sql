@@ -1,17 +1 @@
--- Quotients are cut off after two more places than are kept, which leaves their rounding exact.
-WITH sizes AS (
-    SELECT company_size_bracket, count(*) AS n, sum(cycle) AS days,
-           (sum(arr_value) FILTER (is_won) * 100)::HUGEINT AS won_cents
-    FROM ${joined_deals} WHERE cycle IS NOT NULL GROUP BY ALL
-), stages AS (
-    SELECT company_size_bracket, deal_stage, count(*) AS n, sum(age_us) AS micros
-    FROM ${joined_deals} WHERE cycle IS NULL GROUP BY ALL
-)
-SELECT company_size_bracket,
-       sizes.n AS closed_deals,
-       round((days * 1000 // sizes.n)::DECIMAL(30, 0) * 0.001, 1)::DOUBLE AS avg_days_to_close,
-       round((won_cents * sizes.n // nullif(days, 0))::DECIMAL(30, 0) * 0.01)::BIGINT AS velocity_eur_per_day,
-       deal_stage AS open_stage,
-       stages.n AS open_deals,
-       round((micros // stages.n // 86400000)::DECIMAL(30, 0) * 0.001, 1)::DOUBLE AS avg_days_open
-FROM sizes LEFT JOIN stages USING (company_size_bracket)
+SELECT * FROM ${closed_velocity} LEFT JOIN ${open_stage_age} USING (company_size_bracket)

@@ -80,3 +80,13 @@ def _open_figures() -> list[Column]:
 def query_sales_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Sales cycle and won ARR per cycle day by company size, beside the age of open deals per stage."""
     return sales_velocity(*read_warehouse(spark, folder))
+
+
+def query_closed_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales cycle and the won ARR per cycle day, once per company size."""
+    return closed_velocity(*read_warehouse(spark, folder))
+
+
+def query_open_stage_age(spark: SparkSession, folder: str) -> DataFrame:
+    """The age of open deals per company size and stage, also for sizes that have closed nothing."""
+    return open_stage_age(*read_warehouse(spark, folder))

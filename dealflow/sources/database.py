@@ -84,8 +84,8 @@ def embedded_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"executors can't reach an embedded database; set {URL_SETTING}")
     home = urlparse(scratch_folder(spark)).path
     spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{home}/derby.log")
-    # Derby keeps text in a type that it can't compare, so filters have to stay in Spark.
-    return Database(f"jdbc:derby:{home}/warehouse;create=true", {"pushDownPredicate": "false"})
+    # Derby can't compare the type it keeps text in, and its writers queue for the table's last page.
+    return Database(f"jdbc:derby:{home}/warehouse;create=true", {"pushDownPredicate": "false"}, connections=2)
 
 
 def query_exchange_with_database(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,8 +51,8 @@ def _known(file_format: str) -> str:
 
 
 def typed_value(field: StructField) -> Column:
-    """An export's column as the warehouse stores it; null if the text isn't a value of that type."""
-    return F.col(field.name) if field.dataType in (ID, TEXT) else parse_as(field.name, field.dataType)
+    """An export's column as the warehouse stores it; null if, outer spaces aside, it isn't of that type."""
+    return F.col(field.name) if field.dataType in (ID, TEXT) else parse_as(F.trim(field.name), field.dataType)
 
 
 def type_export(export: DataFrame, table: StructType) -> DataFrame:

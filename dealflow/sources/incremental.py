@@ -29,19 +29,19 @@ class BatchTable:
         """The numbers of the stored batches, ascending."""
         return files.numbered(self.spark, self.path, BATCH)
 
-    def has(self, batch: int) -> bool:
-        """Whether that batch is stored."""
-        return files.exists(self.spark, self._folder(batch))
+    def last_batch(self) -> int:
+        """The highest number in use; that of the seed if there is none."""
+        return max(self.batches(), default=SEED)
 
     def append(self, rows: DataFrame) -> int:
         """Store ``rows`` as the next batch and return its number."""
-        batch = max(self.batches(), default=SEED) + 1
+        batch = self.last_batch() + 1
         self._write(rows, batch)
         return batch
 
     def write_once(self, batch: int, make_rows: Callable[[], DataFrame]) -> None:
         """Compute and store a batch, unless an earlier attempt has already stored it."""
-        if not self.has(batch):
+        if not files.exists(self.spark, self._folder(batch)):
             self._write(make_rows(), batch)
 
     def read(self) -> DataFrame:
@@ -63,7 +63,7 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, batch: int) -> None:
         with files.staged(self.spark, self._folder(batch)) as staging:
-            rows.to(self.schema).write.parquet(staging)
+            rows.select(*self.schema.names).to(self.schema).write.parquet(staging)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"

@@ -1,21 +1,21 @@
 """Contacts that the CRM pushes as raw JSON text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from dealflow.functions.columns import once
-from dealflow.functions.parsing import parse_as, parse_digits, parse_json_object
-from dealflow.sources.schemas import INSTANT, LEAD_PROPERTIES, PROPERTIES, TEXT
+from dealflow.functions.parsing import parse_as, parse_digits
+from dealflow.operators.json_objects import member_text, member_type, with_json_object
+from dealflow.sources.schemas import ID, INSTANT, PROPERTIES, TEXT
 from dealflow.sources.tables import read_table
 
-# Scalars are read as text and typed afterwards, so that one bad member can't spoil the others.
-PAYLOAD = StructType().add("id", TEXT).add("properties", PROPERTIES).add("occurredAt", TEXT)
+PAYLOAD = StructType().add("id", ID).add("properties", PROPERTIES).add("occurredAt", INSTANT)
 
-# A property holding a number that Spark would respell, such as 1.50 or 2e3. Quoting keeps it as written.
-_RESPELLED_NUMBER = (
-    rf'(?<!\\)("(?:{"|".join(LEAD_PROPERTIES)})"\s*:\s*)'
-    r"(-?[0-9]+[.eE][0-9eE+-]+|-0)(?=\s*[,}])"
+# A property that holds a number. Spark would respell 1.50 or 2e3; quoting keeps them as written.
+_NUMERIC_PROPERTY = (
+    rf'("(?<!\\")(?:{"|".join(PROPERTIES.names)})"\s*:\s*)'
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
 )
 
 
@@ -25,19 +25,19 @@ def parse_lead_payloads(payloads: DataFrame) -> DataFrame:
     Bad payloads stay visible. The status is ``malformed`` if the body isn't exactly one JSON object,
     ``no_id`` if its id isn't a 64-bit number in plain digits, and ``ok`` otherwise.
     """
-    kept = [name for name in payloads.columns if name != "body"]
-    as_written = F.regexp_replace("body", _RESPELLED_NUMBER, '$1"$2"')
-    contact = F.when(parse_json_object("body").isNotNull(), F.from_json(as_written, PAYLOAD))
-    parsed = payloads.select(*kept, once(contact).alias("contact"))
-
-    contact_id = parse_digits("contact.id", "bigint")
-    status = F.when(F.col("contact").isNull(), "malformed").when(contact_id.isNull(), "no_id").otherwise("ok")
-    return parsed.select(
-        *kept,
-        status.alias("status"),
-        contact_id.alias("contact_id"),
-        "contact.properties.*",
-        parse_as("contact.occurredAt", INSTANT).alias("occurred_at"),
+    quoted = payloads.withColumn("body", once(F.regexp_replace("body", _NUMERIC_PROPERTY, '$1"$2"')))
+    contact = F.struct(*(_member("parsed", field.name, field.dataType).alias(field.name) for field in PAYLOAD))
+    status = F.when(F.col("parsed").isNull(), "malformed").when(F.col("contact.id").isNull(), "no_id").otherwise("ok")
+    return (
+        with_json_object(quoted, "body", "parsed")
+        .withColumn("contact", contact)
+        .select(
+            *(name for name in payloads.columns if name != "body"),
+            status.alias("status"),
+            F.col("contact.id").alias("contact_id"),
+            "contact.properties.*",
+            F.col("contact.occurredAt").alias("occurred_at"),
+        )
     )
 
 
@@ -47,6 +47,16 @@ def read_lead_payloads(spark: SparkSession, path: str) -> DataFrame:
     return parse_lead_payloads(lines.toDF("source_file", "body"))
 
 
+def _member(parsed: str, path: str, data_type: DataType) -> Column:
+    """Read one member as its declared type. Each is read on its own, so a bad one can't spoil the others."""
+    if isinstance(data_type, StructType):
+        return F.struct(*(_member(parsed, f"{path}.{each.name}", each.dataType).alias(each.name) for each in data_type))
+    text = member_text(parsed, path)
+    if data_type == ID:
+        return F.when(member_type(parsed, path).isin("BIGINT", "STRING"), parse_digits(text, "bigint"))
+    return text if data_type == TEXT else parse_as(text, data_type)
+
+
 def query_read_lead_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Raw contact JSON flattened into columns, with a status that keeps bad payloads visible."""
     return parse_lead_payloads(read_table(spark, folder, "lead_payloads").select("payload_id", "body"))

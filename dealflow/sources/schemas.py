@@ -96,4 +96,4 @@ SCHEMAS = {
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give ``rows`` the column order, types and comments of a declared table, dropping other columns."""
-    return rows.to(SCHEMAS[table])
+    return rows.select(*SCHEMAS[table].names).to(SCHEMAS[table])

@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 from dealflow.leads.events import distinct_leads
 from dealflow.leads.outcomes import accepted_leads
 from dealflow.leads.scoring import SavedAnswers, Scorer
-from dealflow.leads.writeback import StoredContacts
-from dealflow.operators.joins import within_key_range
+from dealflow.leads.writeback import StoredContacts, contact_updates
 from dealflow.plans.lead_flow import LeadFlow
 from dealflow.sources.schemas import PROPERTIES, SCHEMAS
 from dealflow.sources.tables import read_tables
@@ -59,19 +58,16 @@ def stream_crm_writeback(
     source: str,
     target: str,
     checkpoint: str,
-    responses: Callable[[], DataFrame],
+    scorer: Scorer,
     contacts: DataFrame,
     polling: Polling = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Merge each batch's decisions into the :class:`StoredContacts` in ``target``.
-
-    ``responses`` is called for every batch, so that it can pick up the answers saved in the meantime.
-    """
+    """Merge each batch's decisions into the :class:`StoredContacts` in ``target``, which start as ``contacts``."""
     stored = StoredContacts(spark, target)
     stored.seed(contacts)
 
     def merge(events: DataFrame) -> None:
-        stored.merge(accepted_leads(events, within_key_range(responses(), events, "event_id")), among=events)
+        stored.merge(contact_updates(accepted_leads(events, scorer)), among=events)
 
     return polling.for_each_batch(polling.read(spark, "lead_events", source), merge, checkpoint)
 
@@ -94,5 +90,5 @@ def query_stream_enrich_leads(spark: SparkSession, folder: str) -> DataFrame:
 def query_stream_crm_writeback(spark: SparkSession, folder: str) -> DataFrame:
     """The CRM's contacts after the feed's decisions have been merged in batch by batch."""
     events, responses, contacts = read_tables(spark, folder, "lead_events", "score_responses", "crm_contacts")
-    target = replay(stream_crm_writeback, [events], responses=lambda: responses, contacts=contacts)
+    target = replay(stream_crm_writeback, [events], scorer=SavedAnswers(responses, per_batch=True), contacts=contacts)
     return StoredContacts(spark, target).read()

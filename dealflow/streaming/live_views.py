@@ -37,23 +37,29 @@ class LiveView(ABC):
 
     def read(self) -> DataFrame:
         """The table as it was last published."""
-        return self.published.read_batch(self.published.batches()[-1])
+        return self.published.read_batch(self.published.last_batch())
 
-    def start_from(self, deals: DataFrame) -> None:
+    def start_from(self, deals: Callable[[], DataFrame]) -> None:
         """Take in the warehouse's deals, unless the view has started already. Any update outranks them."""
-        self.deals.seed(lambda: deals)
+        unversioned = {name: F.lit(None) for name in (*VERSION_ORDER, "replaced")}
+        self.deals.seed(lambda: deals().withColumns(unversioned))
         self._publish_pending()
 
     def apply(self, versions: DataFrame, among: DataFrame) -> None:
-        """Take in at most one version per deal. ``among`` is a cheap table of the deals concerned."""
+        """Take in at most one version per deal. ``among`` is a cheaper table with the same deal ids.
+
+        Each version is offered to ``deal_schema`` together with the stored row that it has ``replaced``.
+        """
+        self._publish_pending()
         stored = self.deals.read_matching(among).drop("replaced")
         paired = versions.join(stored.select("deal_id", F.struct("*").alias("replaced")), "deal_id", "left")
+        # Nulls sort first, so any version is newer than that of a new deal or of a warehouse row.
         known = F.struct(*(f"replaced.{name}" for name in VERSION_ORDER))
         self.deals.upsert(paired.where(F.struct(*VERSION_ORDER) > known))
         self._publish_pending()
 
     def _publish_pending(self) -> None:
-        batch = max(self.deals.changes.batches(), default=SEED)
+        batch = self.deals.changes.last_batch()
         self.published.write_once(batch, lambda: self._figures(batch))
 
     @abstractmethod
@@ -64,16 +70,19 @@ class LiveView(ABC):
 class LiveFunnel(LiveView):
     """Deals, ARR and weighted ARR per tier and stage. Each batch only adds its difference to the totals."""
 
-    _FIGURED = "contract_tier string, deal_stage string, arr_value decimal(12,2), win_probability decimal(4,3)"
-    deal_schema = f"{_FIGURED}, replaced struct<{_FIGURED}>"
+    _DEAL_COLUMNS = "contract_tier string, deal_stage string, arr_value decimal(12,2), win_probability decimal(4,3)"
+    deal_schema = f"{_DEAL_COLUMNS}, replaced struct<{_DEAL_COLUMNS}>"
     published_schema = (
-        "contract_tier string, deal_stage string, deal_count bigint, total_arr decimal(38,2), weighted_arr decimal(38,5)"
+        "contract_tier string, deal_stage string, "
+        "deal_count bigint, total_arr decimal(38,2), weighted_arr decimal(38,5)"
     )
 
     def _figures(self, batch: int) -> DataFrame:
+        keys, figures = ("contract_tier", "deal_stage"), ("deal_count", "total_arr", "weighted_arr")
+
         def counted(deals: DataFrame, sign: int) -> DataFrame:
-            amounts = deals.select("contract_tier", "deal_stage", F.lit(sign), F.col("arr_value") * sign, weighted_arr() * sign)
-            return amounts.toDF(*self.published.schema.names)
+            amounts = (F.lit(1), F.col("arr_value"), weighted_arr())
+            return deals.select(*keys, *(amount * sign for amount in amounts)).toDF(*keys, *figures)
 
         if batch == SEED:
             terms = counted(self.deals.read(), 1)
@@ -81,7 +90,7 @@ class LiveFunnel(LiveView):
             changed = self.deals.changes.read_batch(batch)
             replaced = changed.where(F.col("replaced").isNotNull()).select("replaced.*")
             terms = self.published.read_batch(batch - 1).union(counted(changed, 1)).union(counted(replaced, -1))
-        totals = terms.groupBy("contract_tier", "deal_stage").agg(*(F.sum(name).alias(name) for name in terms.columns[2:]))
+        totals = terms.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in figures))
         return totals.where(F.col("deal_count") > 0)
 
 
@@ -104,7 +113,7 @@ def stream_stage_funnel(
 ) -> StreamingQuery:
     """Keep the :class:`LiveFunnel` in ``target`` current, starting from ``deals``."""
     funnel = LiveFunnel(spark, target)
-    funnel.start_from(deals)
+    funnel.start_from(lambda: deals)
 
     def apply(updates: DataFrame) -> None:
         funnel.apply(latest_versions(updates, "contract_tier", "deal_stage", "arr_value", "win_probability"), updates)
@@ -127,14 +136,15 @@ def stream_expansion_queue(
     ``accounts`` is called for every batch, so that it can pick up the accounts added in the meantime.
     """
     queue = LiveQueue(spark, target, length)
-    queue.start_from(deals_with_accounts(accounts(), expansion_candidates(deals), "company_name"))
+    queue.start_from(lambda: deals_with_accounts(accounts(), expansion_candidates(deals), "company_name"))
 
     def apply(updates: DataFrame) -> None:
         latest = latest_versions(updates)
         owners = matching(accounts(), updates.select(F.col("account_id").alias("lead_id")), ["lead_id"])
         candidates = deals_with_accounts(owners, expansion_candidates(latest), "company_name")
         # Deals that are no candidates are stored too, without a value, to displace their earlier versions.
-        queue.apply(latest.join(candidates.select("deal_id", "company_name", "weighted_value"), "deal_id", "left"), updates)
+        valued = latest.join(candidates.select("deal_id", "company_name", "weighted_value"), "deal_id", "left")
+        queue.apply(valued, among=updates)
 
     return polling.for_each_batch(polling.read(spark, "deal_updates", source), apply, checkpoint)
 

@@ -72,10 +72,13 @@ def stream_scoring_deadline(
     leads = polling.read(spark, "lead_events", lead_source).select("event_id", "polled_at")
     answers = polling.read(spark, "score_responses", answer_source).select("event_id", "responded_at")
     both = leads.unionByName(answers, allowMissingColumns=True)
-    times = both.groupBy("event_id").agg(F.min("polled_at").alias("polled_at"), F.min("responded_at").alias("first_response_at"))
+    times = both.groupBy("event_id").agg(
+        F.min("polled_at").alias("polled_at"), F.min("responded_at").alias("first_response_at")
+    )
 
     latency = micros_between("polled_at", "first_response_at") / MICROS_PER_SECOND
-    status = F.when(latency.isNull(), "unanswered").when(latency < deadline.total_seconds(), "on_time").otherwise("late")
+    on_time = latency < deadline.total_seconds()
+    status = F.when(latency.isNull(), "unanswered").when(on_time, "on_time").otherwise("late")
     statuses = times.where(F.col("polled_at").isNotNull()).withColumns({"latency_seconds": latency, "status": status})
     return polling.for_each_batch(statuses, scoring_deadline_table(spark, target).upsert, checkpoint)
 

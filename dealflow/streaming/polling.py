@@ -42,7 +42,9 @@ class Polling:
         with temporary_settings(spark, unset):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    def for_each_batch(self, stream: DataFrame, action: Callable[[DataFrame], object], checkpoint: str) -> StreamingQuery:
+    def for_each_batch(
+        self, stream: DataFrame, action: Callable[[DataFrame], object], checkpoint: str
+    ) -> StreamingQuery:
         """Start a job that hands each batch's new or changed rows to ``action``, which must be idempotent."""
 
         def run(rows: DataFrame, _batch_id: int) -> None:

@@ -5,7 +5,9 @@ import pytest
 
 from dealflow.operators import joins
 from dealflow.session import build_session, temporary_settings
+from dealflow.sources.tables import read_warehouse
 from tests.awkward_data import awkward_tables
+from tests.boundary_data import ACCOUNTS, DEALS
 from tests.support import write_folder
 
 
@@ -59,3 +61,14 @@ def empty_folder(tmp_path_factory):
 @pytest.fixture
 def target(tmp_path):
     return str(tmp_path / "target")
+
+
+@pytest.fixture(scope="session")
+def boundary_folder(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("boundary"), accounts=ACCOUNTS, deals=DEALS)
+
+
+@pytest.fixture
+def boundary(spark, boundary_folder):
+    """The hand-checked accounts and deals."""
+    return read_warehouse(spark, boundary_folder)

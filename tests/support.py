@@ -2,10 +2,12 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from dealflow.sources import files
 from dealflow.sources.schemas import SCHEMAS
 
 
@@ -60,7 +63,8 @@ def event(event_id: int, contact_id: int = 1, **properties) -> dict:
 
 def response(response_id: int, event_id: int, answer: str | float | None) -> dict:
     """A saved answer, made up for the tests: the given text, or a well-formed one with the given score."""
-    text = f'{{"icp_score": {answer}, "bdr_snippet": "Hook {response_id}"}}' if isinstance(answer, int | float) else answer
+    is_score = isinstance(answer, int | float)
+    text = f'{{"icp_score": {answer}, "bdr_snippet": "Hook {response_id}"}}' if is_score else answer
     return {
         "response_id": response_id,
         "event_id": event_id,
@@ -90,6 +94,24 @@ def write_folder(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_before(path_part: str) -> Iterator[None]:
+    """Stop a job when it has written a folder whose path contains ``path_part``, but not yet committed it."""
+    move = files.move
+
+    def move_or_stop(spark: SparkSession, source: str, destination: str) -> None:
+        if path_part in destination:
+            raise Stopped(destination)
+        move(spark, source, destination)
+
+    with mock.patch.object(files, "move", move_or_stop):
+        yield
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a folder of tables."""
     with duckdb.connect() as connection:
@@ -115,6 +137,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def groups_of(links: Iterable[tuple]) -> set[frozenset]:
+    """The sets of values that chains of links connect, by brute force."""
+    groups = set()
+    for link in links:
+        touched = {group for group in groups if not group.isdisjoint(link)}
+        groups = groups - touched | {frozenset(link).union(*touched)}
+    return groups
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
