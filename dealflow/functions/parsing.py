@@ -8,7 +8,7 @@ from dealflow.functions.columns import ColumnOrName, as_column
 
 # The spelling accepted for each type. Spark's casts alone also take "2026-03", "1e3" or a zoneless time.
 _WHOLE = r"[+-]?[0-9]+"
-_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
     IntegerType: _WHOLE,
     DecimalType: _WHOLE + r"(\.[0-9]+)?",

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from dealflow.functions.brackets import company_size_bracket
 from dealflow.functions.columns import ColumnOrName
 from dealflow.functions.parsing import parse_digits
+from dealflow.operators.latest import thin_copies
 from dealflow.sources.tables import read_table
 
 # The headcount assumed for a lead that states none.
 DEFAULT_HEADCOUNT = 50
 
 
-def distinct_leads(events: DataFrame) -> DataFrame:
-    """Each event once, with its properties as columns of their own. Works on streams too."""
+def distinct_leads(events: DataFrame, *columns: str) -> DataFrame:
+    """Each event of a table or a stream once, flattened, and narrowed to ``columns`` if any are named."""
     flat = events.select("event_id", "contact_id", "properties.*", "occurred_at", "polled_at")
-    return flat.dropDuplicates(["event_id"])
+    if columns:
+        flat = flat.select("event_id", *columns)
+    return (thin_copies(flat, "event_id") if flat.isStreaming else flat).dropDuplicates(["event_id"])
 
 
 def headcount(employee_range: ColumnOrName = "numemployees") -> Column:

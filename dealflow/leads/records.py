@@ -51,7 +51,8 @@ def assign_lead_ids(accepted: DataFrame, accounts: BatchTable) -> DataFrame:
 def append_accounts(accounts: DataFrame, accepted: DataFrame, target: str, created_at: Moment) -> DataFrame:
     """Insert one account per lead, never merging companies, and return ``(event_id, lead_id)``.
 
-    The table in ``target`` starts as a copy of ``accounts``. The returned map is stored beside it.
+    The table in ``target`` starts as a copy of ``accounts``. The returned map is stored beside it. Every
+    call inserts; the ``LeadFlow`` is the way to skip leads that an earlier run has inserted.
     """
     spark = accounts.sparkSession
     table = stored_accounts(spark, target)

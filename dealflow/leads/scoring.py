@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dealflow.leads.events import distinct_leads
 from dealflow.leads.requests import lead_prompt
 from dealflow.leads.responses import parse_answers, response_text
-from dealflow.operators.joins import within_key_range
+from dealflow.operators.joins import pruned_for
 from dealflow.operators.latest import latest_per_key
 from dealflow.sources.incremental import BatchTable
 from dealflow.sources.scratch import scratch_folder
@@ -33,11 +33,11 @@ class SavedAnswers:
     """Answers each lead with its most recent saved response. Earlier ones are no fallback."""
 
     responses: DataFrame
-    # Set this when leads come in small batches, to read only the responses in each batch's id range.
+    # Set this when leads come in small batches, so that each shuffles only its own responses.
     per_batch: bool = False
 
     def __call__(self, leads: DataFrame) -> DataFrame:
-        responses = within_key_range(self.responses, leads, "event_id") if self.per_batch else self.responses
+        responses = pruned_for(self.responses, leads, "event_id") if self.per_batch else self.responses
         texts = responses.select("event_id", "response_id", response_text().alias("response_text"))
         joined = leads.join(latest_per_key(texts, ["event_id"], ["response_id"]), "event_id", "left")
         return joined.withColumn("answered", F.col("response_id").isNotNull()).drop("response_id")
@@ -76,7 +76,7 @@ def unseen_leads(events: DataFrame, seen: BatchTable) -> DataFrame | None:
     leads = distinct_leads(events)
     if not seen.batches():
         return leads
-    earlier = within_key_range(seen.read(), events, "event_id").select("event_id")
+    earlier = pruned_for(seen.read(), events, "event_id").select("event_id")
     unseen = leads.join(earlier, "event_id", "left_anti")
     return None if unseen.isEmpty() else unseen
 

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.session import fits_broadcast, shuffle_partitions
+from dealflow.session import fits_broadcast, work_units
 
-# A key is hot from about this many rows on, as estimated from a sample.
-HOT_KEY_ROWS = 10_000
 SAMPLE_FRACTION = 0.01
-# Any key outside the most frequent thousand holds less than 0.1% of the rows.
+# A key with fewer rows than this is never worth salting.
+HOT_KEY_ROWS = 10_000
+# Any key outside the most frequent thousand holds less than 0.1% of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1_000
 
 _SALT = "_salt"
@@ -40,26 +40,28 @@ def lookup(
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"the key columns {keys} must have the same types on both sides")
 
-    digest = F.xxhash64(*keys)
-    hot = [] if fits_broadcast(table) else _frequent_values(rows if keys_like is None else keys_like, digest)
+    digest, salts = F.xxhash64(*keys), work_units(rows.sparkSession)
+    hot = [] if fits_broadcast(table) else _frequent_values(rows if keys_like is None else keys_like, digest, 1 / salts)
     if not hot:
         return rows.join(table, keys, how)
 
-    salts = 4 * shuffle_partitions(rows.sparkSession)
     ways = F.when(digest.isin(hot), salts).otherwise(1).cast("bigint")
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), ways))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+def _frequent_values(rows: DataFrame, value: Column, share: float) -> list[int]:
+    """The non-null values that make up at least ``share`` of a sample."""
     sample = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)
-    frequent = sample.groupBy("value").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row.value for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    counts = dict(sample.rollup("value").count().orderBy(F.desc("count")).take(1 + MAX_HOT_KEYS))
+    sampled = counts.pop(None, 0)
+    enough = max(share * sampled, HOT_KEY_ROWS * SAMPLE_FRACTION)
+    return [value for value, count in counts.items() if count >= enough]
 
 
 def matching(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a large ``table`` whose key occurs in ``batch``.
+    """The rows of a large ``table``, which has few per key, whose key occurs in ``batch``.
 
     An outer join from a small batch would shuffle the whole table. After this semi join, for which Spark
     broadcasts the keys if they are few enough, only the matching rows move.
@@ -67,10 +69,13 @@ def matching(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame
     return table.join(batch.select(*on).distinct(), list(on), "left_semi")
 
 
-def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` between the lowest and the highest key of ``batch``.
+def pruned_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Drop rows of ``table`` that can't join with ``batch``, as far as that is possible without shuffling it.
 
-    For keys that grow over time, such as feed positions, Parquet statistics then skip nearly all history.
+    For keys that grow over time, such as feed positions, the batch's key range lets Parquet statistics
+    skip nearly all history. A batch that is small enough to broadcast filters the rest exactly.
     """
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    keys = batch.select(key)
+    return in_range.join(keys, key, "left_semi") if fits_broadcast(keys) else in_range

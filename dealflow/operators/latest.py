@@ -1,7 +1,9 @@
 """Choosing one version of each record."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     others = F.struct(*(name for name in rows.columns if name not in key))
     latest = rows.groupBy(*key).agg(F.max_by(others, F.struct(*order_by)).alias("latest"))
     return latest.select(*(name if name in key else f"latest.{name}" for name in rows.columns))
+
+
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per non-null integer ``key`` in each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no such first step of its own and would send every copy of a much
+    repeated row to the same task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, positions = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(positions)
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealflow.session import shuffle_partitions
+from dealflow.session import work_units
 
 _RANGE = "_range"
 _CARRIED = "_carried"
@@ -38,7 +38,7 @@ def running_total(
     totals = ranged.groupBy(*piece).agg(F.sum(amount).alias("total"))
     carried = totals.select(*piece, (so_far - F.col("total")).alias(_CARRIED))
     if not partition_by:
-        # One row per range, so no more rows than shuffle partitions.
+        # One row per range: the size depends on the number of shuffle partitions, not on the data.
         carried = F.broadcast(carried)
 
     in_piece = Window.partitionBy(*piece).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
@@ -48,7 +48,7 @@ def running_total(
 
 def _with_ranges(rows: DataFrame, column: str) -> DataFrame:
     """Label rows with their range. The cuts are constants, so a retried task labels them the same."""
-    ranges = max(2, shuffle_partitions(rows.sparkSession))
+    ranges = work_units(rows.sparkSession)
     shares = [step / ranges for step in range(1, ranges)]
-    cuts = sorted(set(rows.approxQuantile(column, shares, 0.25 / ranges))) or [0.0]
+    cuts = sorted(set(rows.approxQuantile(column, shares, 0.5 / ranges))) or [0.0]
     return Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol=_RANGE).transform(rows)

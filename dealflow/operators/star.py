@@ -35,7 +35,7 @@ def sum_deals(
     attributes = by_account_id(accounts, *account_keys)
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     if not fits_broadcast(attributes):
-        deals = deals.groupBy("account_id", *deal_keys).agg(*sums)
+        deals = deals.groupBy(*dict.fromkeys(["account_id", *deal_keys])).agg(*sums)
         sums = [F.sum(name).alias(name) for name in amounts]
     return deals.join(attributes, "account_id").groupBy(*attributes.columns[1:], *deal_keys).agg(*sums)
 

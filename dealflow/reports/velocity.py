@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealflow.domain import OPEN_STAGES, SNAPSHOT
 from dealflow.functions.brackets import company_size_bracket
 from dealflow.functions.dates import MICROS_PER_DAY, Moment
-from dealflow.functions.deals import age_micros, cycle_days, has_close_date, is_won, stage_order
+from dealflow.functions.deals import age_micros, cycle_days, has_close_date, stage_order, won_arr
 from dealflow.functions.exact import rounded_ratio, wide
 from dealflow.operators.star import sum_deals
 from dealflow.sources.tables import read_warehouse
@@ -51,7 +51,7 @@ def _stage_totals(accounts: DataFrame, deals: DataFrame, as_of: Moment) -> DataF
     amounts = {
         "deals": F.lit(1),
         "cycle_days": cycle_days(),
-        "won_arr": F.when(has_close_date() & is_won(), F.col("arr_value")),
+        "won_arr": F.when(has_close_date(), won_arr()),
         "age_micros": wide(age_micros(as_of)),
     }
     staged = deals.withColumn("open_stage", F.when(~has_close_date(), F.col("deal_stage")))

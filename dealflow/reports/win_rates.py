@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.brackets import DEAL_SIZES, deal_size_bracket, icp_band
 from dealflow.functions.columns import ColumnOrName
-from dealflow.functions.deals import is_decided, is_lost, is_won
+from dealflow.functions.deals import is_decided, is_lost, is_won, won_arr
 from dealflow.functions.exact import rounded_ratio, wide
 from dealflow.operators.star import sum_deals
 from dealflow.sources.tables import read_table, read_warehouse
@@ -23,7 +23,7 @@ def win_loss_summary(deals: DataFrame, *by: ColumnOrName) -> DataFrame:
         won.alias("won"),
         F.count_if(is_lost()).alias("lost"),
         _percent(won, closed).alias("win_rate_pct"),
-        rounded_ratio(F.sum(F.when(is_won(), F.col("arr_value"))), won).alias("avg_won_arr"),
+        rounded_ratio(F.sum(won_arr()), won).alias("avg_won_arr"),
     )
 
 

@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,10 +38,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def work_units(spark: SparkSession) -> int:
+    """Into how many pieces to cut something large, so that hashing them to tasks comes out about even."""
+    return 4 * shuffle_partitions(spark)
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size, as ``explain("cost")`` shows it. No data is read."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate of ``table`` is within the session's limit for broadcast joins."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``table`` is within the session's size limit, so that Spark will broadcast it in a join."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager

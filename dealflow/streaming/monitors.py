@@ -37,7 +37,7 @@ def stream_lead_volume(
     delay = micros_between("occurred_at", "polled_at") / MICROS_PER_SECOND
     window = F.window("occurred_at", f"{period.total_seconds()} seconds")
     volume = (
-        distinct_leads(timed)
+        distinct_leads(timed, "hs_object_source", "occurred_at", "polled_at")
         .groupBy(window, F.col("hs_object_source").alias("lead_source"))
         .agg(
             F.count("*").alias("leads"),

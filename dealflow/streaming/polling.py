@@ -29,6 +29,8 @@ class Polling:
     max_files: int = 1_000
     # "parquet", or "json" for JSON lines.
     file_format: str = "parquet"
+    # Tasks per shuffle, if not the session's. For a job with state, its first start fixes this for good.
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str, source: str) -> DataFrame:
         """Stream the files under ``source`` with the declared schema of ``table``."""
@@ -38,8 +40,10 @@ class Polling:
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a job. State-store settings that the session has made for itself are respected."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-        with temporary_settings(spark, unset):
+        settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with temporary_settings(spark, settings):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def for_each_batch(

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dealflow.session import estimated_bytes, shuffle_partitions
 from dealflow.sources import files
 from dealflow.sources.scratch import scratch_folder
+from dealflow.streaming.polling import Polling
+
+_BYTES_PER_PARTITION = 128 * 2**20
 
 
 def replay(
@@ -19,9 +23,9 @@ def replay(
 ) -> str:
     """Deliver every row of ``tables`` in instalments, restarting ``job`` after each, and return its target.
 
-    ``job`` is called as ``job(spark, *feed_folders, target, checkpoint, **job_arguments)``, all of them
-    inside ``home``, by default in scratch space. Rows are dealt out in turn, so they arrive out of order,
-    and the copies of a row may arrive in different batches.
+    ``job`` is called as ``job(spark, *feed_folders, target, checkpoint, polling=…, **job_arguments)``, with
+    all folders inside ``home``, by default in scratch space. Rows are dealt out in turn, so they arrive
+    out of order, and the copies of a row may arrive in different batches.
     """
     spark = tables[0].sparkSession
     home = home or scratch_folder(spark)
@@ -31,10 +35,13 @@ def replay(
         dealt.write.partitionBy("delivery").parquet(f"{feed}-waiting")
         files.make_folder(spark, feed)
 
+    # Spark doesn't adapt the partitions of a stateful job to its data, so that is done here.
+    needed = sum(map(estimated_bytes, tables)) // _BYTES_PER_PARTITION
+    polling = Polling(partitions=min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark)))
     for delivery in range(deliveries):
         for feed in feeds:
             waiting = f"{feed}-waiting/delivery={delivery}"
             if files.exists(spark, waiting):
                 files.move(spark, waiting, f"{feed}/{delivery}")
-        job(spark, *feeds, f"{home}/target", f"{home}/checkpoint", **job_arguments).awaitTermination()
+        job(spark, *feeds, f"{home}/target", f"{home}/checkpoint", polling=polling, **job_arguments).awaitTermination()
     return f"{home}/target"

@@ -76,7 +76,7 @@ def test_calendar_functions_work_in_utc(spark):
     [
         (IntegerType(), {"+007": 7, "-2147483648": -(2**31)}, ["2147483648", "1.0", "1\n", " 1", "٣", ""]),
         (DecimalType(5, 2), {"-0.005": Decimal("-0.01"), "999.994": Decimal("999.99")}, ["999.995", ".5", "1e1"]),
-        (DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2026-03", "2026-3-1", "2026-03-01T00"]),
+        (DateType(), {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2026-03", "0000-01-01", "2026-03-01T00"]),
         (
             TimestampType(),
             {"2025-01-01T00:30:00.25+02:00": at("2024-12-31T22:30:00.25")},

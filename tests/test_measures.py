@@ -59,6 +59,12 @@ def test_derived_and_nullable_columns_can_be_sliced_and_filtered(boundary):
     assert rows_of(sliced, "industry", "deal_count", "icp_conversion") == [("DevTools", 1, 1.0), ("EdTech", 1, 0.0)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_join_key_can_be_a_slice_too(boundary):
+    sliced = slice_measures(*boundary, ["account_id"], ["deal_count", "icp_conversion"], only("industry", "DevTools"))
+    assert rows_of(sliced) == [(3, 4, 0.0), (4, 4, 1.0)]
+
+
 def test_mistakes_are_named(boundary):
     with pytest.raises(ValueError, match="unknown measure 'profit'"):
         slice_measures(*boundary, measures=["profit"])

@@ -9,6 +9,7 @@ from dealflow.operators.components import connected_components
 from dealflow.operators.histories import Histories
 from dealflow.operators.joins import lookup
 from dealflow.operators.json_objects import member_text, with_json_object
+from dealflow.operators.latest import thin_copies
 from dealflow.operators.numbering import number_rows, running_total
 from dealflow.session import temporary_settings
 from tests.support import assert_same_rows, groups_of, rows_of
@@ -48,6 +49,11 @@ def test_lookup_refuses_what_salting_would_get_wrong(spark):
         lookup(rows, rows.select(F.col("id").cast("int")), "id", spread_by="id")
 
 
+def test_thinning_keeps_every_key_and_one_copy_per_task(spark):
+    rows = spark.range(0, 300, numPartitions=3).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    assert rows_of(thin_copies(rows, "key")) == [(-1,), (-1,), *rows_of(rows.distinct())]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_row_numbers_are_dense_whatever_the_gaps(spark):
     ids = [-(2**63), *random.Random(2).sample(range(10**6), 500), *range(2**63 - 40, 2**63)]

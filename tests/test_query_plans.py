@@ -35,7 +35,7 @@ def test_each_table_is_scanned_once_without_the_long_hooks_or_a_forced_broadcast
     assert "bdr_ai_snippet" not in plan and "BroadcastExchange" not in plan
 
 
-def test_the_queue_filters_in_the_scan_and_limits_before_it_shuffles(plan_of):
+def test_a_queue_with_a_short_shortlist_filters_in_the_scan_and_limits_before_it_shuffles(plan_of):
     plan = plan_of("expansion_queue")
     assert re.search(r"PushedFilters:.*EqualTo\(deal_stage,Closed Won\).*GreaterThan\(expansion_signal_score", plan)
     assert re.search(r"row_number\(\), 25, Partial", plan)

@@ -33,8 +33,9 @@ def test_expansion_queue_shares_ranks_and_rounds_once(boundary):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_expansion_queue_cuts_ties_by_id_and_gives_no_place_to_orphans(spark):
-    orphans = [deal(deal_id, 99, arr_value=1) for deal_id in range(100, 140)]
+@pytest.mark.parametrize("orphan_count", [0, 9, 10, 40])
+def test_expansion_queue_cuts_ties_by_id_and_gives_no_place_to_orphans(spark, orphan_count):
+    orphans = [deal(100 + number, 99, arr_value=1) for number in range(orphan_count)]
     deals = table(spark, "deals", [*(deal(deal_id) for deal_id in range(40, 0, -1)), *orphans])
     queue = expansion_queue(table(spark, "accounts", [account(1)]), deals, length=3)
     assert rows_of(queue, "expansion_rank", "deal_id") == [(1, 1), (1, 2), (1, 3)]
