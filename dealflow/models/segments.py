@@ -35,7 +35,7 @@ def segment_accounts(
     centres, _ = _means(points, segment, segment)
     for _ in range(max_passes if centres else 0):
         newcomers = _farthest_point(points, centres) if len(centres) < SEGMENTS else []
-        nearest = _nearest([*centres, *newcomers])["segment"]
+        nearest = _nearest([*centres, *newcomers])
         centres, moved = _means(points, nearest, segment)
         if moved <= tolerance and not newcomers:
             break
@@ -74,19 +74,23 @@ def _means(points: DataFrame, segment: Column, previous: Column) -> tuple[list[l
     return [np.round(row.mean, _PLACES).tolist() for row in rows], moved
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and that centre's ``segment``."""
+def _distances(centres: list[list[float]]) -> Column:
+    """An array of the squared distance to each centre."""
+
+    def squared(centre: list[float]) -> str:
+        return " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre, strict=True))
 
-    def option(segment: int, centre: list[float]) -> str:
-        distance = " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre, strict=True))
-        return f"struct({distance} AS distance, {segment} AS segment)"
+    return F.expr(f"array({', '.join(map(squared, centres))})")
 
-    return F.expr(f"array_min(array({', '.join(option(*entry) for entry in enumerate(centres))}))")
+
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _farthest_point(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
     """The point to found an unused segment on; none if every point lies on a centre."""
-    remote = points.select(_nearest(centres)["distance"].alias("distance"), *_AXES)
+    remote = points.select(F.array_min(_distances(centres)).alias("distance"), *_AXES)
     apart = remote.where(F.sqrt("distance") > 10**-_PLACES)
     return [list(row[1:]) for row in apart.orderBy(F.desc("distance"), *_AXES).take(1)]
 

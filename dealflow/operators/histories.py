@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealflow.session import shuffle_partitions
 from dealflow.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -61,5 +62,7 @@ class Histories:
         previous = F.when(F.row_number().over(in_slice) > 1, F.lag(column).over(in_slice)).when(
             carried["key"].eqNullSafe(F.col(self.key)), carried["value"]
         )
-        joined = self.sliced.join(F.broadcast(handed_on), _SLICE)
+        # Slices go to tasks by number, since hashing could bring those of one long history back together.
+        dealt = self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), F.col(_SLICE))
+        joined = dealt.join(F.broadcast(handed_on), _SLICE)
         return replace(self, sliced=joined.withColumn(output, previous).drop(_CARRIED))

@@ -1,7 +1,7 @@
 """Small tables that are as unfriendly as their schemas allow.
 
 All of it is made up for the tests, including the deliberately broken JSON and numbers. Values sit on
-every boundary, texts need escaping, ids are negative or huge, references dangle, stages and tiers are
+every boundary, texts need escaping, ids are negative or huge, keys dangle, stages and tiers are
 misspelled, and in each table one key holds about a third of the rows.
 """
 

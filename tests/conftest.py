@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     # Python workers have to find the library and the tests' own scorers.
     root = str(Path(__file__).resolve().parents[1])
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
+    # On tables this small, the JVM's optimising compiler costs more time than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
     session = build_session(
         {
             "spark.master": "local[*]",

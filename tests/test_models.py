@@ -6,7 +6,6 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from dealflow.catalog import expand_sql
 from dealflow.models.calibration import query_calibrate_icp_score

@@ -75,12 +75,11 @@ def test_histories_split_a_long_key_and_still_find_each_predecessor(spark):
     # The filter empties the middle slices, so that a predecessor has to be handed across them.
     kept = ~F.col("id").between(100, 800)
 
-    histories = Histories.of(rows, "key", ["id"])
-    once = histories.with_previous("value", "before")
+    once = Histories.of(rows, "key", ["id"]).with_previous("value", "before")
     twice = once.where(kept).with_previous("id", "earlier")
 
     plain = rows.withColumn("before", F.lag("value").over(order))
-    assert largest_task_share(histories.sliced.repartitionByRange("_slice")) < 0.4
+    assert largest_task_share(once.rows) < 0.4
     assert_same_rows(twice.rows, plain.where(kept).withColumn("earlier", F.lag("id").over(order)))
 
 
