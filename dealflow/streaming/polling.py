@@ -1,5 +1,6 @@
 """How the streaming jobs read their feeds, and when."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A job copies the session's settings as it starts, so jobs that share a session must start in turn.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -40,11 +43,12 @@ class Polling:
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a job. State-store settings that the session has made for itself are respected."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-        if self.partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
-        with temporary_settings(spark, settings):
-            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        with _STARTING:
+            settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+            if self.partitions:
+                settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+            with temporary_settings(spark, settings):
+                return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
         self, stream: DataFrame, action: Callable[[DataFrame], object], checkpoint: str

@@ -3,12 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from dealflow.operators import joins
-from dealflow.session import build_session, temporary_settings
+from dealflow.session import build_session
 from dealflow.sources.tables import read_warehouse
 from tests.awkward_data import awkward_tables
 from tests.boundary_data import ACCOUNTS, DEALS
-from tests.support import write_folder
+from tests.support import in_a_distant_time_zone, like_large_tables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +20,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.ui.showConsoleProgress": "false",
@@ -32,21 +32,14 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: no broadcasts, no merged tasks, and salted keys."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with temporary_settings(spark, settings):
+def as_if_large(spark):
+    with like_large_tables(spark):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+    with in_a_distant_time_zone(spark):
         yield
 
 

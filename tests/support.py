@@ -3,7 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +15,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from dealflow.operators import joins
+from dealflow.session import temporary_settings
 from dealflow.sources import files
 from dealflow.sources.schemas import SCHEMAS
 
@@ -94,6 +96,21 @@ def write_folder(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+@contextmanager
+def like_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: no broadcasts, no merged tasks, and salted keys."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with mock.patch.multiple(joins, SAMPLE_FRACTION=1.0, HOT_KEY_ROWS=5), temporary_settings(spark, settings):
+        yield
+
+
+def in_a_distant_time_zone(spark: SparkSession) -> AbstractContextManager:
+    return temporary_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"})
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

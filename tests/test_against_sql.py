@@ -1,34 +1,69 @@
 """Every named query returns what its plain SQL says, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from dealflow import catalog
-from tests.support import assert_same_rows, run_sql, sample_folder
+from tests.support import assert_same_rows, in_a_distant_time_zone, like_large_tables, run_sql, sample_folder
 
 QUERIES = catalog.named_queries()
 WITH_SQL = [name for name in QUERIES if catalog.has_sql(name)]
 
 
-def check(spark, name, folder):
-    expected = run_sql(folder, catalog.sql_for(name))
-    assert_same_rows(QUERIES[name](spark, folder), expected)
-    return expected.num_rows
+@contextmanager
+def running(spark, request, folder):
+    """Start the queries of a class's selected tests, a few at a time, since one alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+def assert_equals_sql(result, name, folder):
+    assert_same_rows(result, run_sql(folder, catalog.sql_for(name)))
+
+
+@pytest.fixture(scope="class")
+def sample_results(spark, request):
+    with running(spark, request, sample_folder("sf0.01")) as results:
+        yield results
+
+
+@pytest.fixture(scope="class")
+def awkward_results(spark, request, awkward_folder):
+    with like_large_tables(spark), in_a_distant_time_zone(spark), running(spark, request, awkward_folder) as results:
+        yield results
+
+
+@pytest.fixture(scope="class")
+def empty_results(spark, request, empty_folder):
+    with running(spark, request, empty_folder) as results:
+        yield results
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, name):
-    assert check(spark, name, sample_folder("sf0.01")) > 0
+class TestSampleTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query(self, name, sample_results):
+        result = sample_results[name].result()
+        assert result.num_rows > 0
+        assert_equals_sql(result, name, sample_folder("sf0.01"))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.usefixtures("as_if_large", "far_from_utc")
-def test_awkward_tables(spark, name, awkward_folder):
-    assert check(spark, name, awkward_folder) > 0
+class TestAwkwardTables:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_query(self, name, awkward_results, awkward_folder):
+        result = awkward_results[name].result()
+        assert result.num_rows > 0
+        assert_equals_sql(result, name, awkward_folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, name, empty_folder):
-    if catalog.has_sql(name):
-        check(spark, name, empty_folder)
-    else:
-        assert QUERIES[name](spark, empty_folder).collect() == []
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, name, empty_results, empty_folder):
+        result = empty_results[name].result()
+        if catalog.has_sql(name):
+            assert_equals_sql(result, name, empty_folder)
+        else:
+            assert result.num_rows == 0
