@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealflow.operators.star import warehouse_listing
 from dealflow.session import runs_in_one_process
@@ -15,6 +16,7 @@ from dealflow.sources.tables import read_warehouse, replace_warehouse
 
 URL_SETTING = "spark.dealflow.database.url"
 OPTIONS_SETTING = "spark.dealflow.database.secretOptions"
+MICROS_SETTING = "spark.dealflow.database.instantsAsMicros"
 
 # Accounts come first, so that a foreign key from the deals holds throughout a load.
 _TABLES = ("accounts", "deals")
@@ -27,12 +29,16 @@ class Database:
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. No more than ``connections``
     tasks talk to the database about one table at a time.
+
+    Set ``instants_as_micros`` for a database whose timestamps have no time zone. JDBC would give it local
+    times, which are ambiguous when clocks go back, so it gets microseconds since 1970 instead.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     table_prefix: str = ""
+    instants_as_micros: bool = False
 
     def write_warehouse(self, accounts: DataFrame, deals: DataFrame, append: bool = False) -> None:
         """Create and fill both tables, or with ``append`` fill existing ones. Nothing is ever dropped.
@@ -41,6 +47,8 @@ class Database:
         """
         for name, rows in zip(_TABLES, (accounts, deals), strict=True):
             spread = conform(rows, name).repartition(self.connections, _key_of(name))
+            if self.instants_as_micros:
+                spread = spread.withColumn("created_at", F.unix_micros("created_at"))
             writer = spread.write.format("jdbc").options(**self._options(name, batchsize=_ROWS_PER_TRIP))
             writer.mode("append" if append else "errorifexists").save()
 
@@ -58,8 +66,10 @@ class Database:
             "upperBound": str(highest or 0),
             "numPartitions": str(self.connections),
         }
-        reader = spark.read.format("jdbc").options(**self._options(name, fetchsize=_ROWS_PER_TRIP, **ranges))
-        return conform(reader.load(), name)
+        rows = spark.read.format("jdbc").options(**self._options(name, fetchsize=_ROWS_PER_TRIP, **ranges)).load()
+        if self.instants_as_micros:
+            rows = rows.withColumn("created_at", F.timestamp_micros("created_at"))
+        return conform(rows, name)
 
     def _options(self, name: str, **more: str) -> dict[str, str]:
         return {"url": self.url, "dbtable": f"{self.table_prefix}{name}", **more, **self.options}
@@ -72,7 +82,10 @@ def _key_of(table: str) -> str:
 def configured_database(spark: SparkSession) -> Database | None:
     """The database that the ``spark.dealflow.database.*`` settings name; ``None`` without a URL."""
     url = spark.conf.get(URL_SETTING, None)
-    return Database(url, json.loads(spark.conf.get(OPTIONS_SETTING, "{}"))) if url else None
+    if not url:
+        return None
+    options = json.loads(spark.conf.get(OPTIONS_SETTING, "{}"))
+    return Database(url, options, instants_as_micros=spark.conf.get(MICROS_SETTING, "false") == "true")
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -85,7 +98,8 @@ def embedded_database(spark: SparkSession) -> Database:
     home = urlparse(scratch_folder(spark)).path
     spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{home}/derby.log")
     # Derby can't compare the type it keeps text in, and its writers queue for the table's last page.
-    return Database(f"jdbc:derby:{home}/warehouse;create=true", {"pushDownPredicate": "false"}, connections=2)
+    options = {"pushDownPredicate": "false"}
+    return Database(f"jdbc:derby:{home}/warehouse;create=true", options, connections=2, instants_as_micros=True)
 
 
 def query_exchange_with_database(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dealflow.sources.incremental import BatchTable, UpsertTable
 from dealflow.sources.payloads import read_lead_payloads
 from dealflow.sources.schemas import DEALS, SCHEMAS
 from dealflow.sources.tables import publish_tables, read_table, read_warehouse, replace_warehouse
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, deal, rows_of, table
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
@@ -132,6 +132,20 @@ def test_the_database_is_read_in_parallel_and_never_overwritten(spark, boundary)
     assert stored.select(F.spark_partition_id()).distinct().count() == embedded.connections
 
 
+def test_the_hour_when_clocks_go_back_survives_the_database(spark):
+    twice_half_past_one = [deal(hour, created_at=at(f"2025-11-02T0{hour}:30")) for hour in (5, 6)]
+    accounts, deals = table(spark, "accounts", []), table(spark, "deals", twice_half_past_one)
+    zones = spark._jvm.java.util.TimeZone
+    machine_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        embedded = database.embedded_database(spark)
+        embedded.write_warehouse(accounts, deals)
+        assert_same_rows(embedded.read_warehouse(spark)[1], deals)
+    finally:
+        zones.setDefault(machine_zone)
+
+
 def test_an_embedded_database_is_refused_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(database, "runs_in_one_process", lambda _spark: False)
     with pytest.raises(RuntimeError, match=database.URL_SETTING):
