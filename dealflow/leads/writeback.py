@@ -76,7 +76,7 @@ class StoredContacts:
 
         If the updates are costly to compute, ``among`` is a cheaper table that has all their contact ids.
         """
-        pairs = self.table.read_matching(updates if among is None else among).join(updates, "contact_id")
+        pairs = self.table.read_for(updates if among is None else among).join(updates, "contact_id")
         newer = pairs.where(F.col("decided_by").isNull() | (F.col("event_id") > F.col("decided_by")))
         values = {name: F.col(f"properties.{name}") for name in WRITTEN_PROPERTIES}
         self.table.upsert(newer.withColumns({**values, "decided_by": F.col("event_id")}))

@@ -60,22 +60,19 @@ def _frequent_values(rows: DataFrame, value: Column, share: float) -> list[int]:
     return [value for value, count in counts.items() if count >= enough]
 
 
-def matching(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a large ``table``, which has few per key, whose key occurs in ``batch``.
+def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` between the lowest and the highest key of ``batch``.
 
-    An outer join from a small batch would shuffle the whole table. After this semi join, for which Spark
-    broadcasts the keys if they are few enough, only the matching rows move.
+    For ids that grow over time, Parquet statistics then skip nearly all history.
     """
-    return table.join(batch.select(*on).distinct(), list(on), "left_semi")
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
 def pruned_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop rows of ``table`` that can't join with ``batch``, as far as that is possible without shuffling it.
 
-    For keys that grow over time, such as feed positions, the batch's key range lets Parquet statistics
-    skip nearly all history. A batch that is small enough to broadcast filters the rest exactly.
+    An outer join from a small batch would otherwise shuffle the whole table.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    keys = batch.select(key)
+    in_range, keys = within_key_range(table, batch, key), batch.select(key)
     return in_range.join(keys, key, "left_semi") if fits_broadcast(keys) else in_range

@@ -66,7 +66,11 @@ def _with_first_rows(rows: DataFrame, export: Export) -> DataFrame:
 
 
 def _screen(rows: DataFrame, export: Export, *more_reasons: Column, **stored_as: Column) -> Screened:
-    reasons = [F.when(F.col("row_id") > F.col("first_row_id"), f"{export.id_column}:duplicate"), *more_reasons]
+    line = F.col("row_id")
+    reasons = [
+        F.when(line.isNull(), "row_id:required").when(line > F.col("first_row_id"), f"{export.id_column}:duplicate"),
+        *more_reasons,
+    ]
     for field in export.table:
         rules = broken_rules(field).items()
         reasons.append(first_match((broken, f"{field.name}:{rule}") for rule, broken in rules))

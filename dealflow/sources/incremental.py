@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dealflow.operators.joins import matching
+from dealflow.operators.joins import within_key_range
 from dealflow.operators.latest import latest_per_key
 from dealflow.sources import files
 
@@ -107,10 +107,11 @@ class UpsertTable:
         same_key = reduce(and_, (snapshot[name].eqNullSafe(touched[name]) for name in self.key))
         return snapshot.join(touched, same_key, "left_anti").unionByName(changed).drop(BATCH)
 
-    def read_matching(self, batch: DataFrame) -> DataFrame:
-        """The current rows of the non-null keys in ``batch``. The other rows aren't shuffled."""
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows of the non-null keys in ``batch``. If it is small, no others are shuffled."""
         snapshot, changes = self._parts()
-        versions = matching(snapshot.unionByName(changes), batch, self.key)
+        nearby = within_key_range(snapshot.unionByName(changes), batch, self.key[0])
+        versions = nearby.join(batch.select(*self.key).distinct(), list(self.key), "left_semi")
         return latest_per_key(versions, self.key, [BATCH]).drop(BATCH)
 
     def _parts(self) -> tuple[DataFrame, DataFrame]:

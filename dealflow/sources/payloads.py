@@ -6,16 +6,16 @@ from pyspark.sql.types import DataType, StructType
 
 from dealflow.functions.columns import once
 from dealflow.functions.parsing import parse_as, parse_digits
-from dealflow.operators.json_objects import member_text, member_type, with_json_object
+from dealflow.operators.json_objects import member_text, with_json_object
 from dealflow.sources.schemas import ID, INSTANT, PROPERTIES, TEXT
 from dealflow.sources.tables import read_table
 
 PAYLOAD = StructType().add("id", ID).add("properties", PROPERTIES).add("occurredAt", INSTANT)
 
-# A property that holds a number. Spark would respell 1.50 or 2e3; quoting keeps them as written.
-_NUMERIC_PROPERTY = (
-    rf'("(?<!\\")(?:{"|".join(PROPERTIES.names)})"\s*:\s*)'
-    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
+# A declared member holding a number that Spark would respell, such as 1.50, 2e3 or -0. Quoted, it stays as written.
+_RESPELLED_NUMBER = (
+    rf'("(?<!\\")(?:id|{"|".join(PROPERTIES.names)})"\s*:\s*)'
+    r"(-0|-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
 )
 
 
@@ -25,7 +25,7 @@ def parse_lead_payloads(payloads: DataFrame) -> DataFrame:
     Bad payloads stay visible. The status is ``malformed`` if the body isn't exactly one JSON object,
     ``no_id`` if its id isn't a 64-bit number in plain digits, and ``ok`` otherwise.
     """
-    quoted = payloads.withColumn("body", once(F.regexp_replace("body", _NUMERIC_PROPERTY, '$1"$2"')))
+    quoted = payloads.withColumn("body", once(F.regexp_replace("body", _RESPELLED_NUMBER, '$1"$2"')))
     contact = F.struct(*(_member("parsed", field.name, field.dataType).alias(field.name) for field in PAYLOAD))
     status = F.when(F.col("parsed").isNull(), "malformed").when(F.col("contact.id").isNull(), "no_id").otherwise("ok")
     return (
@@ -53,7 +53,7 @@ def _member(parsed: str, path: str, data_type: DataType) -> Column:
         return F.struct(*(_member(parsed, f"{path}.{each.name}", each.dataType).alias(each.name) for each in data_type))
     text = member_text(parsed, path)
     if data_type == ID:
-        return F.when(member_type(parsed, path).isin("BIGINT", "STRING"), parse_digits(text, "bigint"))
+        return parse_digits(text, "bigint")
     return text if data_type == TEXT else parse_as(text, data_type)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealflow.domain import QUEUE_LENGTH
 from dealflow.functions.deals import weighted_arr
-from dealflow.operators.joins import matching
+from dealflow.operators.joins import pruned_for
 from dealflow.operators.star import deals_with_accounts
 from dealflow.reports.expansion import expansion_candidates, top_candidates
 from dealflow.sources.change_feed import VERSION_ORDER, latest_versions
@@ -51,7 +51,7 @@ class LiveView(ABC):
         Each version is offered to ``deal_schema`` together with the stored row that it has ``replaced``.
         """
         self._publish_pending()
-        stored = self.deals.read_matching(among).drop("replaced")
+        stored = self.deals.read_for(among).drop("replaced")
         paired = versions.join(stored.select("deal_id", F.struct("*").alias("replaced")), "deal_id", "left")
         # Nulls sort first, so any version is newer than that of a new deal or of a warehouse row.
         known = F.struct(*(f"replaced.{name}" for name in VERSION_ORDER))
@@ -140,7 +140,7 @@ def stream_expansion_queue(
 
     def apply(updates: DataFrame) -> None:
         latest = latest_versions(updates)
-        owners = matching(accounts(), updates.select(F.col("account_id").alias("lead_id")), ["lead_id"])
+        owners = pruned_for(accounts(), updates.select(F.col("account_id").alias("lead_id")), "lead_id")
         candidates = deals_with_accounts(owners, expansion_candidates(latest), "company_name")
         # Deals that are no candidates are stored too, without a value, to displace their earlier versions.
         valued = latest.join(candidates.select("deal_id", "company_name", "weighted_value"), "deal_id", "left")

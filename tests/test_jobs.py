@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealflow.leads.scoring import ModelScorer
 from dealflow.plans.lead_flow import LeadFlow, enrich_leads
@@ -44,6 +45,12 @@ def test_reload_renumbers_and_keeps_the_rejects_as_they_came(exports, target):
     assert rows_of(stored.rejected_deals, "account_id", "reasons") == [(30, "account_id:orphan,arr_value:range")]
 
 
+def test_a_line_without_a_number_is_rejected_and_not_lost(exports, target):
+    unnumbered = exports[1].withColumn("row_id", F.nullif("row_id", F.lit(1)))
+    stored = reload_warehouse(exports[0], unnumbered, target)
+    assert (99, "row_id:required") in rows_of(stored.rejected_deals, "deal_id", "reasons")
+
+
 def test_refused_and_stopped_reloads_leave_the_earlier_tables(spark, exports, target):
     clean = [export.where("row_id != 3") for export in exports]
     reload_warehouse(*clean, target, strict=True)

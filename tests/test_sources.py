@@ -103,7 +103,7 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, target):
         assert_same_rows(stored.read(), spark.createDataFrame(expected.items(), schema))
     assert stored.snapshots.batches() == [0, 2]
     wanted = spark.createDataFrame([("a",), ("a",), ("c",), ("z",)], "key string")
-    assert rows_of(stored.read_matching(wanted)) == [("a", 2), ("c", None)]
+    assert rows_of(stored.read_for(wanted)) == [("a", 2), ("c", None)]
 
 
 def test_scratch_space_lies_in_the_shared_folder_or_is_refused_on_a_cluster(spark, tmp_path, monkeypatch):
