@@ -30,7 +30,11 @@ def parse_answers(rows: DataFrame) -> DataFrame:
     """
     unfenced = F.replace(F.replace("response_text", F.lit("```json")), F.lit("```"))
     bare = rows.withColumn("_bare", once(F.coalesce(F.btrim(unfenced, F.lit(_WHITE_SPACE)), F.lit(""))))
-    parsed = with_json_object(bare, "_bare", "_object").withColumn("_answer", once(_interpret("_bare", "_object")))
+    parsed = (
+        with_json_object(bare, "_bare", "_object")
+        .withColumn("_score", once(member_text("_object", "icp_score")))
+        .withColumn("_answer", once(_interpret(F.col("_bare"), "_object", F.col("_score"))))
+    )
     usable = F.col("_answer.status") == "ok"
     values = [F.when(usable, F.col(f"_answer.{name}")).alias(name) for name in ("icp_score", "bdr_snippet")]
     return parsed.select(*rows.columns, "_answer.status", *values).withColumn("lead_routing", lead_route())
@@ -41,13 +45,13 @@ def parse_score_responses(responses: DataFrame) -> DataFrame:
     return parse_answers(responses.withColumn("response_text", response_text())).drop("content", "response_text")
 
 
-def _interpret(text: str, answer: str) -> Column:
-    kind, written = member_type(answer, "icp_score"), member_text(answer, "icp_score")
+def _interpret(text: Column, answer: str, written: Column) -> Column:
+    """Status, score and hook, from the bare text, the object parsed from it and the score as written there."""
     # A decimal may be quoted or not. Only a number in exponent form has to be told apart from a string.
-    is_number = matches(written, r"-?[0-9]+(\.[0-9]+)?") | (kind == "DOUBLE")
+    is_number = matches(written, r"-?[0-9]+(\.[0-9]+)?") | (member_type(answer, "icp_score") == "DOUBLE")
     score = written.try_cast(SCORE.simpleString())
     status = (
-        F.when(F.col(text) == "", "no_text")
+        F.when(text == "", "no_text")
         .when(F.col(answer).isNull(), "bad_json")
         .when(is_number, F.when(score.between(*RANGES["icp_score"]), "ok").otherwise("score_range"))
         .otherwise("no_score")
