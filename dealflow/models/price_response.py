@@ -19,6 +19,7 @@ from dealflow.sources.tables import read_warehouse
 
 COEFFICIENTS = ("intercept", "price_effect", "icp_effect")
 
+_INPUTS = ["price", "fit"]
 _MAX_STEPS = 200
 _UPPER_TRIANGLE = np.triu_indices(len(COEFFICIENTS))
 
@@ -37,7 +38,14 @@ def price_elasticity_fit(accounts: DataFrame, deals: DataFrame) -> DataFrame:
             (F.col("icp_score").cast("double") / 100).alias("fit"),
         )
     )
-    fitted = _per_tier(_maximise_likelihood(outcomes, _tiers_with_a_maximum(outcomes)))
+    # Each tier's inputs are scaled to its own extent, so that prices which hardly differ stay solvable.
+    extents = _extents_of_solvable_tiers(outcomes)
+    extent = _per_tier(extents)
+    scaled = outcomes.withColumns(
+        {name: (F.col(name) - extent[axis]) / extent[axis + 2] for axis, name in enumerate(_INPUTS)}
+    )
+    solved = _maximise_likelihood(scaled, list(extents))
+    fitted = _per_tier({tier: _unscaled(weights, extents[tier]) for tier, weights in solved.items()})
     counts = outcomes.groupBy("contract_tier").agg(F.count("*").alias("closed_deals"), F.count_if("won").alias("won"))
     return counts.select("*", *(fitted[position].alias(name) for position, name in enumerate(COEFFICIENTS)))
 
@@ -47,6 +55,12 @@ def _per_tier(weights: dict[str, np.ndarray]) -> Column:
     return translate("contract_tier", literals).cast("array<double>")
 
 
+def _unscaled(weights: np.ndarray, extent: np.ndarray) -> np.ndarray:
+    lowest, widths = extent.reshape(2, -1)
+    slopes = weights[1:] / widths
+    return np.array([weights[0] - slopes @ lowest, *slopes])
+
+
 @dataclass
 class _NewtonSearch:
     """One tier's way uphill. A step that lowers the likelihood is halved until it doesn't."""
@@ -69,7 +83,7 @@ class _NewtonSearch:
 
 
 def _maximise_likelihood(outcomes: DataFrame, tiers: list[str]) -> dict[str, np.ndarray]:
-    inputs = [F.lit(1.0), F.col("price"), F.col("fit")]
+    inputs = [F.lit(1.0), *map(F.col, _INPUTS)]
     log_odds = sum(F.col("weights")[position] * value for position, value in enumerate(inputs))
     won, eta, chance = F.col("won").cast("int"), F.col("log_odds"), F.col("chance")
     sums = [
@@ -94,21 +108,26 @@ def _maximise_likelihood(outcomes: DataFrame, tiers: list[str]) -> dict[str, np.
     return {tier: search.weights for tier, search in searches.items() if search.converged}
 
 
-def _tiers_with_a_maximum(outcomes: DataFrame) -> list[str]:
-    """The maximum exists unless some line has all wins on one side and all losses on the other.
+def _extents_of_solvable_tiers(outcomes: DataFrame) -> dict[str, np.ndarray]:
+    """For each tier whose likelihood has a maximum, the lowest value of both inputs and then their widths.
 
-    Points on the line count for both sides (Albert and Anderson, 1984). Only the convex hulls matter, so
-    the cheapest and the dearest deal of each score are enough to tell, and scores are few.
+    The maximum exists unless some line has all wins on one side and all losses on the other, points on
+    the line counting for both (Albert and Anderson, 1984). Only the convex hulls matter, so the cheapest
+    and the dearest deal of each score are enough to tell, and scores are few.
     """
     extremes = F.explode(F.array(F.min("price"), F.max("price")))
     corners = outcomes.groupBy("contract_tier", "won", "fit").agg(extremes.alias("price"))
-    mixed = corners.groupBy("contract_tier").applyInPandas(_tier_if_mixed, "contract_tier string")
-    return [row.contract_tier for row in mixed.collect()]
+    mixed = corners.groupBy("contract_tier").applyInPandas(_extent_if_mixed, "tier string, extent array<double>")
+    return {row.tier: np.array(row.extent) for row in mixed.collect()}
 
 
-def _tier_if_mixed(points: pd.DataFrame) -> pd.DataFrame:
-    hulls = [_convex_hull(side[["price", "fit"]].to_numpy()) for _, side in points.groupby("won")]
-    return points[["contract_tier"]].head(1 if len(hulls) == 2 and _overlap(*hulls) else 0)
+def _extent_if_mixed(points: pd.DataFrame) -> pd.DataFrame:
+    hulls = [_convex_hull(side[_INPUTS].to_numpy()) for _, side in points.groupby("won")]
+    if len(hulls) < 2 or not _overlap(*hulls):
+        return pd.DataFrame()
+    corners = np.vstack(hulls)
+    extent = [*corners.min(axis=0), *np.ptp(corners, axis=0)]
+    return pd.DataFrame({"tier": [points["contract_tier"].iloc[0]], "extent": [extent]})
 
 
 def _overlap(first: np.ndarray, second: np.ndarray) -> bool:

@@ -36,7 +36,7 @@ class Polling:
     partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str, source: str) -> DataFrame:
-        """Stream the files under ``source`` with the declared schema of ``table``."""
+        """Stream the files under ``source`` with the declared schema of ``table``. A misfit stops the job."""
         reader = spark.readStream.format(self.file_format).schema(SCHEMAS[table])
         return reader.options(maxFilesPerTrigger=self.max_files, recursiveFileLookup=True, mode="FAILFAST").load(source)
 

@@ -84,6 +84,21 @@ def test_price_coefficients_are_null_without_a_single_finite_maximum(spark):
     assert rows_of(fits.dropna(), "contract_tier") == [("barely mixed",), ("crossed",)]
 
 
+@pytest.mark.parametrize("price", [10, 1_000_000])
+def test_price_effect_between_prices_that_are_one_cent_apart(spark, price):
+    # Odds of 1 at the lower price and of 2 at the higher, at either score.
+    outcomes = [(f"{price}.00", "Won"), (f"{price}.00", "Lost"), *[(f"{price}.01", "Won")] * 2, (f"{price}.01", "Lost")]
+    deals = [
+        deal(score + number, score, arr_value=value, deal_stage=f"Closed {outcome}")
+        for score in (10, 20)
+        for number, (value, outcome) in enumerate(outcomes)
+    ]
+    accounts = table(spark, "accounts", [account(score, icp_score=score) for score in (10, 20)])
+    fit = price_elasticity_fit(accounts, table(spark, "deals", deals)).first()
+    effect = np.log(2) / np.log1p(0.01 / price)
+    assert fit[3:] == pytest.approx((-effect * np.log(price), effect, 0), rel=1e-5, abs=1e-6)
+
+
 def test_win_model_beats_score_bands_and_can_be_reloaded(spark, sample, target):
     accounts, deals = read_warehouse(spark, sample)
     predicted = predict_deal_win(accounts, deals, target)
