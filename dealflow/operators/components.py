@@ -1,42 +1,39 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
-every node joins the neighbour with the lowest hash, which removes a constant share of the nodes whatever
-the shape of the graph. A chain of n links takes about log n passes, each on less data than the last.
+every node joins the neighbour that comes first in a random order, which removes a constant share of the
+nodes whatever the shape of the graph. A chain of n links takes about log n passes, each on less data
+than the last.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.operators.joins import lookup
-from dealflow.sources.scratch import materialize
-
-# Once no more edges than this are left, one task finishes them sooner than further passes would.
-REMAINDER_EDGES = 100_000
+from dealflow.sources.scratch import Workspace, materialize
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges ``(a, b)``, giving ``(node, component)``.
 
     The label is one of the component's own nodes. Nodes that are linked only to themselves are left out.
     """
-    edges = materialize(_simplify(edges))
-    passes = []
-    while not passes or edges.count() > remainder_edges:
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
-        edges = materialize(_contract(edges, leaders))
-        passes.append(leaders)
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    labels = edges.coalesce(1).mapInPandas(_label_remainder, f"node {node_type}, component {node_type}")
-    for leaders in reversed(passes):
-        known = lookup(leaders, labels.toDF("leader", "component"), "leader", spread_by="node", how="left")
-        labels = materialize(known.select("node", F.coalesce("component", "leader").alias("component")))
-    return labels
+    with Workspace() as work:
+        edges = work.store(_simplify(edges))
+        passes = []
+        while not edges.isEmpty():
+            # Two passes in the same order collapse a star of any size.
+            passes.append(work.store(_choose_leaders(edges, order=len(passes) // 2)))
+            contracted = work.store(_contract(edges, passes[-1]))
+            work.release(edges)
+            edges = contracted
+
+        labels = passes.pop() if passes else edges.toDF("node", "leader")
+        while len(passes) > 1:
+            leaders, later = passes.pop(), labels
+            labels = work.store(_follow(leaders, later))
+            work.release(leaders, later)
+        return materialize((_follow(passes[0], labels) if passes else labels).toDF("node", "component"))
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -45,10 +42,17 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
+def _choose_leaders(edges: DataFrame, order: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours comes first.
+
+    Order 0 is that of the nodes themselves, which settles at once a group that is linked to its lowest member.
+    """
+
+    def place(end: str) -> Column:
+        draw = F.xxhash64(F.lit(order), end) if order else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(place("a"), place("b")).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
 
 
@@ -59,16 +63,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _simplify(led.select("leader_a", "leader_b").toDF("a", "b"))
 
 
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Label a small graph by hanging higher roots under lower ones until no edge joins two trees."""
-    frames = list(batches)
-    if not frames:
-        return
-    codes, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-    ends = codes.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while ((roots := root[ends])[:, 0] != roots[:, 1]).any():
-        np.minimum.at(root, roots.max(axis=1), roots.min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+def _follow(leaders: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace each node's leader with the one that the later passes gave that leader, if any."""
+    known = lookup(leaders, later.toDF("leader", "last"), "leader", spread_by="node", how="left")
+    return known.select("node", F.coalesce("last", "leader").alias("leader"))

@@ -54,13 +54,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
-def make_temporary(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder inside ``parent`` that lasts until the application ends."""
-    folder = f"{parent.rstrip('/')}/dealflow-{uuid.uuid4().hex}"
-    file_system, located = _resolve(spark, folder)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``. It lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/dealflow-{uuid.uuid4().hex}"
+        self._file_system, self._located = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._located)
+        self._file_system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Delete the folder that this object made, with what was written into it."""
+        self._file_system.delete(self._located, True)
+        self._file_system.cancelDeleteOnExit(self._located)
 
 
 @contextmanager

@@ -2,26 +2,22 @@
 
 import tempfile
 from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.session import runs_in_one_process
-from dealflow.sources import files
+from dealflow.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder inside the one named by ``spark.checkpoint.dir``.
+    """A new empty folder inside the one named by ``spark.checkpoint.dir``, which lasts until the application ends.
 
     Only a single-process session may leave that setting out; it then uses the machine's temporary folder.
     """
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not runs_in_one_process(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        shared = Path(tempfile.gettempdir()).as_uri()
-    return files.make_temporary(spark, shared)
+    return _new_folder(spark).path
 
 
 def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
@@ -33,3 +29,40 @@ def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into scratch space. This cuts their lineage and tells Spark their true size."""
     return write_and_reread(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+class Workspace:
+    """The intermediate tables of one computation. Leaving the ``with`` block deletes them.
+
+    A result that is needed after the block has to be stored with :func:`materialize` instead.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into scratch space."""
+        folder = _new_folder(rows.sparkSession)
+        table = write_and_reread(rows, f"{folder.path}/rows")
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables that :meth:`store` returned, once nothing will read them again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        shared = Path(tempfile.gettempdir()).as_uri()
+    return TemporaryFolder(spark, shared)

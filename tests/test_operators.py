@@ -83,14 +83,13 @@ def test_histories_split_a_long_key_and_still_find_each_predecessor(spark):
     assert_same_rows(twice.rows, plain.where(kept).withColumn("earlier", F.lag("id").over(order)))
 
 
-@pytest.mark.parametrize("remainder_edges", [20, 100_000])
-def test_components_of_a_chain_a_star_and_a_tangle(spark, remainder_edges):
+def test_components_of_a_chain_a_star_and_a_tangle(spark):
     draw = random.Random(3)
     edges = [(node, node + 1) for node in range(150)] + [(1000, 1000 + leaf) for leaf in range(1, 100)]
     edges += [tuple(draw.sample(range(2000, 2200), 2)) for _ in range(120)]
     graph = spark.createDataFrame([*edges, *edges[:9], (5, 5), (9000, 9000), (3, None)], "a bigint, b bigint")
 
-    labels = rows_of(connected_components(graph, remainder_edges))
+    labels = rows_of(connected_components(graph))
 
     assert len(labels) == len({node for edge in edges for node in edge})
     assert groups_of(labels) == groups_of(edges)
