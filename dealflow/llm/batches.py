@@ -1,12 +1,39 @@
 """Helpers for Arrow batches inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_BATCH_BYTES = 4 * 2**20
+_BYTES_PER_VALUE = 64
+
+
+def record_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gather rows into batches of a few megabytes."""
+
+    def batch(gathered: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*gathered, strict=True))), schema=schema)
+
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str | bytes)) + _BYTES_PER_VALUE * len(row)
+        if size >= _BATCH_BYTES:
+            yield batch(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield batch(gathered)
+
+
+def each_row(batches: Iterable[pa.RecordBatch], rows_at_once: int = 256) -> Iterator[tuple]:
+    """The rows of some batches as tuples, without turning a whole batch into Python objects."""
+    for batch in batches:
+        for start in range(0, len(batch), rows_at_once):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, rows_at_once).columns), strict=True)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
@@ -23,10 +50,12 @@ def flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, followed by where the last one ends."""
+def run_bounds(values: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends. A change in ``more`` ends one too."""
     edges = np.ones(len(values) + 1, bool)
     edges[1:-1] = values[1:] != values[:-1]
+    for column in more:
+        edges[1:-1] |= column[1:] != column[:-1]
     return np.flatnonzero(edges)
 
 
