@@ -1,4 +1,6 @@
-"""The corpus tables, which lie in a folder as ``<name>.parquet``."""
+"""The corpus tables, which lie in a folder as ``<name>.parquet``, and plain SQL over them."""
+
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,3 +16,8 @@ CORPUS_SCHEMAS = {
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the declared columns of a corpus table."""
     return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def corpus_sql(name: str) -> str:
+    """DuckDB SQL that states what ``query_<name>`` returns, as an independent check."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
