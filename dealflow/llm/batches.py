@@ -1,4 +1,4 @@
-"""Helpers for Arrow batches inside tasks."""
+"""Helpers for the Arrow batches in which rows reach Python."""
 
 from collections.abc import Iterable, Iterator
 
@@ -6,11 +6,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 _BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_VALUE = 64
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have ``rows`` reach Python a few megabytes at a time, unless their session has set a limit of its own.
+
+    By default a batch holds up to 64 MB of text, of which both sides keep several copies. The limit is read when
+    a query runs, so it has to stay in the session; no result depends on it.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def record_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Gather rows into batches of a few megabytes."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dealflow.llm.batches import each_row, record_batches
+from dealflow.llm.batches import each_row, in_small_batches, record_batches
 from dealflow.llm.columns import or_empty
 from dealflow.llm.template_compiler import CompiledTemplate
 
@@ -105,7 +105,7 @@ def format_conversations(
         raise ValueError("turns_per_part must be at least 1")
     section = F.floor(F.col("turn") / turns_per_part).alias("section")
     texts = (or_empty(name).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("bigint"), section, "turn", *texts)
+    rows = in_small_batches(turns).select(F.col("conv_id").cast("bigint"), section, "turn", *texts)
 
     conversation = Window.partitionBy("conv_id")
     so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("section")))

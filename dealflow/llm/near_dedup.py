@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm.batches import offsets_of, record_batches
+from dealflow.llm.batches import in_small_batches, offsets_of, record_batches
 from dealflow.llm.columns import DOCUMENT_KEY, join_null_safe, keyed_texts, restore, set_aside, with_row_hash
 from dealflow.llm.shingles import MinMaxHasher, Similarity, shingle_sets
 from dealflow.llm.tables import read_corpus_table
@@ -50,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPY) -
     the highest, so it stands only for a group that has no other.
     """
     with releasing_shuffles(docs.sparkSession), Workspace() as work:
-        texts = keyed_texts(docs)
+        texts = in_small_batches(keyed_texts(docs))
         sketches = work.store(texts.mapInArrow(partial(_sketch, similarity), _SKETCH))
         nodes = work.store(_one_node_per_set(sketches))
         stars = work.store(_stars(nodes, work))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dealflow.llm.batches import each_row, record_batches
+from dealflow.llm.batches import each_row, in_small_batches, record_batches
 from dealflow.llm.warc_records import Record, encode_record, read_records
 
 FILE_BYTES = 128 * 2**20
@@ -85,7 +85,7 @@ def read_warc(
 def write_warc(records: DataFrame, folder: str) -> None:
     """Add rows ``(headers map<string,string>, block binary)`` to a folder, as new ``.warc.gz`` files."""
     _register(records.sparkSession)
-    records.select("headers", "block").write.format(WarcDataSource.name()).mode("append").save(folder)
+    in_small_batches(records).select("headers", "block").write.format(WarcDataSource.name()).mode("append").save(folder)
 
 
 class WarcDataSource(api.DataSource):

@@ -14,21 +14,23 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.batches import coded_words, find_sorted, flat, lists_of, offsets_of, run_bounds, text_slices
+from dealflow.llm.batches import coded_words, find_sorted, flat, in_small_batches, lists_of, offsets_of, run_bounds
 from dealflow.llm.columns import or_empty
 from dealflow.llm.packed import pack, sum_by_key, unpack
 from dealflow.sources.scratch import materialize
 
 CHUNK_BYTES = 8 * 2**20
+LOOKUPS_PER_GROUP = 2_000_000
 # What is added to every count in the unigram score.
 UNIGRAM_SMOOTHING = 0.5
 
 # The hash of the token that ends each text. Words have odd hashes.
 _END = 0
-_LOOKUPS_PER_GROUP = 2_000_000
+_BYTES_PER_DOCUMENT = 32
 _DOCUMENTS = "chunk string, doc_id array<bigint>, training array<boolean>, n_tokens array<bigint>"
 _CHUNK = f"{_DOCUMENTS}, train_tokens bigint, n_words bigint, words binary, counts binary, tokens binary"
 _ENCODED = f"{_DOCUMENTS}, n_known array<bigint>, unigram_score array<double>, ids binary"
@@ -38,7 +40,7 @@ def tokenize(docs: DataFrame, training: Column) -> DataFrame:
     """Chunks of tokens: each text's words with A-Z in lower case, then an end token. Store them before use."""
     flagged = F.coalesce(training, F.lit(False)).alias("training")
     texts = docs.select(F.col("doc_id").cast("bigint"), flagged, or_empty().alias("text"))
-    return texts.mapInArrow(partial(_chunks, CHUNK_BYTES), _CHUNK)
+    return in_small_batches(texts).mapInArrow(partial(_chunks, CHUNK_BYTES), _CHUNK)
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ class Vocabulary:
         """Replace the chunks' tokens with ``ids``, and add each document's ``n_known`` and ``unigram_score``."""
         buckets = self.shards**2
         # A corpus much larger than the training one is looked up in several copies of each bucket.
-        copies = 1 + (chunks.agg(F.sum("n_words")).first()[0] or 0) // (buckets * _LOOKUPS_PER_GROUP)
+        copies = 1 + (chunks.agg(F.sum("n_words")).first()[0] or 0) // (buckets * LOOKUPS_PER_GROUP)
         asked = _words_by_bucket(chunks, buckets).drop("counts").withColumn("copy", F.pmod(F.hash("chunk"), copies))
         known = self.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         answers = (
@@ -87,25 +89,39 @@ class Vocabulary:
 
 
 def _chunks(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in _regrouped(batches, chunk_bytes):
+        hashes, codes, lengths = coded_words(docs["text"])
+        words = np.append((hashes >> np.uint64(1) | np.uint64(1)).astype(np.int64), _END)
+        tokens = np.insert(codes, np.cumsum(lengths), len(hashes))
+        trains = np.repeat(docs["training"].to_numpy(zero_copy_only=False), lengths + 1)
+        yield pa.record_batch(
+            {
+                "chunk": [uuid.uuid4().hex],
+                **{name: _one_list(docs[name]) for name in ("doc_id", "training")},
+                "n_tokens": [lengths + 1],
+                "train_tokens": [trains.sum()],
+                "n_words": [len(words)],
+                "words": [pack(words)],
+                "counts": [pack(np.bincount(tokens[trains], minlength=len(words)))],
+                "tokens": [pack(tokens)],
+            }
+        )
+
+
+def _regrouped(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end with the row that fills ``chunk_bytes``."""
+    gathered, room = [], chunk_bytes
     for batch in batches:
-        for part in text_slices(batch["text"], chunk_bytes):
-            docs = batch[part]
-            hashes, codes, lengths = coded_words(docs["text"])
-            words = np.append((hashes >> np.uint64(1) | np.uint64(1)).astype(np.int64), _END)
-            tokens = np.insert(codes, np.cumsum(lengths), len(hashes))
-            trains = np.repeat(docs["training"].to_numpy(zero_copy_only=False), lengths + 1)
-            yield pa.record_batch(
-                {
-                    "chunk": [uuid.uuid4().hex],
-                    **{name: _one_list(docs[name]) for name in ("doc_id", "training")},
-                    "n_tokens": [lengths + 1],
-                    "train_tokens": [trains.sum()],
-                    "n_words": [len(words)],
-                    "words": [pack(words)],
-                    "counts": [pack(np.bincount(tokens[trains], minlength=len(words)))],
-                    "tokens": [pack(tokens)],
-                }
-            )
+        while len(batch):
+            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_DOCUMENT)
+            taken = min(int(np.searchsorted(sizes, room)) + 1, len(batch))
+            gathered.append(batch[:taken])
+            batch, room = batch[taken:], room - sizes[taken - 1]
+            if room <= 0:
+                yield pa.concat_batches(gathered)
+                gathered, room = [], chunk_bytes
+    if gathered:
+        yield pa.concat_batches(gathered)
 
 
 def _one_list(values: pa.Array) -> pa.ListArray:
