@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealflow.llm.batches import text_slices
+from dealflow.llm.batches import in_small_batches, text_slices
 from dealflow.llm.columns import DOCUMENT_KEY, join_null_safe, keyed_texts, or_empty, restore, set_aside, with_row_hash
 from dealflow.llm.tables import read_corpus_table
 from dealflow.sources.scratch import Workspace, materialize
@@ -49,7 +49,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first
     if min_documents < 1:
         raise ValueError("min_documents must be at least 1")
     with Workspace() as work:
-        lines = work.store(keyed_texts(docs).mapInArrow(_hash_lines, f"{_OCCURRENCE}, n_lines int"))
+        texts = in_small_batches(keyed_texts(docs))
+        lines = work.store(texts.mapInArrow(_hash_lines, f"{_OCCURRENCE}, n_lines int"))
         occurrences = lines.where(F.col("line_hash").isNotNull()).select(*_ORDER)
         ordered = occurrences.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
         stream = partial(_stream_occurrences, min_documents, keep_first)
@@ -59,7 +60,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first
         documents = lines.where("position = 0").select(*DOCUMENT_KEY, "n_lines")
         facts = documents.unionByName(dropped.select(*DOCUMENT_KEY, "position"), allowMissingColumns=True)
         gathered = facts.groupBy(*DOCUMENT_KEY).agg(
-            F.max("n_lines").cast("bigint").alias("n_lines"), F.collect_list("position").alias("dropped")
+            F.max("n_lines").cast("bigint").alias("n_lines"), F.collect_set("position").alias("dropped")
         )
         bitmap = F.arrow_udf(_to_bitmaps, "binary")("n_lines", "dropped").alias("keep_bitmap")
         n_dropped = F.size("dropped").cast("bigint").alias("n_dropped")
@@ -73,7 +74,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     bitmap is left as it is, with null counts. Input columns named like the two added ones are replaced.
     """
     paired = join_null_safe(with_row_hash(set_aside(docs, "doc_id", "text")), bitmaps, DOCUMENT_KEY, "left")
-    shortened = paired.withColumn("text", F.arrow_udf(_kept_lines, "string")("text", "keep_bitmap"))
+    shortened = in_small_batches(paired).withColumn("text", F.arrow_udf(_kept_lines, "string")("text", "keep_bitmap"))
     return restore(shortened, docs, "n_lines", "n_dropped")
 
 
