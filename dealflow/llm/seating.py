@@ -12,7 +12,7 @@ import numpy as np
 
 from dealflow.llm.batches import run_bounds
 
-# Up to this many customers the draw is exact. Beyond it the mean is off by a table or two, out of hundreds.
+# Up to this many customers the draw is exact. Beyond it, it is from a binomial with the same mean and variance.
 EXACT_CUSTOMERS = 1024
 
 
@@ -21,7 +21,7 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, dra
     weights = np.maximum(weights, np.finfo(float).tiny)
     tables = np.ones_like(customers)
     crowded = customers > EXACT_CUSTOMERS
-    tables[crowded] = _draw_at_saddle_point(customers[crowded], weights[crowded], discount, draw)
+    tables[crowded] = _draw_by_moments(customers[crowded], weights[crowded], discount, draw)
 
     dishes = np.flatnonzero((customers > 1) & ~crowded)
     dishes = dishes[np.argsort(customers[dishes].astype(np.uint16), kind="stable")]
@@ -43,25 +43,40 @@ def _with_one_more_customer(log_stirling: np.ndarray, discount: float) -> np.nda
     return np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, log_stirling))
 
 
-def _draw_at_saddle_point(
+def _draw_by_moments(
     customers: np.ndarray, weights: np.ndarray, discount: float, draw: np.random.Generator
 ) -> np.ndarray:
-    """The same draw in constant time, from a binomial with the mean and variance of the saddle-point approximation.
+    """The same draw in constant time.
 
-    The tables besides the first customer's are Poisson in number, conditioned on all customers being seated.
-    Table sizes are tilted by ``z = 1 - slack`` so that this many customers are expected.
+    The total weight of all seatings is the coefficient of ``z**(c - 1)`` in ``(1 - z)**(d - 1) * exp(rate(z))``,
+    with ``rate(z) = x * (1 - (1 - z)**d) / d``. Under that Cauchy integral the tables besides the first customer's
+    are Poisson with mean ``rate(z)``, so their moments are integrals too, which converge fast from the saddle point.
     """
-    others = customers - 1
-    low, high = np.full(len(others), -700.0), np.zeros(len(others))
+    others, weights = customers[:, None] - 1, weights[:, None]
+    start, width = _saddle_point(others, weights, discount)
+    ray = np.exp(0.6j * np.pi + np.linspace(-12, 7, 256))
+    log_z = start - width * ray
+    log_slack = np.log(-np.expm1(log_z))
+    rate = -np.expm1(discount * log_slack) * weights / discount
+    exponent = np.where(log_z.imag > -np.pi, (discount - 1) * log_slack + rate - others * log_z, -np.inf)
+    density = ray * np.exp(exponent - exponent[:, :1].real)
+
+    def expected(values: np.ndarray) -> np.ndarray:
+        return (density * values).imag.sum(axis=1) / density.imag.sum(axis=1)
+
+    mean = np.maximum(expected(rate), np.finfo(float).tiny)
+    chance = np.clip(-expected((rate - mean[:, None]) ** 2) / mean, 1e-9, 1)
+    trials = np.clip(np.rint(mean / chance), 1, 2**53).astype(np.int64)
+    return np.minimum(1 + draw.binomial(trials, np.minimum(mean / trials, 1)), customers)
+
+
+def _saddle_point(others: np.ndarray, weights: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ``log z`` at which ``others`` customers are expected, by bisection, and the width of the peak there."""
+    low, high = np.full(others.shape, -700.0), np.zeros(others.shape)
     for _ in range(64):
         middle = (low + high) / 2
         slack, z = np.exp(middle), -np.expm1(middle)
-        too_many = z * ((1 - discount) / slack + weights * slack ** (discount - 1)) > others
+        at_first_table, at_other_tables = (1 - discount) * z / slack, weights * z * slack ** (discount - 1)
+        too_many = at_first_table + at_other_tables > others
         low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-
-    mean = np.maximum(-np.expm1(discount * middle) * weights / discount, np.finfo(float).tiny)
-    covariance = z * weights * slack ** (discount - 1)
-    spread = others + (1 - discount) * z / slack * (z / slack + covariance)
-    chance = np.clip(covariance**2 / spread / mean, 1e-9, 1)
-    trials = np.clip(np.rint(mean / chance), 1, others).astype(np.int64)
-    return 1 + draw.binomial(trials, np.minimum(mean / trials, 1))
+    return np.log(z), (others + z / slack * (at_first_table + (1 - discount) * at_other_tables)) ** -0.5
