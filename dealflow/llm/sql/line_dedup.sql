@@ -7,7 +7,10 @@ WITH texts AS (
         regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
     ) AS line_key
-    FROM (SELECT row_no, doc_id, md5(text) AS text_key, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM texts)
+    FROM (
+        SELECT row_no, doc_id, md5(text) AS text_key, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
+        FROM texts
+    )
 ), common AS (
     SELECT line_key FROM lines WHERE line_key <> '' GROUP BY line_key HAVING count(DISTINCT (doc_id, text_key)) >= 10
 )

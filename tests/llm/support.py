@@ -15,7 +15,10 @@ from pyspark.sql.types import StructType
 from dealflow.llm.tables import CORPUS_SCHEMAS, corpus_sql
 from tests.support import assert_same_rows, sample_folder
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "\n\n", "one", "ÉCOLE\u00a0École\u2003🙂 İ", "nul\0byte\x1c\x85 x", " a  b \r\n a  b \r"]
+ODD_TEXTS = [
+    *(None, "", " \t\r\n\v\f", "\n\n"),
+    *("one", "ÉCOLE École 🙂 İ", "nul\0byte\x1c\x85 x", " a  b \r\n a  b \r"),
+]
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -22,6 +22,7 @@ from tests.support import at, rows_of
 
 PAGES = CORPUS_SCHEMAS["pages"]
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\né"
+FOLDED_HEAD = b"HTTP/1.1 200 OK\r\nX: 1\r\n 2\r\n\r\n"
 IDS = StructType().add("record_id", StringType())
 
 
@@ -33,7 +34,7 @@ def member(record_id, record_type, block=b"", uri=None):
 
 MEMBERS = [
     member("a", "warcinfo", b"software: test"),
-    member("b", "response", b"HTTP/1.1 200 OK\r\nX: 1\r\n 2\r\n\r\n" + LOOKS_LIKE_A_RECORD.encode(), "http://b.example"),
+    member("b", "response", FOLDED_HEAD + LOOKS_LIKE_A_RECORD.encode(), "http://b.example"),
     member("c", "response", b"HTTP/1.1 404 Gone\r\n\r\n", "http://c.example"),
 ]
 LAYOUTS = {
