@@ -18,6 +18,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Spark would otherwise ignore a file that is a week older than the newest one, as restored or moved files can be.
+_ANY_AGE = "36500d"
 # A job copies the session's settings as it starts, so jobs that share a session must start in turn.
 _STARTING = threading.Lock()
 
@@ -37,7 +39,7 @@ class Polling:
 
     def read(self, spark: SparkSession, table: str, source: str) -> DataFrame:
         """Stream the files under ``source`` with the declared schema of ``table``. A misfit stops the job."""
-        reader = spark.readStream.format(self.file_format).schema(SCHEMAS[table])
+        reader = spark.readStream.format(self.file_format).schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
         return reader.options(maxFilesPerTrigger=self.max_files, recursiveFileLookup=True, mode="FAILFAST").load(source)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -56,7 +58,11 @@ class Polling:
         """Start a job that hands each batch's new or changed rows to ``action``, which must be idempotent."""
 
         def run(rows: DataFrame, _batch_id: int) -> None:
-            action(rows)
+            # However many actions use the batch, its files are read once.
+            try:
+                action(rows.persist())
+            finally:
+                rows.unpersist()
 
         return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(run), checkpoint)
 
