@@ -1 +1,5 @@
 """Statistical models of leads and deals."""
+
+
+class NotConverged(RuntimeError):
+    """A fit used up its iterations. Its figures would look like any others, so none are returned."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.columns import translate
 from dealflow.functions.deals import is_decided, is_won
+from dealflow.models import NotConverged
 from dealflow.operators.star import deals_with_accounts
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import read_warehouse
@@ -20,14 +21,14 @@ from dealflow.sources.tables import read_warehouse
 COEFFICIENTS = ("intercept", "price_effect", "icp_effect")
 
 _INPUTS = ["price", "fit"]
-_MAX_STEPS = 200
 _UPPER_TRIANGLE = np.triu_indices(len(COEFFICIENTS))
 
 
-def price_elasticity_fit(accounts: DataFrame, deals: DataFrame) -> DataFrame:
+def price_elasticity_fit(accounts: DataFrame, deals: DataFrame, max_steps: int = 200) -> DataFrame:
     """Per tier, log odds of winning = intercept + price_effect × ln(price) + icp_effect × score / 100.
 
-    The coefficients are null where the likelihood has no single finite maximum.
+    The coefficients are null where the likelihood has no single finite maximum. If it has one that isn't reached
+    in ``max_steps``, :class:`NotConverged` is raised.
     """
     priced = deals.where(is_decided() & (F.col("arr_value") > 0))
     outcomes = materialize(
@@ -44,7 +45,7 @@ def price_elasticity_fit(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     scaled = outcomes.withColumns(
         {name: (F.col(name) - extent[axis]) / extent[axis + 2] for axis, name in enumerate(_INPUTS)}
     )
-    solved = _maximise_likelihood(scaled, list(extents))
+    solved = _maximise_likelihood(scaled, list(extents), max_steps)
     fitted = _per_tier({tier: _unscaled(weights, extents[tier]) for tier, weights in solved.items()})
     counts = outcomes.groupBy("contract_tier").agg(F.count("*").alias("closed_deals"), F.count_if("won").alias("won"))
     return counts.select("*", *(fitted[position].alias(name) for position, name in enumerate(COEFFICIENTS)))
@@ -82,7 +83,7 @@ class _NewtonSearch:
         self.converged = bool((abs(self.step) <= 1e-6 * (1 + abs(self.weights))).all())
 
 
-def _maximise_likelihood(outcomes: DataFrame, tiers: list[str]) -> dict[str, np.ndarray]:
+def _maximise_likelihood(outcomes: DataFrame, tiers: list[str], max_steps: int) -> dict[str, np.ndarray]:
     inputs = [F.lit(1.0), *map(F.col, _INPUTS)]
     log_odds = sum(F.col("weights")[position] * value for position, value in enumerate(inputs))
     won, eta, chance = F.col("won").cast("int"), F.col("log_odds"), F.col("chance")
@@ -93,7 +94,7 @@ def _maximise_likelihood(outcomes: DataFrame, tiers: list[str]) -> dict[str, np.
     ]
 
     searches = {tier: _NewtonSearch() for tier in tiers}
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         moving = {tier: search.weights for tier, search in searches.items() if not search.converged}
         if not moving:
             break
@@ -105,7 +106,9 @@ def _maximise_likelihood(outcomes: DataFrame, tiers: list[str]) -> dict[str, np.
         )
         for tier, *totals in scored.groupBy("contract_tier").agg(*sums).collect():
             searches[tier].advance(*totals)
-    return {tier: search.weights for tier, search in searches.items() if search.converged}
+    if unsettled := [tier for tier, search in searches.items() if not search.converged]:
+        raise NotConverged(f"the price response of {unsettled} still moves after {max_steps} steps")
+    return {tier: search.weights for tier, search in searches.items()}
 
 
 def _extents_of_solvable_tiers(outcomes: DataFrame) -> dict[str, np.ndarray]:

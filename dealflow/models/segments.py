@@ -13,6 +13,7 @@ from dealflow.functions.brackets import ICP_BANDS, icp_band
 from dealflow.functions.columns import translate
 from dealflow.functions.deals import is_won
 from dealflow.functions.exact import MONEY, or_zero
+from dealflow.models import NotConverged
 from dealflow.operators.star import accounts_with_deal_figures
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import read_warehouse
@@ -27,20 +28,25 @@ _PLACES = 11
 def segment_accounts(
     accounts: DataFrame, deals: DataFrame, tolerance: float = 0.01, max_passes: int = 100
 ) -> DataFrame:
-    """Put each account into one of six segments, refining until at most ``tolerance`` of them would move."""
+    """Put each account into one of six segments, refining until at most ``tolerance`` of them would move.
+
+    If that takes more than ``max_passes``, :class:`NotConverged` is raised.
+    """
     points = _standardised(_points(accounts, deals))
     band = translate(icp_band(), {label: position for position, label in enumerate(ICP_BANDS)})
     segment = 2 * band + (F.col("won_arr") > 0).cast("int")
 
     centres, _ = _means(points, segment, segment)
-    for _ in range(max_passes if centres else 0):
+    if not centres:
+        return points.select("lead_id", "won_arr", segment.alias("segment"))
+    for _ in range(max_passes):
         newcomers = _farthest_point(points, centres) if len(centres) < SEGMENTS else []
         nearest = _nearest([*centres, *newcomers])
         centres, moved = _means(points, nearest, segment)
         if moved <= tolerance and not newcomers:
-            break
+            return points.select("lead_id", "won_arr", segment.alias("segment"))
         segment = nearest
-    return points.select("lead_id", "won_arr", segment.alias("segment"))
+    raise NotConverged(f"the segments still change after {max_passes} passes")
 
 
 def _points(accounts: DataFrame, deals: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from dealflow.functions.exact import whole_euros
 from dealflow.operators.joins import lookup
 from dealflow.operators.numbering import running_total
 from dealflow.operators.star import by_account_id, deals_with_accounts
-from dealflow.session import fits_broadcast, shuffle_partitions
 from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import read_warehouse
 
@@ -90,18 +89,7 @@ def expansion_ranking(
 
 
 def _contenders(candidates: DataFrame, owners: DataFrame, length: int) -> DataFrame:
-    """Candidates beside their accounts, among them certainly the best ``length`` of those that have one."""
-    if fits_broadcast(owners):
-        return candidates.join(owners, "account_id")
-
-    # Nearly every deal has an account, so looking up a few more than needed settles it without a shuffle.
-    in_fewer_tasks = candidates.coalesce(shuffle_partitions(candidates.sparkSession))
-    shortlist = in_fewer_tasks.orderBy(*_best_first()).limit(4 * length)
-    found = materialize(owners.join(shortlist, "account_id"))
-    if found.count() >= length:
-        return found
-
-    # Otherwise all compete, but no account can place more than ``length``, which Spark applies before the shuffle.
+    """Candidates beside their accounts. No account can place more than ``length``, which Spark applies per task."""
     place = F.row_number().over(Window.partitionBy("account_id").orderBy(*_best_first()))
     return candidates.withColumn("place", place).where(F.col("place") <= length).join(owners, "account_id")
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from dealflow.catalog import expand_sql
+from dealflow.models import NotConverged
 from dealflow.models.calibration import query_calibrate_icp_score
 from dealflow.models.deal_win import predict_deal_win, query_predict_deal_win, score_deals
 from dealflow.models.forecast_range import CASES, forecast_arr_range, query_forecast_arr_range
@@ -228,3 +229,11 @@ def test_forecast_moments_on_awkward_rows(spark, awkward_folder):
     expected = [(*row[:2], *map(pytest.approx, row[2:])) for row in rows_of(run_sql(awkward_folder, expand_sql(exact)))]
     assert [row[:4] for row in forecast] == expected
     assert all(row[4] <= row[5] <= row[6] for row in forecast)
+
+
+def test_fits_that_run_out_of_iterations_raise(spark):
+    warehouse = read_warehouse(spark, sample_folder("sf0.001"))
+    with pytest.raises(NotConverged, match="after 1 steps"):
+        price_elasticity_fit(*warehouse, max_steps=1)
+    with pytest.raises(NotConverged, match="after 1 passes"):
+        segment_accounts(*warehouse, tolerance=0, max_passes=1)
