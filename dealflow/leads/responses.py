@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealflow.functions.brackets import lead_route
 from dealflow.functions.columns import once
 from dealflow.functions.parsing import matches
-from dealflow.operators.json_objects import member_text, member_type, with_json_object
+from dealflow.operators.json_objects import member_number, member_string, with_json_object
 from dealflow.quality.rules import RANGES
 from dealflow.sources.schemas import SCORE
 from dealflow.sources.tables import read_table
@@ -31,9 +31,9 @@ def parse_answers(rows: DataFrame) -> DataFrame:
     unfenced = F.replace(F.replace("response_text", F.lit("```json")), F.lit("```"))
     bare = rows.withColumn("_bare", once(F.coalesce(F.btrim(unfenced, F.lit(_WHITE_SPACE)), F.lit(""))))
     parsed = (
-        with_json_object(bare, "_bare", "_object")
-        .withColumn("_score", once(member_text("_object", "icp_score")))
-        .withColumn("_answer", once(_interpret(F.col("_bare"), "_object", F.col("_score"))))
+        with_json_object(bare, "_bare", "_object", ("icp_score", "bdr_snippet"))
+        .withColumn("_score", once(_written_number(F.col("_object.icp_score"))))
+        .withColumn("_answer", once(_interpret(F.col("_bare"), F.col("_object"), F.col("_score"))))
     )
     usable = F.col("_answer.status") == "ok"
     values = [F.when(usable, F.col(f"_answer.{name}")).alias(name) for name in ("icp_score", "bdr_snippet")]
@@ -45,18 +45,24 @@ def parse_score_responses(responses: DataFrame) -> DataFrame:
     return parse_answers(responses.withColumn("response_text", response_text())).drop("content", "response_text")
 
 
-def _interpret(text: Column, answer: str, written: Column) -> Column:
+def _written_number(member: Column) -> Column:
+    """The text of a JSON number, or of a string that holds a plain decimal; null for anything else."""
+    quoted = member_string(member)
+    return F.coalesce(member_number(member), F.when(matches(quoted, r"-?[0-9]+(\.[0-9]+)?"), quoted))
+
+
+def _interpret(text: Column, answer: Column, written: Column) -> Column:
     """Status, score and hook, from the bare text, the object parsed from it and the score as written there."""
-    # A decimal may be quoted or not. Only a number in exponent form has to be told apart from a string.
-    is_number = matches(written, r"-?[0-9]+(\.[0-9]+)?") | (member_type(answer, "icp_score") == "DOUBLE")
-    score = written.try_cast(SCORE.simpleString())
+    # Rounding a number such as 1e-999999999 exactly would take as many digits.
+    score = F.when(F.abs(written.try_cast("double")) < 0.001, "0").otherwise(written).try_cast(SCORE.simpleString())
     status = (
         F.when(text == "", "no_text")
-        .when(F.col(answer).isNull(), "bad_json")
-        .when(is_number, F.when(score.between(*RANGES["icp_score"]), "ok").otherwise("score_range"))
-        .otherwise("no_score")
+        .when(answer.isNull(), "bad_json")
+        .when(written.isNull(), "no_score")
+        .when(score.between(*RANGES["icp_score"]), "ok")
+        .otherwise("score_range")
     )
-    snippet = F.when(member_type(answer, "bdr_snippet") == "STRING", member_text(answer, "bdr_snippet"))
+    snippet = member_string(answer["bdr_snippet"])
     return F.struct(status.alias("status"), score.alias("icp_score"), snippet.alias("bdr_snippet"))
 
 

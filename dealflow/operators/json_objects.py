@@ -1,31 +1,68 @@
-"""Parsing untrusted JSON text strictly, once per row, into a variant."""
+"""Parsing untrusted JSON text strictly, once per row, with every number kept as it was written.
+
+Spark would read a number through a double, and can't say afterwards whether a member was a string. So each
+value is first tagged: the number ``1.50`` becomes the string ``"1.50:"``, and the string ``"a"`` becomes ``":a"``.
+A *member* is such a tagged value, ``true``, ``false``, or the JSON text of an object or array of tagged values.
+"""
+
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from dealflow.functions.columns import once
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NAME = rf'"{_CHARACTERS}"(?=\s*+:)'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Each match starts where the last one ended, so the inside of a string is never taken for anything else.
+_PLAIN_VALUE = rf'\G((?:[^"0-9-]++|{_NAME})*+)(?:"({_CHARACTERS})"|({_NUMBER})(?=\s*+[,}}\]]))'
+_TAGGED_VALUE = rf'\G((?:[^"]++|{_NAME})*+)(?:("):({_CHARACTERS}")|"({_NUMBER}):")'
+
+# A member name that no text will have.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-def with_json_object(rows: DataFrame, text: str, output: str) -> DataFrame:
-    """Add the parsed column ``text``; null unless it is exactly one JSON object that names no member twice.
 
-    Spark's parsers stop at the end of the first value and ignore what follows. The text is therefore
-    read as the first item of an array whose second is a seal, the text's own hash: the seal turns up in
-    its place only if the text was one complete value.
+def with_json_object(rows: DataFrame, text: str, output: str, names: Sequence[str]) -> DataFrame:
+    """Add a struct of the named members of ``text``; null unless that is exactly one JSON object.
+
+    Of members with the same name the last counts. Spark's parser stops at the end of the first value and ignores
+    what follows. The text is therefore read as the first item of an array whose second is a seal, which turns up
+    in its place only if the text was one complete value.
     """
-    seal = F.xxhash64(text).cast("string")
+    tagged = F.regexp_replace(text, _PLAIN_VALUE, '$1"$3:$2"')
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), tagged, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    schema = StructType().add(_SEAL, ArrayType(_all_text([*names, _SEAL]))).add("broken", StringType())
     opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    sealed = F.when(opens_object, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))))
-    intact = F.try_variant_get(output, "$[1]", "string") == seal
-    first_item = F.try_variant_get(output, "$[0]", "variant")
-    return rows.withColumn(output, once(sealed)).withColumn(output, once(F.when(intact, first_item)))
+    parsed = rows.withColumn(output, once(F.when(opens_object, F.from_json(sealed, schema, _STRICT))))
+
+    items = F.col(output)[_SEAL]
+    intact = F.col(output)["broken"].isNull() & F.get(items, 1)[_SEAL].isNotNull()
+    return parsed.withColumn(output, F.when(intact, F.get(items, 0)))
+
+
+def members_of(member: Column, names: Sequence[str]) -> Column:
+    """A struct of the named members inside a member; null unless that is an object."""
+    return F.when(member.startswith("{"), F.from_json(member, _all_text(names)))
+
+
+def member_string(member: Column) -> Column:
+    """A member's unescaped text if it is a string, else null."""
+    return F.when(member.startswith(":"), F.substr(member, F.lit(2)))
+
+
+def member_number(member: Column) -> Column:
+    """A member as it was written if it is a number, else null."""
+    return F.when(member.endswith(":") & ~member.startswith(":"), F.substring_index(member, ":", 1))
 
 
-def member_text(parsed: str, path: str) -> Column:
+def member_text(member: Column) -> Column:
     """A member as text: a string unescaped, any other value as JSON, and null if it is absent or null."""
-    return F.try_variant_get(parsed, f"$.{path}", "string")
+    return F.coalesce(member_string(member), member_number(member), F.regexp_replace(member, _TAGGED_VALUE, "$1$2$3$4"))
 
 
-def member_type(parsed: str, path: str) -> Column:
-    """The SQL name of a member's type, such as ``STRING`` or ``DECIMAL(3,1)``; null if it is absent."""
-    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{path}", "variant"))
+def _all_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

@@ -1,23 +1,17 @@
 """Contacts that the CRM pushes as raw JSON text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from dealflow.functions.columns import once
 from dealflow.functions.parsing import parse_as, parse_digits
-from dealflow.operators.json_objects import member_text, with_json_object
-from dealflow.sources.schemas import ID, INSTANT, PROPERTIES, TEXT
+from dealflow.operators.json_objects import member_string, member_text, members_of, with_json_object
+from dealflow.sources.schemas import ID, INSTANT, PROPERTIES
 from dealflow.sources.tables import read_table
 
 PAYLOAD = StructType().add("id", ID).add("properties", PROPERTIES).add("occurredAt", INSTANT)
 
-# A declared member holding a number that Spark would respell, such as 1.50, 2e3 or -0. Quoted, it stays as written.
-_RESPELLED_NUMBER = (
-    rf'("(?<!\\")(?:id|{"|".join(PROPERTIES.names)})"\s*:\s*)'
-    r"(-0|-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
-)
-
 
 def parse_lead_payloads(payloads: DataFrame) -> DataFrame:
     """Replace the column ``body`` with a status, the contact id, the eight properties and the event time.
@@ -25,19 +19,30 @@ def parse_lead_payloads(payloads: DataFrame) -> DataFrame:
     Bad payloads stay visible. The status is ``malformed`` if the body isn't exactly one JSON object,
     ``no_id`` if its id isn't a 64-bit number in plain digits, and ``ok`` otherwise.
     """
-    quoted = payloads.withColumn("body", once(F.regexp_replace("body", _RESPELLED_NUMBER, '$1"$2"')))
-    contact = F.struct(*(_member("parsed", field.name, field.dataType).alias(field.name) for field in PAYLOAD))
-    status = F.when(F.col("parsed").isNull(), "malformed").when(F.col("contact.id").isNull(), "no_id").otherwise("ok")
-    return (
-        with_json_object(quoted, "body", "parsed")
-        .withColumn("contact", contact)
-        .select(
-            *(name for name in payloads.columns if name != "body"),
-            status.alias("status"),
-            F.col("contact.id").alias("contact_id"),
-            "contact.properties.*",
-            F.col("contact.occurredAt").alias("occurred_at"),
-        )
+    contact = F.col("_contact")
+    parsed = (
+        with_json_object(payloads, "body", "_contact", PAYLOAD.names)
+        .withColumn("_properties", once(members_of(contact["properties"], PROPERTIES.names)))
+        .withColumn("contact_id", parse_digits(member_text(contact["id"]), "bigint"))
+    )
+    status = F.when(contact.isNull(), "malformed").when(F.col("contact_id").isNull(), "no_id").otherwise("ok")
+    return parsed.select(
+        *(name for name in payloads.columns if name != "body"),
+        status.alias("status"),
+        "contact_id",
+        *(member_text(F.col("_properties")[name]).alias(name) for name in PROPERTIES.names),
+        parse_as(member_string(contact["occurredAt"]), INSTANT).alias("occurred_at"),
+    )
+
+
+def as_lead_events(parsed: DataFrame) -> DataFrame:
+    """The readable ones among parsed payloads as input for the lead flow, each under its ``payload_id``."""
+    return parsed.where(F.col("status") == "ok").select(
+        F.col("payload_id").alias("event_id"),
+        "contact_id",
+        F.struct(*PROPERTIES.names).alias("properties"),
+        "occurred_at",
+        F.col("received_at").alias("polled_at"),
     )
 
 
@@ -47,16 +52,6 @@ def read_lead_payloads(spark: SparkSession, path: str) -> DataFrame:
     return parse_lead_payloads(lines.toDF("source_file", "body"))
 
 
-def _member(parsed: str, path: str, data_type: DataType) -> Column:
-    """Read one member as its declared type. Each is read on its own, so a bad one can't spoil the others."""
-    if isinstance(data_type, StructType):
-        return F.struct(*(_member(parsed, f"{path}.{each.name}", each.dataType).alias(each.name) for each in data_type))
-    text = member_text(parsed, path)
-    if data_type == ID:
-        return parse_digits(text, "bigint")
-    return text if data_type == TEXT else parse_as(text, data_type)
-
-
 def query_read_lead_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Raw contact JSON flattened into columns, with a status that keeps bad payloads visible."""
     return parse_lead_payloads(read_table(spark, folder, "lead_payloads").select("payload_id", "body"))

@@ -69,3 +69,14 @@ def test_payloads(spark):
     parsed = parse_lead_payloads(spark.createDataFrame(zip(texts, texts, strict=True), "text string, body string"))
     columns = ("text", "status", "contact_id", "numemployees")
     assert rows_of(parsed, *columns) == [(text, *read_payload(text)) for text in texts]
+
+
+def test_repeated_names_and_scores_beyond_a_double(spark):
+    answers = {
+        '{"icp_score":80,"why":{"a":1,"a":2}}': (Decimal(80), "BDR_PRIORITY"),
+        '{"icp_score":74.994' + "9" * 40 + "}": (Decimal("74.99"), "NURTURE"),
+        '{"icp_score":1e-999999999}': (Decimal(0), "DISQUALIFY"),
+        '{"icp_score":1e999999999}': (None, None),
+    }
+    parsed = parse_answers(spark.createDataFrame(zip(answers), "response_text string"))
+    assert {text: (score, route) for text, _, score, _, route in rows_of(parsed)} == answers

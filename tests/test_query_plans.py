@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealflow.catalog import named_queries
+from dealflow.reports.expansion import expansion_queue
 
 QUERIES = named_queries()
 READ_ONLY_PACKAGES = ("reports", "measures", "analysis", "quality")
@@ -35,13 +37,18 @@ def test_each_table_is_scanned_once_without_the_long_hooks_or_a_forced_broadcast
     assert "bdr_ai_snippet" not in plan and "BroadcastExchange" not in plan
 
 
-def test_a_queue_with_a_short_shortlist_filters_in_the_scan_and_limits_before_it_shuffles(plan_of):
+def test_the_queue_filters_in_the_scan_and_limits_before_it_shuffles(plan_of):
     plan = plan_of("expansion_queue")
     assert re.search(r"PushedFilters:.*EqualTo\(deal_stage,Closed Won\).*GreaterThan\(expansion_signal_score", plan)
     assert re.search(r"row_number\(\), 25, Partial", plan)
     assert "TakeOrderedAndProject" in plan
 
 
-@pytest.mark.parametrize("name", ["writeback_audit", "read_lead_payloads"])
-def test_json_is_parsed_once_per_row(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+def test_building_the_queue_runs_nothing(boundary):
+    accounts, deals = (table.where(F.raise_error("ran too early").isNull()) for table in boundary)
+    assert "expansion_rank" in expansion_queue(accounts, deals).columns
+
+
+@pytest.mark.parametrize(("name", "levels"), [("writeback_audit", 1), ("read_lead_payloads", 2)])
+def test_each_level_of_json_is_parsed_once_per_row(plan_of, name, levels):
+    assert plan_of(name).count("from_json(") == levels
