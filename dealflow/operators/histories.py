@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dealflow.session import shuffle_partitions
@@ -46,23 +46,38 @@ class Histories:
 
     def with_previous(self, column: str, output: str) -> Self:
         """Add the value of ``column`` in the key's previous row; null in its first row."""
+        in_slice = self._in_slice()
+        previous = F.when(F.row_number().over(in_slice) > 1, F.lag(column).over(in_slice)).otherwise(self._carried())
+        return self._with_column(output, previous, column, handed_on_if=F.lit(True))
+
+    def filled_forward(self, column: str) -> Self:
+        """Replace each null in ``column`` with the last value before it in the key's history, if there is one."""
+        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, 0)
+        filled = F.coalesce(F.last(column, ignorenulls=True).over(so_far), self._carried())
+        return self._with_column(column, filled, column, handed_on_if=F.col(column).isNotNull())
+
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(_SLICE, self.key).orderBy(*self.order_by)
+
+    def _carried(self) -> Column:
+        """The value that earlier slices have handed on, if it belongs to this row's key."""
+        return F.when(F.col(_CARRIED)["key"].eqNullSafe(F.col(self.key)), F.col(_CARRIED)["value"])
+
+    def _with_column(self, output: str, value: Column, column: str, handed_on_if: Column) -> Self:
+        """Compute ``value``, given ``column`` from the last row before each slice that meets a condition."""
         last_row = F.max_by(
             F.struct(F.col(self.key).alias("key"), F.col(column).alias("value")),
-            F.struct(self.key, *self.order_by),
+            F.when(handed_on_if, F.struct(self.key, *self.order_by)),
         )
+        earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         # One row per slice, so no more rows than shuffle partitions.
         handed_on = (
             self.sliced.groupBy(_SLICE)
             .agg(last_row.alias("last"))
-            .select(_SLICE, F.lag("last").over(Window.orderBy(_SLICE)).alias(_CARRIED))
+            .select(_SLICE, F.last("last", ignorenulls=True).over(earlier).alias(_CARRIED))
         )
 
-        in_slice = Window.partitionBy(_SLICE, self.key).orderBy(*self.order_by)
-        carried = F.col(_CARRIED)
-        previous = F.when(F.row_number().over(in_slice) > 1, F.lag(column).over(in_slice)).when(
-            carried["key"].eqNullSafe(F.col(self.key)), carried["value"]
-        )
         # Slices go to tasks by number, since hashing could bring those of one long history back together.
         dealt = self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), F.col(_SLICE))
         joined = dealt.join(F.broadcast(handed_on), _SLICE)
-        return replace(self, sliced=joined.withColumn(output, previous).drop(_CARRIED))
+        return replace(self, sliced=joined.withColumn(output, value).drop(_CARRIED))

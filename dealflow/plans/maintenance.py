@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from dealflow.analysis.companies import account_survivors
 from dealflow.operators.joins import lookup
 from dealflow.operators.star import by_account_id
-from dealflow.sources.change_feed import latest_versions
-from dealflow.sources.schemas import conform
+from dealflow.sources.change_feed import with_updates
 from dealflow.sources.scratch import materialize, scratch_folder
 from dealflow.sources.tables import publish_tables, read_tables, read_warehouse, replace_warehouse
 
@@ -31,9 +30,7 @@ def cascade_delete(accounts: DataFrame, deals: DataFrame, requests: DataFrame, t
 
 def merge_deal_updates(deals: DataFrame, updates: DataFrame, target: str) -> DataFrame:
     """Publish the deals with each changed or new one at its latest version, and return them as stored."""
-    kept = deals.join(updates.select("deal_id").distinct(), "deal_id", "left_anti")
-    merged = conform(kept, "deals").union(conform(latest_versions(updates), "deals"))
-    return publish_tables(deals.sparkSession, target, {"deals": merged})[0]
+    return publish_tables(deals.sparkSession, target, {"deals": with_updates(deals, updates)})[0]
 
 
 def describe_changes(merged: DataFrame, deals: DataFrame, updates: DataFrame) -> DataFrame:

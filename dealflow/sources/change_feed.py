@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from dealflow.operators.latest import latest_per_key
+from dealflow.sources.schemas import conform
 
 # Versions of one deal follow each other by time of change, then by position in the feed.
 VERSION_ORDER = ("updated_at", "update_id")
@@ -12,3 +13,9 @@ def latest_versions(updates: DataFrame, *columns: str) -> DataFrame:
     """The newest version of each deal in the feed, narrowed to ``columns`` if any are named."""
     narrowed = updates.select("deal_id", *VERSION_ORDER, *columns) if columns else updates
     return latest_per_key(narrowed, ["deal_id"], VERSION_ORDER)
+
+
+def with_updates(deals: DataFrame, updates: DataFrame) -> DataFrame:
+    """The deals with each changed or new one at its latest version."""
+    kept = deals.join(updates.select("deal_id").distinct(), "deal_id", "left_anti")
+    return conform(kept, "deals").union(conform(latest_versions(updates), "deals"))

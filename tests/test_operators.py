@@ -83,6 +83,13 @@ def test_histories_split_a_long_key_and_still_find_each_predecessor(spark):
     assert_same_rows(twice.rows, plain.where(kept).withColumn("earlier", F.lag("id").over(order)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_value_is_filled_forward_across_slices_that_have_none(spark):
+    rows = spark.range(900).selectExpr("id DIV 800 AS key", "id", "IF(id IN (5, 700, 850), id, NULL) AS value")
+    plain = F.last("value", ignorenulls=True).over(Window.partitionBy("key").orderBy("id"))
+    assert_same_rows(Histories.of(rows, "key", ["id"]).filled_forward("value").rows, rows.withColumn("value", plain))
+
+
 def test_components_of_a_chain_a_star_and_a_tangle(spark):
     draw = random.Random(3)
     edges = [(node, node + 1) for node in range(150)] + [(1000, 1000 + leaf) for leaf in range(1, 100)]
@@ -100,8 +107,9 @@ def test_only_one_whole_json_object_parses(spark):
     # Deliberately broken JSON, made up for this test.
     broken = [
         '{"a": 1} x', '{"a": 1}]', '{"a": 1}, 5]', '{"a": 1},{"a": 1}', '{"a": 1,}', '[{"a": 1}]', '{"a": [1',
-        '{"a": "1', "{'a': 1}", '{"a": 01}', '{"a": NaN}', '{"a": "1\n"}', '{"a": 1, "a": 1}', "1", "", None,
+        '{"a": "1', "{'a': 1}", '{"a": 01}', '{"a": NaN}', '{"a": "1\n"}', "1", "", None, "{1: 2}", '{"a": 1.}',
+        '{"a": 1}], "b": [{}', '{"a": 1}, {}]}', '{"b": [tru], "a": 1}', '{"a": "\\x"}',
     ]
     texts = spark.createDataFrame([(text,) for text in ['\n {"a": 1}\t', *broken]], "text string")
-    parsed = with_json_object(texts, "text", "parsed").where(F.col("parsed").isNotNull())
-    assert rows_of(parsed.select("text", member_text("parsed", "a"))) == [('\n {"a": 1}\t', "1")]
+    parsed = with_json_object(texts, "text", "parsed", ["a"]).where(F.col("parsed").isNotNull())
+    assert rows_of(parsed.select("text", member_text(F.col("parsed.a")))) == [('\n {"a": 1}\t', "1")]
