@@ -1,17 +1,24 @@
 """The tables behind the dashboard's cards, gauge, funnel and cycle chart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.domain import READINESS_TARGET, SNAPSHOT
+from dealflow.functions.brackets import deal_size_bracket
 from dealflow.functions.dates import Moment
 from dealflow.functions.deals import is_upgradeable, stage_order
-from dealflow.measures.slicing import CONVERSION, slice_measures
+from dealflow.measures.definitions import all_parts, deal_measure
+from dealflow.measures.slicing import CONVERSION, slice_measures, with_conversion
 from dealflow.sources.tables import read_table, read_warehouse
 
 CARD_COLUMNS = ("weighted_arr", "win_rate", "avg_days_to_close", "avg_days_open", "won_arr", "open_arr")
 GAUGE_COLUMNS = ("readiness_index", "readiness_gap", "readiness_healthy")
 
+_HEADLINE_MEASURES = (*CARD_COLUMNS, "readiness_index")
+_FUNNEL_MEASURES = ("deal_count", "total_arr")
+
 
 def kpi_cards(deals: DataFrame, as_of: Moment = SNAPSHOT) -> DataFrame:
     """One row with the overview page's cards."""
@@ -24,19 +31,29 @@ def expansion_gauge(deals: DataFrame, target: float = READINESS_TARGET) -> DataF
     return _against_target(index, target)
 
 
+def deal_totals(deals: DataFrame, as_of: Moment = SNAPSHOT) -> DataFrame:
+    """The sums per stage, tier and deal size from which every table that needs no accounts can be made."""
+    parts = all_parts({name: deal_measure(name, as_of) for name in (*_HEADLINE_MEASURES, *_FUNNEL_MEASURES)})
+    groups = deals.groupBy("deal_stage", "contract_tier", deal_size_bracket().alias("deal_size_bracket"))
+    return groups.agg(*(F.sum(value).alias(part) for part, value in parts.items()))
+
+
 def headline_figures(
-    accounts: DataFrame, deals: DataFrame, as_of: Moment = SNAPSHOT, target: float = READINESS_TARGET
+    totals: DataFrame, accounts: DataFrame, deals: DataFrame, target: float = READINESS_TARGET
 ) -> DataFrame:
-    """The cards, the gauge and the conversion rate in one row, computed together."""
-    figures = _against_target(slice_measures(accounts, deals, as_of=as_of), target)
-    return figures.select(*CARD_COLUMNS, *GAUGE_COLUMNS, CONVERSION)
+    """The cards and the gauge from the :func:`deal_totals`, and the conversion rate, in one row."""
+    figures = with_conversion(_rolled_up(totals, [], _HEADLINE_MEASURES), accounts, deals, [], [])
+    return _against_target(figures, target).select(*CARD_COLUMNS, *GAUGE_COLUMNS, CONVERSION)
 
 
 def stage_funnel(deals: DataFrame) -> DataFrame:
     """The number and the ARR of the deals now in each stage, in stage order."""
-    stages = slice_measures(None, deals, ["deal_stage"], ["deal_count", "total_arr"])
-    funnel = stages.select("deal_stage", stage_order().alias("stage_order"), "deal_count", "total_arr")
-    return funnel.orderBy("stage_order", "deal_stage")
+    return _in_stage_order(slice_measures(None, deals, ["deal_stage"], _FUNNEL_MEASURES))
+
+
+def funnel_of(totals: DataFrame) -> DataFrame:
+    """The :func:`stage_funnel` from the :func:`deal_totals`."""
+    return _in_stage_order(_rolled_up(totals, ["deal_stage"], _FUNNEL_MEASURES))
 
 
 def cycle_by_company_size(accounts: DataFrame, deals: DataFrame) -> DataFrame:
@@ -45,6 +62,18 @@ def cycle_by_company_size(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     return sizes.withColumnRenamed("dated_deals", "closed_deals")
 
 
+def _rolled_up(totals: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    # The snapshot only enters the sums, which have been taken already.
+    measures = {name: deal_measure(name, SNAPSHOT) for name in names}
+    sums = totals.groupBy(*by).agg(*(F.sum(part).alias(part) for part in all_parts(measures)))
+    return sums.select(*by, *(measure.from_sums(name) for name, measure in measures.items()))
+
+
+def _in_stage_order(stages: DataFrame) -> DataFrame:
+    funnel = stages.select("deal_stage", stage_order().alias("stage_order"), *_FUNNEL_MEASURES)
+    return funnel.orderBy("stage_order", "deal_stage")
+
+
 def _against_target(figures: DataFrame, target: float) -> DataFrame:
     index = F.col("readiness_index")
     return figures.withColumns({"readiness_gap": index - target, "readiness_healthy": index > target})

@@ -86,7 +86,7 @@ def slice_measures(
 
     result = sums.select(*by, *(measure.from_sums(name) for name, measure in chosen.items()))
     if CONVERSION in measures:
-        result = _with_conversion(result, accounts, deals, account_keys, deal_keys)
+        result = with_conversion(result, accounts, deals, account_keys, deal_keys)
     return result.select(*by, *measures)
 
 
@@ -113,9 +113,10 @@ def _apply_stages(
     return sums.where(F.col("deal_count") > 0) if by else sums
 
 
-def _with_conversion(
+def with_conversion(
     slices: DataFrame, accounts: DataFrame, deals: DataFrame, account_keys: list[str], deal_keys: list[str]
 ) -> DataFrame:
+    """Add ``icp_conversion`` to slices by these account and deal columns."""
     converted = converted_accounts(accounts.drop(*deal_keys), deals, deal_keys)
     slices = _with_count(slices, accounts.where(is_high_fit()), account_keys, "high_fit_accounts")
     slices = _with_count(slices, converted, account_keys + deal_keys, "converted_accounts")

@@ -1,10 +1,9 @@
 """Publishing reports and dashboard tables for other tools to import.
 
-The tools read ``<target>/current``. A run builds a complete new set of tables, then puts it in that place
-and sets the earlier one aside under ``<target>/replaced``. No tool ever sees half of a refresh.
+A run builds a complete new set of tables and publishes it by a single rename, as ``<target>/version=<n>``. Tools
+read the highest version, so however a run ends, they find a whole export and never half of a refresh.
 """
 
-from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,11 +16,11 @@ from dealflow.measures import dashboard
 from dealflow.measures.slicing import CONVERSION
 from dealflow.reports.expansion import expansion_queue
 from dealflow.reports.velocity import sales_velocity, velocity_order
-from dealflow.reports.win_rates import icp_score_validation, win_loss_summary, win_rate_elasticity, win_rate_matrix
+from dealflow.reports.win_rates import icp_score_validation, matrix_of, outcomes_of, win_rate_elasticity
 from dealflow.session import side_by_side
 from dealflow.sources import files
 from dealflow.sources.exports import read_files, write_files
-from dealflow.sources.scratch import scratch_folder, write_and_reread
+from dealflow.sources.scratch import Workspace, scratch_folder, write_and_reread
 from dealflow.sources.tables import read_warehouse
 
 REPORT_FORMATS = ("parquet", "csv")
@@ -45,7 +44,7 @@ _HEADLINE_TABLES = {
 def export_report_tables(
     spark: SparkSession, warehouse: str, target: str, as_of: Moment = SNAPSHOT
 ) -> dict[tuple[str, str], DataFrame]:
-    """Write the four reports to ``current/<format>/<report>``, and return them as stored, by those keys.
+    """Write the four reports to ``version=<n>/<format>/<report>``, and return them as stored, by those keys.
 
     Files have no order of their own, so each row carries its ``row_position`` in the report.
     """
@@ -56,7 +55,8 @@ def export_report_tables(
         "win_rate_elasticity": (win_rate_elasticity(deals), ["contract_tier", "deal_size_bracket"]),
         "icp_score_validation": (icp_score_validation(accounts, deals), ["icp_band"]),
     }
-    with _replacing_current(spark, target) as folder:
+    version = files.next_numbered(spark, target, "version")
+    with files.staged(spark, version) as folder:
 
         def export(name: str) -> StructType:
             report, order = reports[name]
@@ -67,32 +67,37 @@ def export_report_tables(
 
         schemas = side_by_side(spark, export, reports)
     return {
-        (file_format, name): read_files(spark, f"{target}/current/{file_format}/{name}", file_format, schema)
+        (file_format, name): read_files(spark, f"{version}/{file_format}/{name}", file_format, schema)
         for file_format in REPORT_FORMATS
         for name, schema in zip(reports, schemas, strict=True)
     }
 
 
 def refresh_dashboard(spark: SparkSession, warehouse: str, target: str, as_of: Moment = SNAPSHOT) -> DataFrame:
-    """Write the three pages' tables to ``current/<page>/<table>``, and return the headline figures."""
-    accounts, deals = read_warehouse(spark, warehouse)
-    tables = {
-        "headline": dashboard.headline_figures(accounts, deals, as_of),
-        "overview/stage_funnel": dashboard.stage_funnel(deals),
-        "overview/cycle_by_company_size": dashboard.cycle_by_company_size(accounts, deals),
-        "expansion/upsell_queue": expansion_queue(accounts, deals),
-        "pricing/win_rate_matrix": win_rate_matrix(deals),
-        "pricing/won_lost_by_tier": win_loss_summary(deals, "contract_tier"),
-    }
-    with _replacing_current(spark, target) as folder:
-        headline, *_ = side_by_side(spark, lambda name: write_and_reread(tables[name], f"{folder}/{name}"), tables)
-        cuts = {name: headline.select(*columns) for name, columns in _HEADLINE_TABLES.items()}
-        side_by_side(spark, lambda name: cuts[name].write.parquet(f"{folder}/{name}"), cuts)
-    return read_files(spark, f"{target}/current/headline", "parquet", headline.schema)
-
+    """Write the three pages' tables to ``version=<n>/<page>/<table>``, and return the headline figures.
 
-def _replacing_current(spark: SparkSession, target: str) -> AbstractContextManager[str]:
-    return files.staged(spark, f"{target}/current", archive=f"{target}/replaced")
+    The deals are read four times: once for all tables that need no accounts, and once for each of the others.
+    """
+    accounts, deals = read_warehouse(spark, warehouse)
+    version = files.next_numbered(spark, target, "version")
+    with files.staged(spark, version) as folder, Workspace() as work:
+
+        def write(tables: dict[str, DataFrame]) -> list[DataFrame]:
+            return side_by_side(spark, lambda name: write_and_reread(tables[name], f"{folder}/{name}"), tables)
+
+        totals = work.store(dashboard.deal_totals(deals, as_of))
+        headline, *_ = write(
+            {
+                "headline": dashboard.headline_figures(totals, accounts, deals),
+                "overview/stage_funnel": dashboard.funnel_of(totals),
+                "overview/cycle_by_company_size": dashboard.cycle_by_company_size(accounts, deals),
+                "expansion/upsell_queue": expansion_queue(accounts, deals),
+                "pricing/win_rate_matrix": matrix_of(totals),
+                "pricing/won_lost_by_tier": outcomes_of(totals, "contract_tier"),
+            }
+        )
+        write({name: headline.select(*columns) for name, columns in _HEADLINE_TABLES.items()})
+    return read_files(spark, f"{version}/headline", "parquet", headline.schema)
 
 
 def query_export_report_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dealflow.functions.brackets import DEAL_SIZES, deal_size_bracket, icp_band
 from dealflow.functions.columns import ColumnOrName
-from dealflow.functions.deals import is_decided, is_lost, is_won, won_arr
+from dealflow.functions.deals import is_decided, is_lost, is_won
 from dealflow.functions.exact import rounded_ratio, wide
 from dealflow.operators.star import sum_deals
 from dealflow.sources.tables import read_table, read_warehouse
@@ -16,14 +16,23 @@ MATRIX_COLUMNS = ("under_25k", "from_25k_to_75k", "from_75k_to_150k", "from_150k
 
 def win_loss_summary(deals: DataFrame, *by: ColumnOrName) -> DataFrame:
     """Counts of won and lost deals per group, with the win rate in percent and the mean won price."""
-    won, closed = F.count_if(is_won()), F.count("*")
-    groups = deals.where(is_decided()).groupBy(*by)
+    return outcomes_of(_as_totals(deals), *by)
+
+
+def outcomes_of(totals: DataFrame, *by: ColumnOrName) -> DataFrame:
+    """The :func:`win_loss_summary` of deals that have been summed to a ``deal_count`` and ``total_arr`` per stage."""
+
+    def total(column: str, stage: Column) -> Column:
+        return F.sum(F.when(stage, F.col(column)).otherwise(0))
+
+    won, closed = total("deal_count", is_won()), F.sum("deal_count")
+    groups = totals.where(is_decided()).groupBy(*by)
     return groups.agg(
         closed.alias("closed_deals"),
         won.alias("won"),
-        F.count_if(is_lost()).alias("lost"),
+        total("deal_count", is_lost()).alias("lost"),
         _percent(won, closed).alias("win_rate_pct"),
-        rounded_ratio(F.sum(won_arr()), won).alias("avg_won_arr"),
+        rounded_ratio(total("total_arr", is_won()), won).alias("avg_won_arr"),
     )
 
 
@@ -40,14 +49,18 @@ def win_rate_elasticity(deals: DataFrame) -> DataFrame:
 
 def win_rate_matrix(deals: DataFrame) -> DataFrame:
     """Win rates as fractions, with a row per tier and a column per deal size. Empty cells are null."""
-    outcomes = deals.where(is_decided()).select(
-        "contract_tier", deal_size_bracket().alias("size"), is_won().cast("int").alias("won")
-    )
-    cells = [
-        F.avg(F.when(F.col("size") == size, F.col("won"))).alias(name)
-        for size, name in zip(DEAL_SIZES, MATRIX_COLUMNS, strict=True)
-    ]
-    return outcomes.groupBy("contract_tier").agg(*cells)
+    return matrix_of(_as_totals(deals).withColumn("deal_size_bracket", deal_size_bracket()))
+
+
+def matrix_of(totals: DataFrame) -> DataFrame:
+    """The :func:`win_rate_matrix` of deals that have been summed to a ``deal_count`` per stage, tier and size."""
+
+    def rate(size: str) -> Column:
+        deals = F.when(F.col("deal_size_bracket") == size, F.col("deal_count"))
+        return F.sum(deals * is_won().cast("int")) / F.sum(deals)
+
+    cells = [rate(size).alias(name) for size, name in zip(DEAL_SIZES, MATRIX_COLUMNS, strict=True)]
+    return totals.where(is_decided()).groupBy("contract_tier").agg(*cells)
 
 
 def icp_band_win_rate(accounts: DataFrame, deals: DataFrame) -> DataFrame:
@@ -65,6 +78,10 @@ def icp_score_validation(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     return icp_band_win_rate(accounts, deals).withColumn("lift_vs_overall", lift).orderBy("icp_band")
 
 
+def _as_totals(deals: DataFrame) -> DataFrame:
+    return deals.withColumns({"deal_count": F.lit(1), "total_arr": F.col("arr_value")})
+
+
 def _percent(part: Column, whole: Column) -> Column:
     return rounded_ratio(part * 100, whole, 1)
 

@@ -26,10 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that matches a glob pattern."""
+    file_system, located = _resolve(spark, pattern)
+    return [entry.getPath().getName() for entry in file_system.globStatus(located) or ()]
+
+
 def numbered(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The numbers ``n`` of the subfolders named ``label=n``, ascending; none if ``folder`` is missing."""
-    file_system, pattern = _resolve(spark, f"{folder}/{label}=*")
-    suffixes = (entry.getPath().getName().partition("=")[2] for entry in file_system.globStatus(pattern) or ())
+    suffixes = (name.partition("=")[2] for name in names_matching(spark, f"{folder}/{label}=*"))
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 
@@ -70,13 +75,8 @@ class TemporaryFolder:
 
 
 @contextmanager
-def staged(spark: SparkSession, destination: str, archive: str | None = None) -> Iterator[str]:
-    """Yield a hidden folder to write into, and rename it to ``destination`` if the block succeeds.
-
-    If ``archive`` is given, an earlier ``destination`` is kept there as a numbered version to make room.
-    """
-    staging = posixpath.join(posixpath.dirname(destination), f"_staging-{uuid.uuid4().hex}")
+def staged(spark: SparkSession, destination: str) -> Iterator[str]:
+    """Yield a hidden folder to write into, and rename it to ``destination`` if the block succeeds."""
+    staging = posixpath.join(posixpath.dirname(destination.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
     yield staging
-    if archive and exists(spark, destination):
-        move(spark, destination, next_numbered(spark, archive, "version"))
     move(spark, staging, destination)
