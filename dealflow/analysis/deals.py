@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dealflow.domain import SNAPSHOT
 from dealflow.functions.brackets import company_size_bracket, deal_size_bracket, icp_band
 from dealflow.functions.dates import MICROS_PER_DAY, Moment, quarter_end
-from dealflow.functions.deals import age_days, age_micros, cycle_days, has_close_date
+from dealflow.functions.deals import age_days, age_micros, cycle_days
 from dealflow.operators.joins import lookup
 from dealflow.operators.star import deals_with_accounts
 from dealflow.sources.scratch import materialize
@@ -39,14 +39,16 @@ def stale_open_deals(accounts: DataFrame, deals: DataFrame, as_of: Moment = SNAP
     The limit is exact. It is read from a histogram with one row per cycle length, not from the deals.
     """
     peers = ["industry", "contract_tier"]
+    durations = (cycle_days().alias("days"), age_days(as_of).alias("age_days"))
     joined = deals_with_accounts(accounts, deals, "industry")
-    histogram = joined.where(has_close_date()).groupBy(*peers, cycle_days().alias("days")).count()
+    joined = materialize(joined.select("deal_id", *peers, "deal_stage", "arr_value", *durations))
+    histogram = joined.where(F.col("days").isNotNull()).groupBy(*peers, "days").count()
     group = Window.partitionBy(*peers)
     reached = F.sum("count").over(group.orderBy("days")) * 100 >= F.sum("count").over(group) * percent
     enough = histogram.withColumn("reached", reached).where("reached")
     limits = materialize(enough.groupBy(*peers).agg(F.min("days").alias("limit_days")))
 
-    waiting = joined.where(~has_close_date()).withColumn("age_days", age_days(as_of))
+    waiting = joined.where(F.col("days").isNull())
     stale = lookup(waiting, limits, peers, spread_by="deal_id").where(F.col("age_days") > F.col("limit_days"))
     return stale.select("deal_id", *peers, "deal_stage", "arr_value", "age_days", "limit_days")
 

@@ -8,7 +8,9 @@ from dealflow.operators.numbering import number_rows
 from dealflow.operators.star import warehouse_listing
 from dealflow.quality.checks import read_exports
 from dealflow.quality.quarantine import screen_accounts, screen_deals
-from dealflow.sources.scratch import materialize, scratch_folder
+from dealflow.session import side_by_side
+from dealflow.sources.exports import read_export
+from dealflow.sources.scratch import Workspace, scratch_folder
 from dealflow.sources.tables import publish_tables, replace_warehouse
 
 
@@ -38,19 +40,37 @@ def reload_warehouse(account_export: DataFrame, deal_export: DataFrame, target:
     With ``strict``, a single one raises :class:`LoadRefused`. The earlier tables stay current until both
     new ones are complete.
     """
-    accounts = screen_accounts(account_export)
-    new_accounts = number_rows(accounts.valid.withColumnRenamed("lead_id", "account_id"), "row_id", "lead_id")
-    deals = screen_deals(deal_export, materialize(new_accounts.select("account_id", "lead_id")))
-
-    rejected = {"accounts": accounts.rejected, "deals": deals.rejected}
-    stored_rejects = publish_tables(account_export.sparkSession, f"{target}/rejects", rejected)
-    if strict:
-        bad_rows = {name: rows.count() for name, rows in zip(rejected, stored_rejects, strict=True)}
-        if any(bad_rows.values()):
-            raise LoadRefused(bad_rows)
-
-    new_deals = number_rows(deals.valid, "row_id", "deal_id")
-    return Reloaded(*replace_warehouse(new_accounts, new_deals, target), *stored_rejects)
+    with Workspace() as work:
+        accounts = screen_accounts(account_export, work)
+        renamed = accounts.valid.withColumnRenamed("lead_id", "account_id")
+        new_accounts = work.store(number_rows(renamed, "row_id", "lead_id"))
+        deals = screen_deals(deal_export, new_accounts.select("account_id", "lead_id"), work)
+
+        rejected = {"accounts": accounts.rejected, "deals": deals.rejected}
+        stored_rejects = publish_tables(account_export.sparkSession, f"{target}/rejects", rejected)
+        if strict:
+            bad_rows = {name: rows.count() for name, rows in zip(rejected, stored_rejects, strict=True)}
+            if any(bad_rows.values()):
+                raise LoadRefused(bad_rows)
+
+        new_deals = number_rows(deals.valid, "row_id", "deal_id")
+        return Reloaded(*replace_warehouse(new_accounts, new_deals, target), *stored_rejects)
+
+
+def reload_from_files(
+    spark: SparkSession, account_path: str, deal_path: str, file_format: str, target: str, strict: bool = False
+) -> Reloaded:
+    """Run :func:`reload_warehouse` on exported files. A line that can't be parsed is rejected with its text.
+
+    Each export is parsed once and landed as Parquet, spread over all tasks even if it came as a single file.
+    """
+    paths = {"account_imports": account_path, "deal_imports": deal_path}
+    with Workspace() as work:
+
+        def land(name: str) -> DataFrame:
+            return work.store(read_export(spark, paths[name], file_format, name).hint("rebalance"))
+
+        return reload_warehouse(*side_by_side(spark, land, paths), target, strict)
 
 
 def query_reload_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealflow.functions.columns import once
 from dealflow.operators.joins import lookup
 from dealflow.operators.star import by_account_id
 from dealflow.quality.rules import ACCOUNT_EXPORT, DEAL_EXPORT, Export, broken_rules, with_typed
@@ -74,14 +75,17 @@ def _breaking(rule: str) -> Callable[[DataFrame, Export], DataFrame]:
 
 
 def _repeated_ids(rows: DataFrame, export: Export) -> DataFrame:
-    source_id = F.col(export.id_column)
-    content = F.struct(*export.table.fieldNames())
-    groups = rows.where(source_id.isNotNull()).groupBy(source_id.alias("source_id"))
+    """Rows are compared by a 128-bit digest, so only a few numbers per id are shuffled, however long the rows are."""
+    digest = F.sha2(F.to_json(F.struct(*export.table.fieldNames())), 256)
+    digested = rows.select(F.col(export.id_column).alias("source_id"), "row_id", once(digest).alias("digest"))
+    halves = [F.conv(F.substring("digest", start, 16), 16, -10).cast("bigint") for start in (1, 17)]
+    first_agrees, second_agrees = (F.min(half) == F.max(half) for half in halves)
+    groups = digested.where(F.col("source_id").isNotNull()).groupBy("source_id")
     return groups.agg(
         F.count("*").alias("row_count"),
         F.min("row_id").alias("first_row_id"),
         F.max("row_id").alias("last_row_id"),
-        (F.min(content) == F.max(content)).alias("identical"),
+        (first_agrees & second_agrees).alias("identical"),
     ).where(F.col("row_count") > 1)
 
 

@@ -10,13 +10,17 @@ from dealflow.operators.joins import lookup
 from dealflow.operators.star import by_account_id
 from dealflow.quality.checks import read_exports
 from dealflow.quality.rules import ACCOUNT_EXPORT, DEAL_EXPORT, Export, broken_rules, with_typed
-from dealflow.sources.scratch import materialize, scratch_folder
+from dealflow.sources.exports import BROKEN_LINE
+from dealflow.sources.scratch import Workspace, scratch_folder
 from dealflow.sources.tables import publish_tables
 
 
 @dataclass(frozen=True)
 class Screened:
-    """An export after the import rules. Together the two tables hold each of its rows exactly once."""
+    """An export after the import rules. Together the two tables hold each of its rows exactly once.
+
+    They last as long as the workspace that they were made in.
+    """
 
     # ``row_id`` and the typed warehouse columns.
     valid: DataFrame
@@ -24,12 +28,12 @@ class Screened:
     rejected: DataFrame
 
 
-def screen_accounts(account_export: DataFrame) -> Screened:
+def screen_accounts(account_export: DataFrame, work: Workspace) -> Screened:
     """Apply the import rules to accounts. Of several rows with one id, all but the first are duplicates."""
-    return _screen(_with_first_rows(account_export, ACCOUNT_EXPORT), ACCOUNT_EXPORT)
+    return _screen(_with_first_rows(account_export, ACCOUNT_EXPORT), ACCOUNT_EXPORT, work)
 
 
-def screen_deals(deal_export: DataFrame, account_keys: DataFrame) -> Screened:
+def screen_deals(deal_export: DataFrame, account_keys: DataFrame, work: Workspace) -> Screened:
     """Apply the import rules to deals, each of which also needs a valid account.
 
     ``account_keys`` has one row per valid account: ``account_id`` as the export has it, and the
@@ -38,7 +42,7 @@ def screen_deals(deal_export: DataFrame, account_keys: DataFrame) -> Screened:
     rows = _with_first_rows(deal_export, DEAL_EXPORT)
     rows = lookup(rows, account_keys, "account_id", spread_by="row_id", how="left", keys_like=deal_export)
     orphan = F.when(F.col("account_id").isNotNull() & F.col("lead_id").isNull(), "account_id:orphan")
-    return _screen(rows, DEAL_EXPORT, orphan, account_id=F.col("lead_id"))
+    return _screen(rows, DEAL_EXPORT, work, orphan, account_id=F.col("lead_id"))
 
 
 def quarantine_rows(account_export: DataFrame, deal_export: DataFrame, target: str) -> DataFrame:
@@ -46,15 +50,16 @@ def quarantine_rows(account_export: DataFrame, deal_export: DataFrame, target: s
 
     Ids stay as exported. Deals of rejected accounts are rejected as orphans.
     """
-    accounts = screen_accounts(account_export)
-    deals = screen_deals(deal_export, by_account_id(accounts.valid, "lead_id"))
-    tables = {
-        "valid_accounts": accounts.valid,
-        "rejected_accounts": accounts.rejected,
-        "valid_deals": deals.valid,
-        "rejected_deals": deals.rejected,
-    }
-    stored = publish_tables(account_export.sparkSession, target, tables)
+    with Workspace() as work:
+        accounts = screen_accounts(account_export, work)
+        deals = screen_deals(deal_export, by_account_id(accounts.valid, "lead_id"), work)
+        tables = {
+            "valid_accounts": accounts.valid,
+            "rejected_accounts": accounts.rejected,
+            "valid_deals": deals.valid,
+            "rejected_deals": deals.rejected,
+        }
+        stored = publish_tables(account_export.sparkSession, target, tables)
     return _fates(ACCOUNT_EXPORT, *stored[:2]).unionByName(_fates(DEAL_EXPORT, *stored[2:]))
 
 
@@ -65,7 +70,7 @@ def _with_first_rows(rows: DataFrame, export: Export) -> DataFrame:
     return lookup(rows, repeated, export.id_column, spread_by="row_id", how="left")
 
 
-def _screen(rows: DataFrame, export: Export, *more_reasons: Column, **stored_as: Column) -> Screened:
+def _screen(rows: DataFrame, export: Export, work: Workspace, *more_reasons: Column, **stored_as: Column) -> Screened:
     line = F.col("row_id")
     reasons = [
         F.when(line.isNull(), "row_id:required").when(line > F.col("first_row_id"), f"{export.id_column}:duplicate"),
@@ -78,15 +83,18 @@ def _screen(rows: DataFrame, export: Export, *more_reasons: Column, **stored_as:
     for name, value in stored_as.items():
         typed = typed.withField(name, value)
 
-    explained = with_typed(rows, export).withColumn("reasons", F.concat_ws(",", F.sort_array(F.array(*reasons))))
+    listed, raw = F.concat_ws(",", F.sort_array(F.array(*reasons))), export.table.fieldNames()
+    if BROKEN_LINE in rows.columns:
+        listed, raw = F.when(F.col(BROKEN_LINE).isNull(), listed).otherwise("line:malformed"), [*raw, BROKEN_LINE]
+    explained = with_typed(rows, export).withColumn("reasons", listed)
     is_valid = F.col("reasons") == ""
     # Stored once, in the form that each row is needed in, so that the rules and joins don't run again.
-    screened = materialize(
+    screened = work.store(
         explained.select(
             "row_id",
             "reasons",
             F.when(is_valid, typed).alias("typed"),
-            F.when(~is_valid, F.struct(*export.table.fieldNames())).alias("raw"),
+            F.when(~is_valid, F.struct(*raw)).alias("raw"),
         )
     )
     return Screened(

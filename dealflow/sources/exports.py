@@ -12,6 +12,8 @@ from dealflow.sources.scratch import scratch_folder
 from dealflow.sources.tables import read_table
 
 FILE_FORMATS = ("csv", "json", "parquet")
+# The column that holds the text of a line which couldn't be parsed.
+BROKEN_LINE = "broken_line"
 
 _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 # RFC 4180 with a header. An unquoted empty field is null and a quoted one is empty text.
@@ -19,6 +21,7 @@ _CSV = {
     **_INSTANTS,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -41,7 +44,17 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: StructT
     CSV values may span lines, so Spark can't split a CSV file: deliver a large export as many files.
     """
     reader = spark.read.format(_known(file_format)).options(**_READ_OPTIONS[file_format])
-    return reader.schema(schema).load(path)
+    return reader.schema(schema).load(path, columnNameOfCorruptRecord=BROKEN_LINE)
+
+
+def read_export(spark: SparkSession, path: str, file_format: str, table: str) -> DataFrame:
+    """Read an export as it came, with the column ``broken_line`` added unless it is in Parquet.
+
+    That holds the text of a line that is cut off, has too few or too many fields, or has an id that is no number.
+    """
+    if file_format == "parquet":
+        return read_files(spark, path, file_format, SCHEMAS[table])
+    return read_files(spark, path, file_format, StructType([*SCHEMAS[table], StructField(BROKEN_LINE, TEXT)]))
 
 
 def _known(file_format: str) -> str:
