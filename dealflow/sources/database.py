@@ -1,10 +1,13 @@
 """Exchanging the warehouse tables with a relational database over JDBC."""
 
 import json
+import uuid
 from collections.abc import Mapping
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from dealflow.sources.tables import read_warehouse, replace_warehouse
 URL_SETTING = "spark.dealflow.database.url"
 OPTIONS_SETTING = "spark.dealflow.database.secretOptions"
 MICROS_SETTING = "spark.dealflow.database.instantsAsMicros"
+REPLACE_SETTING = "spark.dealflow.database.replace"
 
 # Accounts come first, so that a foreign key from the deals holds throughout a load.
 _TABLES = ("accounts", "deals")
@@ -43,19 +47,73 @@ class Database:
     def write_warehouse(self, accounts: DataFrame, deals: DataFrame, append: bool = False) -> None:
         """Create and fill both tables, or with ``append`` fill existing ones. Nothing is ever dropped.
 
-        Each task commits its own rows. Give the tables primary keys to rule out a repeat after a retry.
+        Each task commits its own rows. The primary keys make a repeat fail instead of doubling them.
         """
         for name, rows in zip(_TABLES, (accounts, deals), strict=True):
-            spread = conform(rows, name).repartition(self.connections, _key_of(name))
-            if self.instants_as_micros:
-                spread = spread.withColumn("created_at", F.unix_micros("created_at"))
-            writer = spread.write.format("jdbc").options(**self._options(name, batchsize=_ROWS_PER_TRIP))
-            writer.mode("append" if append else "errorifexists").save()
+            if not append:
+                self._create(rows, name, name)
+            self._fill(rows, name, name)
+
+    def replace_warehouse(self, accounts: DataFrame, deals: DataFrame) -> None:
+        """Replace the rows of both tables, creating them if need be. This can be stopped and repeated at will.
+
+        The rows are loaded into staging tables and swapped in by one transaction, which keeps grants and views.
+        """
+        spark, suffix = accounts.sparkSession, f"_load_{uuid.uuid4().hex[:12]}"
+        with ExitStack() as afterwards:
+            for name, rows in zip(_TABLES, (accounts, deals), strict=True):
+                self._create(rows, name, name, exist_ok=True)
+                self._create(rows, name, name + suffix)
+                afterwards.callback(self._transact, spark, f"DROP TABLE {self.table_prefix}{name}{suffix}")
+                self._fill(rows, name, name + suffix)
+
+            emptying, filling = [], []
+            for name in _TABLES:
+                table, columns = self.table_prefix + name, ", ".join(f'"{column}"' for column in SCHEMAS[name].names)
+                emptying.insert(0, f"DELETE FROM {table}")
+                filling.append(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {table}{suffix}")
+            self._transact(spark, *emptying, *filling)
 
     def read_warehouse(self, spark: SparkSession) -> list[DataFrame]:
         """Read both tables, each in parallel ranges of its id. Every action on them queries the database."""
         return [self._read(spark, name) for name in _TABLES]
 
+    def _create(self, rows: DataFrame, name: str, table: str, exist_ok: bool = False) -> None:
+        """Create an empty, keyed ``table`` for rows of the declared table ``name``. Spark chooses the column types."""
+        key = _key_of(name)
+        never_null = F.coalesce(key, F.lit(0))
+        nothing = self._as_stored(rows.limit(0), name).withColumn(key, never_null)
+        try:
+            nothing.write.format("jdbc").options(**self._options(table)).save()
+        except AnalysisException as error:
+            if not (exist_ok and "already exists" in str(error)):
+                raise
+        else:
+            self._transact(rows.sparkSession, f'ALTER TABLE {self.table_prefix}{table} ADD PRIMARY KEY ("{key}")')
+
+    def _fill(self, rows: DataFrame, name: str, table: str) -> None:
+        key = _key_of(name)
+        spread = self._as_stored(rows, name).repartition(self.connections, key).sortWithinPartitions(key)
+        spread.write.format("jdbc").options(**self._options(table, batchsize=_ROWS_PER_TRIP)).mode("append").save()
+
+    def _as_stored(self, rows: DataFrame, name: str) -> DataFrame:
+        rows = conform(rows, name)
+        return rows.withColumn("created_at", F.unix_micros("created_at")) if self.instants_as_micros else rows
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements inside the database, all or none."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _read(self, spark: SparkSession, name: str) -> DataFrame:
         key = _key_of(name)
         span = f'(SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {self.table_prefix}{name}) span'
@@ -105,5 +163,6 @@ def embedded_database(spark: SparkSession) -> Database:
 def query_exchange_with_database(spark: SparkSession, folder: str) -> DataFrame:
     """Both tables loaded into the configured database, or else an embedded one, and imported back."""
     database = configured_database(spark) or embedded_database(spark)
-    database.write_warehouse(*read_warehouse(spark, folder))
+    load = database.replace_warehouse if spark.conf.get(REPLACE_SETTING, "") == "true" else database.write_warehouse
+    load(*read_warehouse(spark, folder))
     return warehouse_listing(*replace_warehouse(*database.read_warehouse(spark), scratch_folder(spark)))
