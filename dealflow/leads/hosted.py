@@ -83,7 +83,7 @@ def configured_scorer(spark: SparkSession) -> Scorer | None:
         return None
     model = HostedModel(setting("url"), json.loads(setting("secretHeaders", "{}")), int(setting("callsPerTask", "1")))
     request = partial(request_body, setting("instructions", DEFAULT_INSTRUCTIONS), setting("model"))
-    return ModelScorer(model, int(setting("tasks", "8")), request)
+    return ModelScorer(model, int(setting("tasks", "8")), request, int(setting("leadsPerCommit", "10000")))
 
 
 def score_leads_hosted(events: DataFrame, responses: DataFrame, scorer: Scorer | None, target: str) -> DataFrame:

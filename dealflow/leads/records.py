@@ -1,16 +1,15 @@
 """Recording accepted leads: a line in the staging log and a new account each."""
 
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealflow.functions.dates import Moment, instant
 from dealflow.leads.outcomes import read_accepted_leads
-from dealflow.operators.numbering import number_rows
-from dealflow.sources.incremental import SEED, BatchTable
-from dealflow.sources.schemas import ACCOUNTS
-from dealflow.sources.scratch import materialize, scratch_folder
+from dealflow.sources.accounts import StoredAccounts
+from dealflow.sources.incremental import BatchTable
+from dealflow.sources.scratch import Workspace, scratch_folder
 from dealflow.sources.tables import read_table
 
 # The run time that the named queries stamp on new rows. It is fixed to keep their results repeatable.
@@ -27,11 +26,6 @@ def stored_log(spark: SparkSession, target: str) -> BatchTable:
     return BatchTable(spark, f"{target}/staging_log.parquet", STAGING_LOG_SCHEMA)
 
 
-def stored_accounts(spark: SparkSession, target: str) -> BatchTable:
-    """The growing accounts table in ``target``. Reports can read it like any other accounts table."""
-    return BatchTable(spark, f"{target}/accounts.parquet", ACCOUNTS)
-
-
 def staging_log(accepted: DataFrame, target: str, run_time: Moment) -> DataFrame:
     """Append the leads and their routes to the staging log, and return the whole log."""
     log = stored_log(accepted.sparkSession, target)
@@ -39,26 +33,17 @@ def staging_log(accepted: DataFrame, target: str, run_time: Moment) -> DataFrame
     return log.read()
 
 
-def assign_lead_ids(accepted: DataFrame, accounts: BatchTable) -> DataFrame:
-    """Add a ``lead_id`` to stored leads, counting on from the highest in ``accounts`` in event order."""
-    # Ids rise from batch to batch, so only the last batch that has any rows needs to be read.
-    newest_first = (accounts.read_batch(batch) for batch in reversed(accounts.batches()))
-    maxima = (rows.agg(F.max("lead_id")).first()[0] for rows in newest_first)
-    highest = next((value for value in maxima if value is not None), 0)
-    return number_rows(accepted, "event_id", "lead_id", start=highest + 1)
-
-
 def append_accounts(accounts: DataFrame, accepted: DataFrame, target: str, created_at: Moment) -> DataFrame:
     """Insert one account per lead, never merging companies, and return ``(event_id, lead_id)``.
 
-    The table in ``target`` starts as a copy of ``accounts``. The returned map is stored beside it. Every
-    call inserts; the ``LeadFlow`` is the way to skip leads that an earlier run has inserted.
+    The table in ``target`` first takes in those of ``accounts`` that it lacks. The returned map is stored beside
+    it. Every call inserts; the ``LeadFlow`` is the way to skip leads that an earlier run has inserted.
     """
     spark = accounts.sparkSession
-    table = stored_accounts(spark, target)
-    table.write_once(SEED, lambda: accounts)
-    numbered = assign_lead_ids(materialize(accepted), table)
-    table.append(numbered.withColumn("created_at", instant(created_at)))
+    table = StoredAccounts(spark, target)
+    table.take_in(accounts)
+    with Workspace() as work:
+        numbered = table.insert(work.store(accepted.withColumn("created_at", instant(created_at))), uuid.uuid4().hex)
     lead_ids = BatchTable(spark, f"{target}/lead_ids.parquet", "event_id bigint, lead_id bigint")
     return lead_ids.read_batch(lead_ids.append(numbered))
 

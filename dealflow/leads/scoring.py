@@ -1,8 +1,10 @@
 """Getting an answer for each lead, from a model or from the record of earlier calls."""
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Protocol
 
 import pandas as pd
@@ -12,17 +14,20 @@ from pyspark.sql import functions as F
 from dealflow.leads.events import distinct_leads
 from dealflow.leads.requests import lead_prompt
 from dealflow.leads.responses import parse_answers, response_text
-from dealflow.operators.joins import pruned_for
+from dealflow.operators.joins import lookup, pruned_for
 from dealflow.operators.latest import latest_per_key
-from dealflow.sources.incremental import BatchTable
-from dealflow.sources.scratch import scratch_folder
+from dealflow.sources.incremental import UpsertTable
+from dealflow.sources.scratch import Workspace, scratch_folder
 from dealflow.sources.tables import read_table
 
 Model = Callable[[pd.Series], pd.Series]
 
 
 class Scorer(Protocol):
-    """Anything that can answer for a table of flattened leads."""
+    """Anything that can answer for a table of flattened leads.
+
+    If it has an attribute ``leads_per_commit``, its answers are saved after about that many leads at a time.
+    """
 
     def __call__(self, leads: DataFrame) -> DataFrame:
         """Return each lead once, with the columns ``answered`` and ``response_text`` added."""
@@ -45,12 +50,17 @@ class SavedAnswers:
 
 @dataclass(frozen=True)
 class ModelScorer:
-    """Calls ``model`` on the executors with a batch of requests at a time. An error in it fails the job."""
+    """Calls ``model`` on the executors with a batch of requests at a time. An error in it fails the job.
+
+    Leads with equal requests share one call.
+    """
 
     model: Model
     # At most this many tasks call the model at once; ``None`` leaves it to the cluster.
     max_concurrency: int | None = None
     request: Callable[[], Column] = lead_prompt
+    # How many leads' answers a failure may cost; ``None`` saves all of a run's answers at once.
+    leads_per_commit: int | None = None
 
     def __call__(self, leads: DataFrame) -> DataFrame:
         model = self.model
@@ -58,11 +68,16 @@ class ModelScorer:
         def answer(requests: pd.Series) -> pd.Series:
             return model(requests)
 
+        asking = leads.withColumn("_request", self.request())
+        requests = asking.select("_request").distinct()
         if self.max_concurrency is not None:
-            leads = leads.repartition(self.max_concurrency, "event_id")
+            requests = requests.repartition(self.max_concurrency, "_request")
         # Marked so that the optimiser never duplicates a call, which might answer differently.
         ask = F.pandas_udf(answer, "string").asNondeterministic()
-        return leads.withColumns({"response_text": ask(self.request()), "answered": F.lit(True)})
+        # A broadcast would time out while it waits for a slow model.
+        answers = requests.withColumn("response_text", ask("_request")).hint("merge")
+        answered = lookup(asking, answers, "_request", spread_by="event_id", how="left")
+        return answered.drop("_request").withColumn("answered", F.lit(True))
 
 
 def checksum_model(requests: pd.Series) -> pd.Series:
@@ -71,27 +86,49 @@ def checksum_model(requests: pd.Series) -> pd.Series:
     return requests.map(lambda request: answers[sum(request.encode()) % len(answers)])
 
 
-def unseen_leads(events: DataFrame, seen: BatchTable) -> DataFrame | None:
-    """The distinct leads whose ``event_id`` isn't in ``seen``; ``None`` if that leaves nothing to do."""
-    leads = distinct_leads(events)
-    if not seen.batches():
-        return leads
-    earlier = pruned_for(seen.read(), events, "event_id").select("event_id")
-    unseen = leads.join(earlier, "event_id", "left_anti")
-    return None if unseen.isEmpty() else unseen
-
-
-def score_leads(events: DataFrame, scorer: Scorer, target: str) -> DataFrame:
-    """Score the events that ``target`` has no answer for yet, and return all its answers, parsed.
+class Journal:
+    """What a scorer has answered, in numbered ``batches``. No event in it is ever scored again.
 
     Answers are stored before anything reads them, because a cached result could be recomputed, and the
     model would charge for that and might answer differently.
     """
-    answers = BatchTable(events.sparkSession, f"{target}/answers.parquet", "event_id bigint, response_text string")
-    leads = unseen_leads(events, answers)
-    if leads is not None:
-        answers.append(scorer(leads))
-    return parse_answers(answers.read())
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._by_event = UpsertTable(spark, path, schema, ["event_id"])
+        self.batches = self._by_event.changes
+
+    def record(self, events: DataFrame, scorer: Scorer, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Score the events that are new, and store what ``finish`` makes of the scorer's output.
+
+        Ranges of event ids are stored in ascending order. If one fails, the error is raised, the earlier ones
+        stay, and the next call goes on from there.
+        """
+        leads = distinct_leads(events)
+        if self.batches.last_batch():
+            leads = leads.join(self._by_event.read_for(events).select("event_id"), "event_id", "left_anti")
+        with Workspace() as work:
+            for some in _in_ranges(work.store(leads), getattr(scorer, "leads_per_commit", None)):
+                self._by_event.upsert(finish(scorer(some)) if finish else scorer(some))
+
+
+def _in_ranges(leads: DataFrame, size: int | None) -> list[DataFrame]:
+    """Stored leads cut by ``event_id`` into ranges of about ``size``, which together hold all of them."""
+    total, event_id = leads.count(), F.col("event_id")
+    if size is None or total <= size:
+        return [leads] if total else []
+    ranges = math.ceil(total / size)
+    cuts = F.percentile_approx(event_id, [step / ranges for step in range(1, ranges)], 100 * ranges)
+    lowest, inner = leads.agg(F.min(event_id), cuts).first()
+    starts = sorted({lowest, *inner})
+    bounded = [leads.where((event_id >= start) & (event_id < end)) for start, end in pairwise(starts)]
+    return [*bounded, leads.where(event_id >= starts[-1])]
+
+
+def score_leads(events: DataFrame, scorer: Scorer, target: str) -> DataFrame:
+    """Score the events that the :class:`Journal` in ``target`` lacks, and return all its answers, parsed."""
+    answers = Journal(events.sparkSession, f"{target}/answers", "event_id bigint, response_text string")
+    answers.record(events, scorer)
+    return parse_answers(answers.batches.read())
 
 
 def query_score_leads(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from dealflow.leads.outcomes import read_accepted_leads
+from dealflow.operators.joins import near_keys
 from dealflow.operators.latest import latest_per_key
 from dealflow.sources.incremental import BatchTable, UpsertTable
-from dealflow.sources.schemas import ID, SCHEMAS
+from dealflow.sources.schemas import SCHEMAS, conform
 from dealflow.sources.scratch import scratch_folder
 from dealflow.sources.tables import publish_tables, read_table
 
@@ -58,36 +58,44 @@ def crm_writeback(contacts: DataFrame, accepted: DataFrame, target: str) -> Data
 
 
 class StoredContacts:
-    """A copy of the CRM's contacts that takes decisions batch by batch, writing only the changed rows.
+    """A copy of the CRM's contacts that takes decisions batch by batch, without reading what it holds.
 
-    Each contact remembers the event behind its values, so a late or repeated event never undoes a newer one.
+    Decisions are kept beside the contacts and applied when they are read. The one with the highest event id
+    counts, so a late or repeated event never undoes a newer one, and a decision waits for a contact that is
+    still unknown.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        schema = StructType([*SCHEMAS["crm_contacts"], StructField("decided_by", ID)])
-        self.table = UpsertTable(spark, f"{target}/crm_contacts", schema, ["contact_id"])
-
-    def seed(self, contacts: DataFrame) -> None:
-        """Start from ``contacts``, unless the copy exists already."""
-        self.table.seed(lambda: contacts.withColumn("decided_by", F.lit(None).cast(ID)))
-
-    def merge(self, updates: DataFrame, among: DataFrame | None = None) -> None:
-        """Apply :func:`contact_updates` as one batch.
-
-        If the updates are costly to compute, ``among`` is a cheaper table that has all their contact ids.
-        """
-        pairs = self.table.read_for(updates if among is None else among).join(updates, "contact_id")
-        newer = pairs.where(F.col("decided_by").isNull() | (F.col("event_id") > F.col("decided_by")))
-        values = {name: F.col(f"properties.{name}") for name in WRITTEN_PROPERTIES}
-        self.table.upsert(newer.withColumns({**values, "decided_by": F.col("event_id")}))
+        home, key = f"{target}/crm_contacts", ["contact_id"]
+        self._contacts = UpsertTable(spark, f"{home}/contacts", SCHEMAS["crm_contacts"], key)
+        self._decisions = UpsertTable(spark, f"{home}/decisions", _UPDATE_SCHEMA, key, newest_by="event_id")
+
+    def take_in(self, contacts: DataFrame, named_by: DataFrame | None = None) -> None:
+        """Store those of ``contacts`` that are new or have changed; with ``named_by``, only the ones it names."""
+        contacts = conform(contacts, "crm_contacts")
+        if not self._contacts.snapshots.batches():
+            self._contacts.seed(lambda: contacts)
+            return
+        if named_by is None:
+            changed = contacts.subtract(self._contacts.read())
+        else:
+            ids = named_by.select("contact_id").distinct()
+            named = near_keys(contacts, ids, "contact_id").join(ids, "contact_id", "left_semi")
+            changed = named.subtract(self._contacts.read_for(ids))
+        if not changed.isEmpty():
+            self._contacts.upsert(changed)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Apply :func:`contact_updates` as one batch."""
+        self._decisions.upsert(updates)
 
     def merged_batches(self) -> int:
         """How many batches have been applied."""
-        return self.table.changes.last_batch()
+        return self._decisions.changes.last_batch()
 
     def read(self) -> DataFrame:
         """All contacts, with ``updated`` set on those that carry a decision."""
-        return self.table.read().withColumn("updated", F.col("decided_by").isNotNull()).drop("decided_by")
+        return apply_updates(self._contacts.read(), self._decisions.read())
 
 
 def writeback_audit(contacts: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 10_000
 # Any key outside the most frequent thousand holds less than 0.1% of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1_000
+# A batch with no more keys than this has them pushed into the scan one by one; a larger one, as their range.
+MAX_PUSHED_KEYS = 256
 
 _SALT = "_salt"
 
@@ -60,19 +62,30 @@ def _frequent_values(rows: DataFrame, value: Column, share: float) -> list[int]:
     return [value for value, count in counts.items() if count >= enough]
 
 
-def within_key_range(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` between the lowest and the highest key of ``batch``.
+def near_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Some rows of ``table``, among them all that have a key of ``batch``, by a filter that reaches the scan.
 
-    For ids that grow over time, Parquet statistics then skip nearly all history.
+    Where the table is stored in the order of that key, Parquet statistics skip all but the pages concerned.
     """
+    keys = batch.select(key).dropna().distinct().take(MAX_PUSHED_KEYS + 1)
+    if len(keys) <= MAX_PUSHED_KEYS:
+        # Parquet would test an IN list only by its lowest and highest value.
+        return table.where(_any_of([F.col(key) == value for (value,) in keys]))
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR in a balanced tree, since Spark walks expressions recursively."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def pruned_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop rows of ``table`` that can't join with ``batch``, as far as that is possible without shuffling it.
 
     An outer join from a small batch would otherwise shuffle the whole table.
     """
-    in_range, keys = within_key_range(table, batch, key), batch.select(key)
-    return in_range.join(keys, key, "left_semi") if fits_broadcast(keys) else in_range
+    nearby, keys = near_keys(table, batch, key), batch.select(key)
+    return nearby.join(keys, key, "left_semi") if fits_broadcast(keys) else nearby

@@ -1,15 +1,22 @@
 """The whole lead flow: score, validate, route, log, insert and write back."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealflow.functions.dates import Moment, instant
 from dealflow.leads.outcomes import OUTCOME_SCHEMA, decide_leads, is_accepted
-from dealflow.leads.records import DEFAULT_RUN_TIME, assign_lead_ids, stored_accounts, stored_log
-from dealflow.leads.scoring import SavedAnswers, Scorer, unseen_leads
+from dealflow.leads.records import DEFAULT_RUN_TIME, stored_log
+from dealflow.leads.scoring import Journal, ModelScorer, SavedAnswers, Scorer, checksum_model
 from dealflow.leads.writeback import StoredContacts, contact_updates, stored_updates
-from dealflow.sources.incremental import SEED, BatchTable
-from dealflow.sources.scratch import scratch_folder
-from dealflow.sources.tables import read_tables
+from dealflow.session import side_by_side
+from dealflow.sources import files
+from dealflow.sources.accounts import StoredAccounts
+from dealflow.sources.incremental import BatchTable
+from dealflow.sources.payloads import as_lead_events, parse_lead_payloads
+from dealflow.sources.scratch import Workspace, scratch_folder
+from dealflow.sources.tables import publish_tables, read_tables
 
 _JOURNAL_SCHEMA = f"{OUTCOME_SCHEMA}, run_time timestamp"
 _REJECTED_SCHEMA = (
@@ -29,29 +36,37 @@ class LeadFlow:
     The scorer's answers for a batch of new leads are first saved in a journal. Every other table gets its
     part of that batch from there, exactly once. However often a run is stopped or repeated, a journalled
     lead is never scored again, all outputs agree on its answer, and its account keeps its id.
+
+    New accounts go into ``warehouse``, where the reports see them at once. By default ``target`` is the warehouse.
     """
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        self._journal = BatchTable(spark, f"{target}/journal", _JOURNAL_SCHEMA)
+    def __init__(self, spark: SparkSession, target: str, warehouse: str | None = None) -> None:
+        self._spark, self._target = spark, target
+        self._journal = Journal(spark, f"{target}/journal", _JOURNAL_SCHEMA)
         self.rejected = BatchTable(spark, f"{target}/rejected_leads.parquet", _REJECTED_SCHEMA)
         self.accepted = BatchTable(spark, f"{target}/accepted_leads.parquet", _ACCEPTED_SCHEMA)
         self.log = stored_log(spark, target)
-        self.accounts = stored_accounts(spark, target)
+        self.accounts = StoredAccounts(spark, warehouse or target)
         self.updates = stored_updates(spark, target)
         self.contacts = StoredContacts(spark, target)
 
-    def start_from(self, accounts: DataFrame, contacts: DataFrame) -> None:
-        """Copy in the accounts and the contacts, unless an earlier run has done so."""
-        self.accounts.write_once(SEED, lambda: accounts)
-        self.contacts.seed(contacts)
+    def take_in(self, accounts: DataFrame | None, contacts: DataFrame, for_batch: DataFrame | None = None) -> None:
+        """Store the accounts and contacts that others have added since the last run.
+
+        ``accounts`` is ``None`` where others write to the warehouse itself. With ``for_batch``, a batch of
+        events, only the contacts that it names and the accounts above the highest id are looked at.
+        """
+        if accounts is not None and for_batch is not None:
+            accounts = accounts.where(F.col("lead_id") > self.accounts.highest_id(self._last_id()))
+        if accounts is not None:
+            self.accounts.take_in(accounts)
+        self.contacts.take_in(contacts, named_by=for_batch)
 
     def process(self, events: DataFrame, scorer: Scorer, run_time: Moment) -> None:
         """Take the events that are new to this target through every step."""
         self._deliver_pending()
-        leads = unseen_leads(events, self._journal)
-        if leads is not None:
-            self._journal.append(decide_leads(scorer(leads)).withColumn("run_time", instant(run_time)))
-            self._deliver_pending()
+        self._journal.record(events, scorer, lambda rows: decide_leads(rows).withColumn("run_time", instant(run_time)))
+        self._deliver_pending()
 
     def outcomes(self) -> DataFrame:
         """One row per processed event, accepted or rejected, read from what has been stored."""
@@ -60,31 +75,87 @@ class LeadFlow:
 
     def _deliver_pending(self) -> None:
         # The write-back comes last and applies one batch per journal batch, so it tells how far delivery got.
-        for batch in range(self.contacts.merged_batches() + 1, self._journal.last_batch() + 1):
+        for batch in range(self.contacts.merged_batches() + 1, self._journal.batches.last_batch() + 1):
             self._deliver(batch)
 
     def _deliver(self, batch: int) -> None:
-        decided = self._journal.read_batch(batch)
-        self.rejected.write_once(batch, lambda: decided.where(~is_accepted()))
-        self.accepted.write_once(batch, lambda: assign_lead_ids(decided.where(is_accepted()), self.accounts))
-        accepted = self.accepted.read_batch(batch)
-        self.log.write_once(batch, lambda: accepted.withColumnRenamed("run_time", "logged_at"))
-        self.accounts.write_once(batch, lambda: accepted.withColumnRenamed("run_time", "created_at"))
-        self.updates.write_once(batch, lambda: contact_updates(accepted))
+        def write(rows: dict[BatchTable, DataFrame]) -> None:
+            side_by_side(self._spark, lambda table: table.write_once(batch, lambda: rows[table]), rows)
+
+        decided = self._journal.batches.read_batch(batch)
+        leads = decided.where(is_accepted()).drop("response_text").withColumn("created_at", F.col("run_time"))
+        logged = leads.withColumnRenamed("run_time", "logged_at")
+        write({self.rejected: decided.where(~is_accepted()), self.log: logged})
+        accepted = self.accounts.insert(leads, f"{self._identity()}-{batch}", self._last_id())
+        write({self.accepted: accepted, self.updates: contact_updates(accepted)})
         self.contacts.merge(self.updates.read_batch(batch))
 
+    def _last_id(self) -> int | None:
+        """The last id that this flow handed out. It is never used again, even if its account has been deleted."""
+        newest_first = (self.accepted.read_batch(batch) for batch in range(self.accepted.last_batch(), 0, -1))
+        maxima = (rows.agg(F.max("lead_id")).first()[0] for rows in newest_first)
+        return next((value for value in maxima if value is not None), None)
+
+    def _identity(self) -> int:
+        """A random number that tells this flow's insertions from those of others into the same warehouse."""
+        if not files.numbered(self._spark, self._target, "_flow"):
+            files.make_folder(self._spark, f"{self._target}/_flow={uuid.uuid4().int}")
+        return files.numbered(self._spark, self._target, "_flow")[0]
+
 
 def enrich_leads(
-    events: DataFrame, accounts: DataFrame, contacts: DataFrame, target: str, scorer: Scorer, run_time: Moment
+    events: DataFrame,
+    accounts: DataFrame | None,
+    contacts: DataFrame,
+    target: str,
+    scorer: Scorer,
+    run_time: Moment,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Run the :class:`LeadFlow` once over ``events``, and return the outcome of every event in ``target``."""
-    flow = LeadFlow(events.sparkSession, target)
-    flow.start_from(accounts, contacts)
+    flow = LeadFlow(events.sparkSession, target, warehouse)
+    flow.take_in(accounts, contacts)
     flow.process(events, scorer, run_time)
     return flow.outcomes()
 
 
+def enrich_lead_payloads(
+    payloads: DataFrame, warehouse: str, target: str, scorer: Scorer, run_time: Moment
+) -> DataFrame:
+    """Run the :class:`LeadFlow` over raw JSON payloads, and return the outcome of every payload in ``target``.
+
+    Payload ids serve as event ids, so polled events need another ``target``; they may share the warehouse.
+    Whatever is rejected, as unreadable or by the flow, goes to ``rejected_payloads.parquet`` with its raw body.
+    ``updates_crm`` marks the payload that supplies its contact's update.
+    """
+    spark, columns = payloads.sparkSession, ("payload_id", "contact_id", "status")
+    flow = LeadFlow(spark, target, warehouse)
+    rejects = BatchTable(
+        spark, f"{target}/rejected_payloads.parquet", "payload_id bigint, contact_id bigint, status string, body string"
+    )
+    with Workspace() as work:
+        parsed = work.store(parse_lead_payloads(payloads.select("payload_id", "received_at", "body")))
+        flow.process(as_lead_events(parsed), scorer, run_time)
+        refused = flow.rejected.read().withColumnRenamed("event_id", "payload_id").select(*columns)
+        unusable = parsed.where(F.col("status") != "ok").select(*columns).union(refused)
+        unrecorded = unusable.join(rejects.read().select("payload_id"), "payload_id", "left_anti")
+        rejects.append(unrecorded.join(payloads.select("payload_id", "body"), "payload_id"))
+
+    deciding = flow.updates.read().groupBy("contact_id").agg(F.max("event_id").alias("event_id"))
+    accepted = flow.accepted.read().join(deciding.selectExpr("event_id", "true AS updates_crm"), "event_id", "left")
+    accepted = accepted.withColumnRenamed("event_id", "payload_id").drop("employee_range", "run_time")
+    return accepted.unionByName(rejects.read().drop("body"), allowMissingColumns=True).fillna({"updates_crm": False})
+
+
 def query_enrich_leads(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every lead after the whole flow, with the saved answers standing in for the model."""
     *tables, responses = read_tables(spark, folder, "lead_events", "accounts", "crm_contacts", "score_responses")
     return enrich_leads(*tables, scratch_folder(spark), SavedAnswers(responses), DEFAULT_RUN_TIME)
+
+
+def query_enrich_lead_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every raw payload after the whole flow, with the stand-in model as the scorer."""
+    payloads, accounts = read_tables(spark, folder, "lead_payloads", "accounts")
+    warehouse, target = scratch_folder(spark), scratch_folder(spark)
+    publish_tables(spark, warehouse, {"accounts": accounts})
+    return enrich_lead_payloads(payloads, warehouse, target, ModelScorer(checksum_model), DEFAULT_RUN_TIME)

@@ -1,5 +1,6 @@
 """Parquet tables that grow batch by batch. Writing a batch never rewrites the earlier ones."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dealflow.operators.joins import within_key_range
+from dealflow.operators.joins import near_keys
 from dealflow.operators.latest import latest_per_key
 from dealflow.sources import files
 
@@ -16,22 +17,36 @@ BATCH = "batch"
 # The batch that holds what a table starts from. Later batches count from 1.
 SEED = 0
 
+# Looking up one key reads one page of each column.
+_ROWS_PER_PAGE = 200
+
 
 class BatchTable:
-    """An append-only table with one partition folder per batch, each written exactly once."""
+    """An append-only table with one partition folder per batch, each written exactly once.
+
+    With ``sorted_by``, files are written in that order and in small pages, so that single keys can be looked up.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, sorted_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.sorted_by = sorted_by
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
         return files.numbered(self.spark, self.path, BATCH)
 
     def last_batch(self) -> int:
-        """The highest number in use; that of the seed if there is none."""
-        return max(self.batches(), default=SEED)
+        """The end of the batches 1, 2, …, or the seed's number. It is found by bisection, without listing them."""
+
+        def is_missing(batch: int) -> bool:
+            return not files.exists(self.spark, self._folder(batch))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def append(self, rows: DataFrame) -> int:
         """Store ``rows`` as the next batch and return its number."""
@@ -62,17 +77,21 @@ class BatchTable:
         return reader.parquet(*map(self._folder, batches))
 
     def _write(self, rows: DataFrame, batch: int) -> None:
+        rows, options = rows.select(*self.schema.names).to(self.schema), {}
+        if self.sorted_by:
+            rows, options = rows.sortWithinPartitions(*self.sorted_by), {"parquet.page.row.count.limit": _ROWS_PER_PAGE}
         with files.staged(self.spark, self._folder(batch)) as staging:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(staging)
+            rows.write.options(**options).parquet(staging)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
 
 
 class UpsertTable:
-    """A keyed table stored as a snapshot plus the rows changed since; a later batch wins.
+    """A keyed table stored as a snapshot plus the rows changed since, both in the order of the key.
 
-    Every ``compact_every`` batches the changes are folded into a new snapshot to keep reads cheap.
+    Of a key's rows, the one with the highest ``newest_by`` wins; by default that of the later batch. Every
+    ``compact_every`` batches the changes are folded into a new snapshot to keep reads cheap.
     """
 
     def __init__(
@@ -82,39 +101,47 @@ class UpsertTable:
         schema: StructType | str,
         key: Sequence[str],
         compact_every: int = 100,
+        newest_by: str = BATCH,
     ) -> None:
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self.changes = BatchTable(spark, f"{path}/changes", self.snapshots.schema)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, sorted_by=key)
+        self.changes = BatchTable(spark, f"{path}/changes", self.snapshots.schema, sorted_by=key)
         self.key = key
         self.compact_every = compact_every
+        self.newest_by = newest_by
 
     def seed(self, make_rows: Callable[[], DataFrame]) -> None:
         """Store the rows that the table starts from, unless it has started already."""
-        self.snapshots.write_once(SEED, make_rows)
+        self._write_snapshot(SEED, make_rows)
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or replace ``rows``, at most one per key, and return the number of their batch."""
         batch = self.changes.append(rows)
         if batch % self.compact_every == 0:
-            self.snapshots.write_once(batch, self.read)
+            self._write_snapshot(batch, self.read)
         return batch
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         snapshot, changes = self._parts()
-        changed = latest_per_key(changes, self.key, [BATCH])
+        if self.newest_by != BATCH:
+            return self._newest(snapshot.unionByName(changes))
         touched = changes.select(*self.key)
         same_key = reduce(and_, (snapshot[name].eqNullSafe(touched[name]) for name in self.key))
-        return snapshot.join(touched, same_key, "left_anti").unionByName(changed).drop(BATCH)
+        return snapshot.join(touched, same_key, "left_anti").drop(BATCH).unionByName(self._newest(changes))
 
     def read_for(self, batch: DataFrame) -> DataFrame:
-        """The current rows of the non-null keys in ``batch``. If it is small, no others are shuffled."""
+        """The current rows of the non-null keys in ``batch``. If it is small, hardly any others are read."""
         snapshot, changes = self._parts()
-        nearby = within_key_range(snapshot.unionByName(changes), batch, self.key[0])
-        versions = nearby.join(batch.select(*self.key).distinct(), list(self.key), "left_semi")
-        return latest_per_key(versions, self.key, [BATCH]).drop(BATCH)
+        nearby = near_keys(snapshot.unionByName(changes), batch, self.key[0])
+        return self._newest(nearby.join(batch.select(*self.key).distinct(), list(self.key), "left_semi"))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.key, [self.newest_by]).drop(BATCH)
+
+    def _write_snapshot(self, batch: int, make_rows: Callable[[], DataFrame]) -> None:
+        self.snapshots.write_once(batch, lambda: make_rows().repartitionByRange(*self.key))
 
     def _parts(self) -> tuple[DataFrame, DataFrame]:
         newest = self.snapshots.batches()[-1:]
-        later = [batch for batch in self.changes.batches() if batch > max(newest, default=SEED)]
+        later = range(max(newest, default=SEED) + 1, self.changes.last_batch() + 1)
         return self.snapshots.read_numbered(newest), self.changes.read_numbered(later)

@@ -3,26 +3,40 @@
 A table lies at ``<folder>/<name>.parquet``, as one file or a folder of files. Jobs that replace tables
 publish them together as ``<folder>/version=<n>/``, and readers follow the highest version. A reader
 therefore never sees new accounts beside old deals, and a job may read the version that it replaces.
+
+Rows inserted since a table was written lie beside it, in the subfolders of ``<name>.added``, and are part of it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.session import side_by_side
 from dealflow.sources import files
-from dealflow.sources.incremental import BATCH
 from dealflow.sources.schemas import SCHEMAS, conform
 
 
+def versions_of(spark: SparkSession, folder: str) -> list[str]:
+    """Where a folder's tables may lie: in its versions, newest first, and last in the folder itself."""
+    return [*(f"{folder}/version={number}" for number in reversed(files.numbered(spark, folder, "version"))), folder]
+
+
+def newest_with(spark: SparkSession, versions: Sequence[str], name: str) -> str | None:
+    """The first of ``versions`` that has a table."""
+    return next((version for version in versions if files.exists(spark, f"{version}/{name}.parquet")), None)
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read declared tables, each from the newest version that has it, or else from the folder itself."""
-    versions = files.numbered(spark, folder, "version")
+    versions = versions_of(spark, folder)
 
     def read(name: str) -> DataFrame:
-        published = (f"{folder}/version={version}/{name}.parquet" for version in reversed(versions))
-        path = next((path for path in published if files.exists(spark, path)), f"{folder}/{name}.parquet")
-        return spark.read.schema(SCHEMAS[name]).parquet(path).drop(BATCH)
+        stem = f"{newest_with(spark, versions[:-1], name) or folder}/{name}"
+        rows = spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
+        if not files.exists(spark, f"{stem}.added"):
+            return rows
+        added = spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.added", recursiveFileLookup=True)
+        return rows.select(*added.columns).union(added)
 
     return [read(name) for name in names]
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dealflow.leads.events import distinct_leads
-from dealflow.leads.outcomes import accepted_leads
-from dealflow.leads.scoring import SavedAnswers, Scorer
+from dealflow.leads.outcomes import OUTCOME_SCHEMA, decide_leads, is_accepted
+from dealflow.leads.scoring import Journal, SavedAnswers, Scorer
 from dealflow.leads.writeback import StoredContacts, contact_updates
 from dealflow.plans.lead_flow import LeadFlow
 from dealflow.sources.schemas import PROPERTIES, SCHEMAS
@@ -18,6 +18,9 @@ from dealflow.sources.tables import read_tables
 from dealflow.streaming.polling import UNTIL_CAUGHT_UP, Polling
 from dealflow.streaming.replay import replay
 
+# A table that is taken in whenever a job starts, or a function that reads it anew, which each batch calls too.
+Growing = DataFrame | Callable[[], DataFrame]
+
 _FLAT_LEADS = StructType([*SCHEMAS["lead_events"][:2], *PROPERTIES, *SCHEMAS["lead_events"][3:]])
 _UTC_NOW = partial(datetime.now, UTC)
 
@@ -41,16 +44,22 @@ def stream_enrich_leads(
     target: str,
     checkpoint: str,
     scorer: Scorer,
-    accounts: DataFrame,
-    contacts: DataFrame,
+    accounts: Growing | None,
+    contacts: Growing,
     polling: Polling = UNTIL_CAUGHT_UP,
     clock: Callable[[], datetime] = _UTC_NOW,
+    warehouse: str | None = None,
 ) -> StreamingQuery:
-    """Take each batch through the :class:`LeadFlow` in ``target``, which starts from the two given tables."""
-    flow = LeadFlow(spark, target)
-    flow.start_from(accounts, contacts)
-    events = polling.read(spark, "lead_events", source)
-    return polling.for_each_batch(events, lambda batch: flow.process(batch, scorer, clock()), checkpoint)
+    """Take each batch through the :class:`LeadFlow` in ``target``, along with new accounts and contacts."""
+    flow = LeadFlow(spark, target, warehouse)
+    flow.take_in(_as_of_now(accounts), _as_of_now(contacts))
+
+    def process(events: DataFrame) -> None:
+        if callable(accounts) or callable(contacts):
+            flow.take_in(_as_of_now(accounts), _as_of_now(contacts), for_batch=events)
+        flow.process(events, scorer, clock())
+
+    return polling.for_each_batch(polling.read(spark, "lead_events", source), process, checkpoint)
 
 
 def stream_crm_writeback(
@@ -59,19 +68,30 @@ def stream_crm_writeback(
     target: str,
     checkpoint: str,
     scorer: Scorer,
-    contacts: DataFrame,
+    contacts: Growing,
     polling: Polling = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Merge each batch's decisions into the :class:`StoredContacts` in ``target``, which start as ``contacts``."""
-    stored = StoredContacts(spark, target)
-    stored.seed(contacts)
+    """Merge each batch's decisions into the :class:`StoredContacts` in ``target``.
+
+    Answers are journalled first, so a repeated event isn't scored again, whatever the scorer would say now.
+    """
+    stored, journal = StoredContacts(spark, target), Journal(spark, f"{target}/journal", OUTCOME_SCHEMA)
+    stored.take_in(_as_of_now(contacts))
 
     def merge(events: DataFrame) -> None:
-        stored.merge(contact_updates(accepted_leads(events, scorer)), among=events)
+        if callable(contacts):
+            stored.take_in(contacts(), named_by=events)
+        journal.record(events, scorer, decide_leads)
+        for batch in range(stored.merged_batches() + 1, journal.batches.last_batch() + 1):
+            stored.merge(contact_updates(journal.batches.read_batch(batch).where(is_accepted())))
 
     return polling.for_each_batch(polling.read(spark, "lead_events", source), merge, checkpoint)
 
 
+def _as_of_now(table: Growing | None) -> DataFrame | None:
+    return table() if callable(table) else table
+
+
 def query_stream_new_leads(spark: SparkSession, folder: str) -> DataFrame:
     """The flat leads table after the feed has been ingested in several batches, with restarts."""
     return read_new_leads(spark, replay(stream_new_leads, read_tables(spark, folder, "lead_events")))

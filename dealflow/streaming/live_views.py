@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dealflow.domain import QUEUE_LENGTH
 from dealflow.functions.deals import weighted_arr
 from dealflow.operators.joins import pruned_for
+from dealflow.operators.latest import latest_per_key
 from dealflow.operators.star import deals_with_accounts
 from dealflow.reports.expansion import expansion_candidates, top_candidates
 from dealflow.sources.change_feed import VERSION_ORDER, latest_versions
@@ -95,7 +96,10 @@ class LiveFunnel(LiveView):
 
 
 class LiveQueue(LiveView):
-    """The upsell queue. Every candidate is stored, so one that falls back makes room for the next."""
+    """The upsell queue. Every candidate is stored, so one that falls back makes room for the next.
+
+    A batch is merged into the last queue. All are ranked again only if that has room or one of its deals loses value.
+    """
 
     deal_schema = "company_name string, weighted_value decimal(20,6)"
     published_schema = f"expansion_rank bigint, deal_id bigint, {deal_schema}"
@@ -105,7 +109,22 @@ class LiveQueue(LiveView):
         self.length = length
 
     def _figures(self, batch: int) -> DataFrame:
-        return top_candidates(self.deals.read().where(F.col("weighted_value").isNotNull()), self.length)
+        return top_candidates(self._contenders(batch).where(F.col("weighted_value").isNotNull()), self.length)
+
+    def _contenders(self, batch: int) -> DataFrame:
+        if batch == SEED:
+            return self.deals.read()
+        queue = self.published.read_batch(batch - 1).drop("expansion_rank")
+        changed = self.deals.changes.read_batch(batch).select(*queue.columns)
+        compared = changed.join(queue.select("deal_id", F.col("weighted_value").alias("before")), "deal_id")
+        fallen = compared.where(F.col("weighted_value").isNull() | (F.col("weighted_value") < F.col("before")))
+        if not fallen.isEmpty() or queue.count() < self.length:
+            return self.deals.read()
+        return latest_per_key(
+            queue.withColumn("is_new", F.lit(False)).union(changed.withColumn("is_new", F.lit(True))),
+            ["deal_id"],
+            ["is_new"],
+        )
 
 
 def stream_stage_funnel(
