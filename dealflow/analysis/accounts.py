@@ -1,5 +1,7 @@
 """Analyses whose unit is the account. Deals are reduced to one row per account before any join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from dealflow.sources.tables import read_warehouse
 _HIGHEST_SCORE = 100
 
 
-def account_summary(accounts: DataFrame, deals: DataFrame) -> DataFrame:
-    """One line per account. Its current tier and health are those of its most recently won deal."""
+def account_summary(accounts: DataFrame, deals: DataFrame, columns: Sequence[str] = ("company_name",)) -> DataFrame:
+    """One line per account, with its own ``columns``. Its tier and health are those of its most recently won deal."""
     is_open = ~is_decided()
     win = F.when(is_won(), F.struct("close_date", "deal_id", "contract_tier", "expansion_signal_score"))
     summary = accounts_with_deal_figures(
@@ -32,7 +34,7 @@ def account_summary(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     )
     return summary.select(
         "lead_id",
-        "company_name",
+        *columns,
         *(or_zero(name).alias(name) for name in ("won_deals", "lost_deals", "open_deals")),
         *(or_zero(name, MONEY).alias(name) for name in ("won_arr", "open_arr")),
         or_zero("weighted_open_arr", WEIGHTED_MONEY).alias("weighted_open_arr"),

@@ -17,16 +17,16 @@ from dealflow.domain import SNAPSHOT
 from dealflow.leads.hosted import SETTINGS_PREFIX, configured_scorer
 from dealflow.leads.scoring import ModelScorer, SavedAnswers, Scorer, checksum_model
 from dealflow.measures.slicing import DASHBOARD_MEASURES, slice_measures
-from dealflow.plans.lead_flow import enrich_leads
+from dealflow.plans.catch_up import Feeds, feeds_to_dashboard
+from dealflow.plans.lead_flow import enrich_lead_payloads, enrich_leads
 from dealflow.plans.maintenance import cascade_delete, merge_deal_updates, merge_duplicate_accounts
 from dealflow.plans.publish import export_report_tables, refresh_dashboard
-from dealflow.plans.reload import LoadRefused, reload_warehouse
+from dealflow.plans.reload import LoadRefused, reload_from_files
 from dealflow.plans.validate import validate_warehouse
 from dealflow.quality.fingerprints import warehouse_fingerprints
 from dealflow.session import build_session
 from dealflow.sources.database import URL_SETTING, Database, configured_database
-from dealflow.sources.exports import FILE_FORMATS, read_files, write_files
-from dealflow.sources.schemas import SCHEMAS
+from dealflow.sources.exports import FILE_FORMATS, write_files
 from dealflow.sources.tables import read_table, read_tables, read_warehouse, replace_warehouse
 from dealflow.streaming.leads import stream_crm_writeback, stream_enrich_leads, stream_new_leads
 from dealflow.streaming.live_views import stream_expansion_queue, stream_stage_funnel
@@ -62,10 +62,9 @@ def _slice(spark: SparkSession, args: Namespace) -> None:
 
 def _reload(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the warehouse from an account export and a deal export."""
-    accounts = read_files(spark, args.account_export, args.format, SCHEMAS["account_imports"])
-    deals = read_files(spark, args.deal_export, args.format, SCHEMAS["deal_imports"])
+    exports = args.account_export, args.deal_export
     try:
-        stored = reload_warehouse(accounts, deals, args.warehouse, args.strict)
+        stored = reload_from_files(spark, *exports, args.format, args.warehouse, args.strict)
     except LoadRefused as refusal:
         print(refusal, file=sys.stderr)
         return 1
@@ -117,7 +116,11 @@ def _merge_accounts(spark: SparkSession, args: Namespace) -> None:
 
 def _to_database(spark: SparkSession, args: Namespace) -> None:
     """Load the warehouse into the configured database."""
-    _database(spark).write_warehouse(*read_warehouse(spark, args.warehouse), append=args.append)
+    database, tables = _database(spark), read_warehouse(spark, args.warehouse)
+    if args.replace:
+        database.replace_warehouse(*tables)
+    else:
+        database.write_warehouse(*tables, append=args.append)
 
 
 def _from_database(spark: SparkSession, args: Namespace) -> None:
@@ -127,23 +130,43 @@ def _from_database(spark: SparkSession, args: Namespace) -> None:
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Score, route, log, insert and write back the leads that are new to the target."""
-    tables = read_tables(spark, args.tables, "lead_events", "accounts", "crm_contacts")
-    outcomes = enrich_leads(*tables, args.target, _scorer(spark, args), args.run_time or datetime.now(UTC))
+    events, contacts = read_tables(spark, args.tables, "lead_events", "crm_contacts")
+    accounts = None if args.warehouse else read_table(spark, args.tables, "accounts")
+    scorer = _scorer(spark, args)
+    outcomes = enrich_leads(events, accounts, contacts, args.target, scorer, args.run_time, args.warehouse)
+    outcomes.groupBy("status").count().show()
+
+
+def _enrich_payloads(spark: SparkSession, args: Namespace) -> None:
+    """Take the raw JSON in the table lead_payloads through the lead flow, into the warehouse."""
+    payloads = read_table(spark, args.tables, "lead_payloads")
+    outcomes = enrich_lead_payloads(payloads, args.warehouse, args.target, _scorer(spark, args), args.run_time)
     outcomes.groupBy("status").count().show()
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Apply new leads, deal changes and deletions to the warehouse, then publish reports and dashboard."""
+    feeds = Feeds.read(spark, args.tables)
+    feeds_to_dashboard(args.warehouse, feeds, args.target, _scorer(spark, args), args.run_time, args.as_of)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     table = partial(read_table, spark, args.tables)
+    accounts, contacts = partial(table, "accounts"), partial(table, "crm_contacts")
     jobs = {
         "new-leads": lambda: stream_new_leads,
         "lead-volume": lambda: stream_lead_volume,
         "scoring-deadline": lambda: stream_scoring_deadline,
         "enrich": lambda: partial(
-            stream_enrich_leads, scorer=_scorer(spark, args), accounts=table("accounts"), contacts=table("crm_contacts")
+            stream_enrich_leads,
+            scorer=_scorer(spark, args),
+            accounts=None if args.warehouse else accounts,
+            contacts=contacts,
+            warehouse=args.warehouse,
         ),
-        "writeback": lambda: partial(stream_crm_writeback, scorer=_scorer(spark, args), contacts=table("crm_contacts")),
+        "writeback": lambda: partial(stream_crm_writeback, scorer=_scorer(spark, args), contacts=contacts),
         "funnel": lambda: partial(stream_stage_funnel, deals=table("deals")),
-        "queue": lambda: partial(stream_expansion_queue, accounts=partial(table, "accounts"), deals=table("deals")),
+        "queue": lambda: partial(stream_expansion_queue, accounts=accounts, deals=table("deals")),
     }
     feeds = [value for name, value in vars(args).items() if name.endswith("_feed")]
     polling = Polling(args.interval, args.max_files, args.format)
@@ -176,7 +199,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    snapshot, output, scorer = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    snapshot, output, scorer, clock, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    clock.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+    warehouse.add_argument("--warehouse", help="insert new accounts there, and not into a copy in the target")
     snapshot.add_argument("--as-of", type=datetime.fromisoformat, default=SNAPSHOT, help="default: %(default)s")
     output.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     output.add_argument("--format", choices=FILE_FORMATS, default="parquet")
@@ -207,14 +232,20 @@ def _parser() -> argparse.ArgumentParser:
     command("delete-accounts", _delete_accounts, "tables warehouse")
     command("merge-updates", _merge_updates, "tables warehouse")
     command("merge-accounts", _merge_accounts, "warehouse")
-    command("to-database", _to_database, "warehouse").add_argument("--append", action="store_true")
+    load = command("to-database", _to_database, "warehouse").add_mutually_exclusive_group()
+    load.add_argument("--append", action="store_true", help="add to the rows of existing tables")
+    load.add_argument("--replace", action="store_true", help="swap out the rows of existing tables")
     command("from-database", _from_database, "warehouse")
-    command("enrich", _enrich, "tables target", scorer).add_argument("--run-time", type=datetime.fromisoformat)
-    _add_streaming_jobs(commands.add_parser("stream", help="Run a streaming job."), scorer)
+    command("enrich", _enrich, "tables target", scorer, clock, warehouse)
+    command("enrich-payloads", _enrich_payloads, "tables warehouse target", scorer, clock)
+    command("catch-up", _catch_up, "tables warehouse target", scorer, clock, snapshot)
+    _add_streaming_jobs(commands.add_parser("stream", help="Run a streaming job."), scorer, warehouse)
     return parser
 
 
-def _add_streaming_jobs(parser: argparse.ArgumentParser, scorer: argparse.ArgumentParser) -> None:
+def _add_streaming_jobs(
+    parser: argparse.ArgumentParser, scorer: argparse.ArgumentParser, warehouse: argparse.ArgumentParser
+) -> None:
     parser.set_defaults(handler=_stream, tables=None)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
@@ -229,7 +260,7 @@ def _add_streaming_jobs(parser: argparse.ArgumentParser, scorer: argparse.Argume
     job("new-leads", "Ingest polled contacts into a flat table.", "lead_feed")
     job("lead-volume", "Count leads and polling delays.", "lead_feed")
     job("scoring-deadline", "Track which leads were scored in time.", "lead_feed answer_feed")
-    job("enrich", "Run the whole lead flow.", "lead_feed tables", scorer)
+    job("enrich", "Run the whole lead flow.", "lead_feed tables", scorer, warehouse)
     job("writeback", "Keep the CRM contacts current.", "lead_feed tables", scorer)
     job("funnel", "Keep the stage funnel current.", "update_feed tables")
     job("queue", "Keep the upsell queue current.", "update_feed tables")
