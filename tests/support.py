@@ -1,8 +1,10 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import random
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -15,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from dealflow.leads.scoring import ModelScorer
 from dealflow.operators import joins
 from dealflow.session import temporary_settings
 from dealflow.sources import files
@@ -76,6 +79,31 @@ def response(response_id: int, event_id: int, answer: str | float | None) -> dic
     }
 
 
+def fickle_scorer() -> ModelScorer:
+    """A model that never gives the same answers twice, so outputs agree only if they share one call."""
+    return ModelScorer(lambda requests: requests.map(lambda _: f'{{"icp_score": {random.randrange(100)}}}'))
+
+
+def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many rows all tasks read during an action, going by an event log that is written into ``folder``."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return sum(entry["Task Metrics"]["Input Metrics"]["Records Read"] for entry in events if "Task Metrics" in entry)
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in the declared schema of a table. Missing columns are null, and any number serves as a decimal."""
     schema = to_arrow_schema(SCHEMAS[name])

@@ -72,14 +72,15 @@ def test_validate_reports_every_difference_and_fails(boundary_folder, tmp_path,
 @pytest.mark.parametrize(("command", "table"), [("export-reports", "csv"), ("refresh-dashboard", "pricing")])
 def test_publishing(boundary_folder, target, command, table):
     assert main([command, boundary_folder, target, "--as-of", "2026-08-01"]) == 0
-    assert Path(target, "current", table).is_dir()
+    assert Path(target, "version=1", table).is_dir()
 
 
 def test_database_round_trip(spark, boundary, boundary_folder, target):
     with pytest.raises(SystemExit, match=URL_SETTING):
         main(["to-database", boundary_folder])
     with temporary_settings(spark, {URL_SETTING: embedded_database(spark).url}):
-        assert main(["to-database", boundary_folder]) == main(["from-database", target]) == 0
+        assert main(["to-database", boundary_folder]) == 0
+        assert main(["to-database", boundary_folder, "--replace"]) == main(["from-database", target]) == 0
     assert list(map(rows_of, read_warehouse(spark, target))) == list(map(rows_of, boundary))
 
 
@@ -100,3 +101,13 @@ def test_enrich_and_stream(spark, tmp_path, target):
     feeds = [f"{tables}/lead_events.*", f"{tables}/score_responses.*"]
     assert main(["stream", "scoring-deadline", *feeds, f"{target}/b", f"{target}/b-cursor"]) == 0
     assert rows_of(scoring_deadline_table(spark, f"{target}/b").read(), "status") == [("on_time",)]
+
+
+def test_leads_reach_the_warehouse_from_payloads_and_from_the_feeds(spark, tmp_path, target):
+    # The payload is made up for this test.
+    payloads = [{"payload_id": 1, "body": '{"id": 1}'}]
+    tables = write_folder(tmp_path / "tables", lead_events=[event(1)], lead_payloads=payloads)
+    warehouse = write_folder(tmp_path / "warehouse", accounts=[account(1)])
+    for command in ("enrich-payloads", "catch-up"):
+        assert main([command, tables, warehouse, f"{target}/{command}", "--scorer", "checksum"]) == 0
+    assert rows_of(read_warehouse(spark, warehouse)[0], "lead_id") == [(1,), (2,), (3,)]

@@ -1,22 +1,41 @@
 """Batch jobs under reruns, refusals and stops."""
 
 import csv
-import random
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.leads.scoring import ModelScorer
-from dealflow.plans.lead_flow import LeadFlow, enrich_leads
+from dealflow.leads.scoring import ModelScorer, checksum_model
+from dealflow.measures.dashboard import stage_funnel
+from dealflow.plans.catch_up import Feeds, feeds_to_dashboard, rejected_deals
+from dealflow.plans.lead_flow import LeadFlow, enrich_lead_payloads, enrich_leads
 from dealflow.plans.maintenance import cascade_delete, merge_deal_updates
 from dealflow.plans.publish import export_report_tables, refresh_dashboard
-from dealflow.plans.reload import LoadRefused, reload_warehouse
+from dealflow.plans.reload import LoadRefused, reload_from_files, reload_warehouse
 from dealflow.quality.checks import read_exports
 from dealflow.quality.quarantine import quarantine_rows
-from dealflow.sources.tables import read_table, read_tables, read_warehouse
-from tests.support import Stopped, account, assert_same_rows, at, event, rows_of, stop_before, table
+from dealflow.reports.win_rates import win_loss_summary, win_rate_matrix
+from dealflow.sources.exports import write_files
+from dealflow.sources.tables import read_table, read_tables, read_warehouse, replace_warehouse
+from tests.support import (
+    Stopped,
+    account,
+    assert_same_rows,
+    at,
+    deal,
+    event,
+    fickle_scorer,
+    rows_of,
+    rows_read,
+    sample_folder,
+    stop_before,
+    table,
+    update,
+)
+
+STAND_IN = ModelScorer(checksum_model)
 
 
 @pytest.fixture
@@ -51,6 +70,27 @@ def test_a_line_without_a_number_is_rejected_and_not_lost(exports, target):
     assert (99, "row_id:required") in rows_of(stored.rejected_deals, "deal_id", "reasons")
 
 
+@pytest.mark.parametrize(
+    ("file_format", "broken"),
+    [
+        # Deliberately broken lines, made up for this test.
+        ("json", ['{"row_id": 7, "lead_id": 70, "company_na', '{"row_id": 8, "lead_id": "A-17"}']),
+        ("csv", ["7,70,Elm,,5,80,,2025-01-01T00:00:00Z,two,more", "8,A-17,Fir,x,5,80,,2025-01-01T00:00:00Z", "9,90"]),
+    ],
+)
+def test_a_broken_line_is_rejected_with_its_text(spark, exports, tmp_path, target, file_format, broken):
+    paths = [str(tmp_path / name) for name in ("accounts", "deals")]
+    for export, path in zip(exports, paths, strict=True):
+        write_files(export.where("row_id != 3"), path, file_format)
+    header = [",".join(exports[0].columns)] if file_format == "csv" else []
+    Path(paths[0], f"more.{file_format}").write_text("\n".join(header + broken))
+
+    stored = reload_from_files(spark, *paths, file_format, target)
+    assert (stored.accounts.count(), stored.deals.count()) == (2, 2)
+    rejects = rows_of(stored.rejected_accounts, "broken_line", "reasons")
+    assert [(line.strip(), reasons) for line, reasons in rejects] == [(line, "line:malformed") for line in broken]
+
+
 def test_refused_and_stopped_reloads_leave_the_earlier_tables(spark, exports, target):
     clean = [export.where("row_id != 3") for export in exports]
     reload_warehouse(*clean, target, strict=True)
@@ -89,41 +129,56 @@ def test_maintenance_jobs_can_be_repeated_in_place(spark, awkward_folder, target
 
 def test_a_new_export_takes_the_place_of_the_earlier_one(spark, boundary_folder, awkward_folder, target):
     export_report_tables(spark, awkward_folder, target)
+    with stop_before("version=2"), pytest.raises(Stopped):
+        export_report_tables(spark, boundary_folder, target)
+    assert [path.name for path in Path(target).glob("[!_]*")] == ["version=1"]
     exported = export_report_tables(spark, boundary_folder, target)
 
-    (queue_file,) = Path(target, "current/csv/expansion_queue").glob("*.csv")
+    (queue_file,) = Path(target, "version=2/csv/expansion_queue").glob("*.csv")
     lines = list(csv.DictReader(queue_file.read_text(encoding="utf-8").splitlines()))
     assert [(line["row_position"], line["deal_id"]) for line in lines] == [("1", "2"), ("2", "3"), ("3", "10")]
-    assert Path(target, "replaced/version=1/csv/expansion_queue").is_dir()
+    assert Path(target, "version=1/csv/expansion_queue").is_dir()
     for (_, report), stored in exported.items():
         assert_same_rows(stored, exported["parquet", report])
 
 
-def test_the_dashboard_is_refreshed_as_a_whole(spark, boundary_folder, target):
+def test_the_dashboard_is_refreshed_as_a_whole(spark, boundary, boundary_folder, target):
     assert refresh_dashboard(spark, boundary_folder, target).first().avg_days_open == 11.75
     refresh_dashboard(spark, boundary_folder, target, as_of=date(2026, 7, 2))
-    assert spark.read.parquet(f"{target}/current/overview/cards").first().avg_days_open == 12.75
-    assert {path.name for path in Path(target, "current").glob("*/*/")} == {
+    assert spark.read.parquet(f"{target}/version=2/overview/cards").first().avg_days_open == 12.75
+    for name, expected in [
+        ("overview/stage_funnel", stage_funnel(boundary[1])),
+        ("pricing/win_rate_matrix", win_rate_matrix(boundary[1])),
+        ("pricing/won_lost_by_tier", win_loss_summary(boundary[1], "contract_tier")),
+    ]:
+        assert_same_rows(spark.read.parquet(f"{target}/version=2/{name}"), expected)
+    assert {path.name for path in Path(target, "version=2").glob("*/*/")} == {
         *("cards", "stage_funnel", "cycle_by_company_size"),
         *("gauge", "upsell_queue"),
         *("win_rate_matrix", "won_lost_by_tier", "conversion_card"),
     }
 
 
-def test_the_lead_flow_survives_a_stop_before_each_of_its_writes(spark, target):
+@pytest.mark.usefixtures("as_if_large")
+def test_the_dashboard_reads_no_table_more_than_four_times(spark, tmp_path, target):
+    folder = sample_folder("sf0.001")
+    stored = sum(rows.count() for rows in read_warehouse(spark, folder))
+    assert rows_read(spark, tmp_path, lambda: refresh_dashboard(spark, folder, target)) <= 4 * stored + 500
+
+
+@pytest.mark.parametrize(("early", "late"), [("rejected_leads", "accepted_leads"), ("staging_log", "contact_updates")])
+def test_the_lead_flow_survives_a_stop_before_each_of_its_writes(spark, target, early, late):
     leads = [*(event(number, number, company=f"No. {number}") for number in range(1, 6)), event(6, numemployees="0")]
     contacts = table(spark, "crm_contacts", [{"contact_id": number} for number in range(1, 6)])
     tables = table(spark, "lead_events", leads), table(spark, "accounts", [account(100)]), contacts
-    # This model never gives the same answers twice, so outputs agree only if they share one call.
-    fickle = ModelScorer(lambda requests: requests.map(lambda _: f'{{"icp_score": {random.randrange(100)}}}'))
 
     def never(_leads):
         pytest.fail("scored again")
 
-    for step in ("journal", "rejected_leads"):
+    for step in ("journal", early):
         with stop_before(step), pytest.raises(Stopped):
-            enrich_leads(*tables, target, fickle, at("2026-10-01"))
-    for step in ("accepted_leads", "staging_log", "accounts.parquet", "contact_updates", "crm_contacts"):
+            enrich_leads(*tables, target, fickle_scorer(), at("2026-10-01"))
+    for step in ("accounts.added", late, "crm_contacts"):
         with stop_before(step), pytest.raises(Stopped):
             enrich_leads(*tables, target, never, at("2026-10-02"))
     outcomes = rows_of(enrich_leads(*tables, target, never, at("2026-10-03")))
@@ -137,3 +192,59 @@ def test_the_lead_flow_survives_a_stop_before_each_of_its_writes(spark, target):
     scores = rows_of(accepted, "contact_id", "icp_score")
     assert rows_of(flow.log.read(), "contact_id", "icp_score") == scores
     assert rows_of(flow.contacts.read(), "contact_id", "icp_score") == [(key, f"{score:.0f}") for key, score in scores]
+
+
+def test_a_later_run_takes_in_new_accounts_and_contacts(spark, target):
+    def run(events, lead_ids, contact_ids):
+        contacts = table(spark, "crm_contacts", [{"contact_id": number} for number in contact_ids])
+        tables = table(spark, "lead_events", events), table(spark, "accounts", map(account, lead_ids)), contacts
+        return rows_of(enrich_leads(*tables, target, STAND_IN, at("2026-10-01")), "event_id", "lead_id")
+
+    assert run([event(1, 3)], [10], [1]) == [(1, 11)]
+    assert run([event(2, 2)], [4, 10, 11, 12, 50], [1, 2, 3]) == [(1, 11), (2, 51)]
+    assert rows_of(read_table(spark, target, "accounts"), "lead_id") == list(zip([4, 10, 11, 12, 50, 51]))
+    contacts = LeadFlow(spark, target).contacts.read()
+    assert rows_of(contacts, "contact_id", "updated") == [(1, False), (2, True), (3, True)]
+
+
+def test_reports_see_the_accounts_of_two_flows_once_even_across_a_new_version(spark, exports, tmp_path, target):
+    reload_warehouse(*exports, target)
+    polled = table(spark, "lead_events", [event(1, company="Polled")]), None, table(spark, "crm_contacts", [])
+    with stop_before("accepted_leads"), pytest.raises(Stopped):
+        enrich_leads(*polled, str(tmp_path / "polled"), STAND_IN, at("2026-10-01"), warehouse=target)
+    replace_warehouse(*read_warehouse(spark, target), target)
+    enrich_leads(*polled, str(tmp_path / "polled"), STAND_IN, at("2026-10-01"), warehouse=target)
+
+    # Payloads made up for this test, two of them deliberately unusable.
+    bodies = ['{"id": 5, "properties": {"company": "Pushed"}}', '{"id": 5', '{"id":5,"properties":{"numemployees":0}}']
+    payloads = table(spark, "lead_payloads", [{"payload_id": n, "body": body} for n, body in enumerate(bodies, 1)])
+    for _ in range(2):
+        outcomes = enrich_lead_payloads(payloads, target, str(tmp_path / "pushed"), STAND_IN, at("2026-10-02"))
+        assert rows_of(outcomes, "payload_id", "lead_id", "updates_crm") == [
+            (1, 4, True),
+            (2, None, False),
+            (3, None, False),
+        ]
+    rejects = spark.read.parquet(str(tmp_path / "pushed/rejected_payloads.parquet"))
+    assert rows_of(rejects, "status", "body") == [("bad_employees", bodies[2]), ("malformed", bodies[1])]
+    names = rows_of(read_warehouse(spark, target)[0], "lead_id", "company_name")
+    assert names == [(1, "Alder"), (2, "Birch"), (3, "Polled"), (4, "Pushed")]
+
+
+def test_applying_the_feeds_again_changes_and_revives_nothing(spark, tmp_path, target):
+    warehouse = str(tmp_path / "warehouse")
+    deals = table(spark, "deals", [deal(1, 1), deal(2, 2), deal(3, 99)])
+    replace_warehouse(table(spark, "accounts", [account(1), account(2)]), deals, warehouse)
+    feeds = Feeds(
+        events=table(spark, "lead_events", [event(1), event(2)]),
+        contacts=table(spark, "crm_contacts", [{"contact_id": 1}]),
+        deal_updates=table(spark, "deal_updates", [update(n, n, day=3, account_id=n - 2) for n in (4, 5, 6, 7)]),
+        deletions=table(spark, "account_deletions", [{"lead_id": lead_id} for lead_id in (2, 4, None)]),
+    )
+    for version in (1, 2):
+        feeds_to_dashboard(warehouse, feeds, target, STAND_IN, at("2026-10-01"))
+        accounts, deals = read_warehouse(spark, warehouse)
+        assert (rows_of(accounts, "lead_id"), rows_of(deals, "deal_id")) == ([(1,), (3,)], [(1,), (5,)])
+        assert rows_of(rejected_deals(spark, target).read(), "deal_id") == [(3,), (7,)]
+        queue = spark.read.parquet(f"{target}/reports/version={version}/parquet/expansion_queue")
+        assert rows_of(queue, "deal_id", "company_name") == [(1, "Company 1"), (5, "Alder")]

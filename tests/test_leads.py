@@ -67,6 +67,34 @@ def test_a_scorer_failure_fails_the_run_and_stores_nothing(spark, target):
     assert score_leads(events(spark, 1), ModelScorer(checksum_model), target).count() == 1
 
 
+def test_a_late_failure_keeps_the_answers_already_paid_for(spark, target):
+    def refuse_one(_url, body, _headers, _timeout):
+        if "No. 17 " in body:
+            raise urllib.error.HTTPError(URL, 400, "refused", None, None)
+        return json.dumps({"content": [{"text": "first run"}]})
+
+    leads = events(spark, *range(1, 21))
+    with pytest.raises(PythonException, match="refused"):
+        score_leads(leads, ModelScorer(HostedModel(URL, post=refuse_one), leads_per_commit=5), target)
+    resumed = score_leads(leads, ModelScorer(lambda requests: requests.map(lambda _: "second run")), target)
+    assert rows_of(resumed, "event_id", "response_text") == [
+        (number, "first run" if number < 15 else "second run") for number in range(1, 21)
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_equal_requests_share_one_call_across_all_tasks(spark, target):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(requests):
+        calls.add(len(requests))
+        return requests
+
+    leads = table(spark, "lead_events", [event(number, company=f"No. {number % 3}") for number in range(90)])
+    assert score_leads(leads.repartition(4), ModelScorer(counted, 4), target).count() == 90
+    assert calls.value == 3
+
+
 class Endpoint:
     """Fails with the given errors in turn, then answers each request with its own text in capitals."""
 

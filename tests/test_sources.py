@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealflow.sources import database, scratch
+from dealflow.sources.accounts import StoredAccounts
 from dealflow.sources.exports import FILE_FORMATS, read_files, scan_deals, type_export, write_files
 from dealflow.sources.incremental import BatchTable, UpsertTable
-from dealflow.sources.payloads import read_lead_payloads
+from dealflow.sources.payloads import parse_lead_payloads, read_lead_payloads
 from dealflow.sources.schemas import DEALS, SCHEMAS
 from dealflow.sources.tables import publish_tables, read_table, read_warehouse, replace_warehouse
-from tests.support import assert_same_rows, at, deal, rows_of, table
+from tests.support import account, assert_same_rows, at, deal, rows_of, table
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(st.none() | st.text(' ,"\\\r\n\t#Né🙂', max_size=5), min_size=100))
-@example(texts=[None, "", " ", '""', "\\N", "null", "#", "\r", "a\r\nb", '"a",', "\\"])
+@example(texts=[None, "", " ", '""', "\\N", "null", "#", "\r", "a\r\nb", '"a",', "\\", '"\0"'])
 def test_any_text_survives_a_file(spark, tmp_path_factory, file_format, texts):
     rows = spark.createDataFrame([(text, n, text) for n, text in enumerate(texts)], "first string, n int, last string")
     path = str(tmp_path_factory.mktemp("texts") / "rows")
@@ -58,6 +59,49 @@ def test_payloads_are_read_from_json_lines(spark, tmp_path):
     ]
 
 
+def test_payload_members_come_back_as_they_were_written(spark):
+    # Contacts made up for this test.
+    long_number = "1234567890" * 4 + "123"
+    companies = {
+        '{"id":2,"properties":{"company":{"id":1.5}}}': '{"id":1.5}',
+        '{"id":2,"properties":{"company":[1E400, ":", "1:", {"1:": -0}]}}': '[1E400,":","1:",{"1:":-0}]',
+        '{"id":2,"extra":{"a":1,"a":2},"properties":{"company":"A"}}': "A",
+        '{"id":1,"id":2,"properties":{"company":"A","company":"B:"}}': "B:",
+        '{"id":2,"properties":{"company":' + long_number + "}}": long_number,
+        '{"\\u0069d":2,"properties":{"\\u0063ompany":1.50}}': "1.50",
+        '{"id":2,"properties":"{\\"company\\":\\"A\\"}"}': None,
+        '{"id":2,"properties":[{"company":"A"}]}': None,
+        '{"id":2,"properties":{"company":"' + '\\"' * 20_000 + '"}}': '"' * 20_000,
+    }
+    parsed = parse_lead_payloads(spark.createDataFrame(enumerate(companies), "number int, body string"))
+    expected = [(number, "ok", 2, company) for number, company in enumerate(companies.values())]
+    assert rows_of(parsed, "number", "status", "contact_id", "company") == expected
+
+
+def test_inserted_accounts_are_folded_into_a_new_version_now_and_then(spark, target):
+    stored = StoredAccounts(spark, target, compact_every=2)
+    stored.take_in(table(spark, "accounts", [account(7)]))
+    lead = table(spark, "accounts", [account(0)]).withColumnRenamed("lead_id", "event_id")
+    for receipt, known_id, lead_id in [("a", None, 8), ("b", 20, 21), ("c", 3, 22), ("a", None, 8)]:
+        assert rows_of(stored.insert(lead, receipt, known_id), "lead_id") == [(lead_id,)]
+    assert rows_of(stored.read(), "lead_id") == [(7,), (8,), (21,), (22,)]
+    assert spark.read.parquet(f"{target}/version=2/accounts.parquet").count() == 3
+
+
+def test_a_workspace_deletes_its_own_tables_and_no_others(spark):
+    def is_stored(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    with scratch.Workspace() as work:
+        first, second = work.store(spark.range(1)), work.store(spark.range(1))
+        result = scratch.materialize(second)
+        work.release(first)
+        assert (is_stored(first), is_stored(second)) == (False, True)
+        with pytest.raises(KeyError):
+            work.release(result)
+    assert (is_stored(second), is_stored(result)) == (False, True)
+
+
 def test_a_failed_replacement_leaves_both_earlier_tables(spark, boundary, target):
     accounts, deals = boundary
     replace_warehouse(accounts, deals, target)
@@ -132,6 +176,16 @@ def test_the_database_is_read_in_parallel_and_never_overwritten(spark, boundary)
     assert stored.select(F.spark_partition_id()).distinct().count() == embedded.connections
 
 
+def test_replacing_the_database_can_be_repeated_and_is_all_or_nothing(spark, boundary):
+    accounts, deals = boundary
+    embedded = database.embedded_database(spark)
+    embedded.replace_warehouse(accounts, deals.where("deal_id <= 5"))
+    embedded.replace_warehouse(accounts, deals)
+    with pytest.raises(Exception, match="duplicate key"):
+        embedded.replace_warehouse(accounts.limit(1), deals.union(deals))
+    assert list(map(rows_of, embedded.read_warehouse(spark))) == list(map(rows_of, boundary))
+
+
 def test_the_hour_when_clocks_go_back_survives_the_database(spark):
     twice_half_past_one = [deal(hour, created_at=at(f"2025-11-02T0{hour}:30")) for hour in (5, 6)]
     accounts, deals = table(spark, "accounts", []), table(spark, "deals", twice_half_past_one)

@@ -2,6 +2,9 @@
 
 import itertools
 import json
+import os
+import random
+import time
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
@@ -11,9 +14,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dealflow.catalog import sql_for
-from dealflow.leads.scoring import SavedAnswers
+from dealflow.leads.scoring import ModelScorer, SavedAnswers, checksum_model
 from dealflow.leads.writeback import StoredContacts
 from dealflow.plans.lead_flow import LeadFlow
+from dealflow.sources.scratch import materialize
 from dealflow.streaming import leads, live_views, monitors
 from dealflow.streaming.polling import Polling
 from tests.support import (
@@ -23,8 +27,10 @@ from tests.support import (
     at,
     deal,
     event,
+    fickle_scorer,
     response,
     rows_of,
+    rows_read,
     run_sql,
     stop_before,
     table,
@@ -33,7 +39,7 @@ from tests.support import (
 
 
 class Feed:
-    """A folder that a test delivers files into."""
+    """A folder that a test delivers files into. Each is dated 30 days before the last, as a restored file may be."""
 
     def __init__(self, parent, name):
         self.name, self.folder, self.numbers = name, parent / name, itertools.count()
@@ -41,7 +47,9 @@ class Feed:
         self.path = str(self.folder)
 
     def deliver(self, *rows):
-        pq.write_table(arrow_table(self.name, rows), self.folder / f"{next(self.numbers)}.parquet")
+        number = next(self.numbers)
+        pq.write_table(arrow_table(self.name, rows), self.folder / f"{number}.parquet")
+        os.utime(self.folder / f"{number}.parquet", (time.time() - timedelta(days=30 * number).total_seconds(),) * 2)
 
 
 @pytest.fixture
@@ -111,7 +119,7 @@ def test_a_half_written_batch_and_a_lost_checkpoint_add_nothing(spark, run, lead
     )
     flow = LeadFlow(spark, target)
     lead_feed.deliver(event(2), event(3))
-    with stop_before("accounts.parquet/batch=1"), pytest.raises(StreamingQueryException):
+    with stop_before("accounts.added"), pytest.raises(StreamingQueryException):
         enrich()
     assert (flow.log.read().count(), flow.accounts.read().count()) == (2, 1)
 
@@ -132,6 +140,73 @@ def test_an_older_or_rejected_event_never_undoes_a_decision(spark, run, lead_fee
         assert rows_of(StoredContacts(spark, target).read(), "icp_score", "updated") == [("90", True)]
 
 
+def test_a_repeated_batch_is_not_scored_again_and_a_late_file_counts(spark, run, lead_feed, target):
+    contacts = table(spark, "crm_contacts", [{"contact_id": number} for number in range(6)])
+    merge = partial(run, leads.stream_crm_writeback, lead_feed, scorer=fickle_scorer(), contacts=contacts)
+    lead_feed.deliver(*(event(number, number, company=f"No. {number}") for number in range(5)))
+    merge()
+    before = rows_of(StoredContacts(spark, target).read())
+
+    lead_feed.deliver(event(5, 5))
+    for checkpoint in ("checkpoint", "another checkpoint"):
+        merge(checkpoint=checkpoint)
+        *unchanged, late = rows_of(StoredContacts(spark, target).read())
+        assert unchanged == before[:5] and late[-1]
+
+
+def test_a_running_flow_picks_up_new_accounts_and_contacts(spark, lead_feed, tmp_path, target):
+    tables = {"accounts": [account(10)], "crm_contacts": []}
+    accounts, contacts = (partial(table, spark, name, rows) for name, rows in tables.items())
+    folders, polling = (lead_feed.path, target, str(tmp_path / "checkpoint")), Polling(interval="100 milliseconds")
+    query = leads.stream_enrich_leads(spark, *folders, ModelScorer(checksum_model), accounts, contacts, polling)
+    try:
+        tables["accounts"].append(account(50))
+        tables["crm_contacts"].append({"contact_id": 7})
+        pq.write_table(arrow_table("lead_events", [event(1, 7)]), tmp_path / "1.parquet")
+        (tmp_path / "1.parquet").rename(lead_feed.folder / "1.parquet")
+        while not any(progress.numInputRows for progress in query.recentProgress):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    flow = LeadFlow(spark, target)
+    assert rows_of(flow.accounts.read(), "lead_id") == [(10,), (50,), (51,)]
+    assert rows_of(flow.contacts.read(), "contact_id", "updated") == [(7, True)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", ["funnel", "queue", "writeback", "enrich"])
+def test_a_small_batch_is_read_once_and_reads_little_of_a_large_store(spark, run, tmp_path, target, job):
+    stored, spread = 400_000, random.Random(1).sample(range(400_000), 30)
+    numbered = spark.range(stored).selectExpr("id", "sha1(string(id)) AS text")
+    deals = numbered.selectExpr(
+        "id AS deal_id", "bigint(1) AS account_id", "'Closed Won' AS deal_stage", "'Scale' AS contract_tier",
+        "CAST(pmod(hash(id), 9000000) / 100 AS decimal(12,2)) AS arr_value", "1 AS win_probability",
+        "90 AS expansion_signal_score",
+    )
+    accounts = materialize(table(spark, "accounts", [account(1)]))
+    crm = numbered.selectExpr("id AS contact_id", "text AS email")
+    crm = crm.unionByName(table(spark, "crm_contacts", []), allowMissingColumns=True)
+    scoring = {"scorer": ModelScorer(checksum_model), "contacts": crm}
+    start, feed_name = {
+        "funnel": (partial(live_views.stream_stage_funnel, deals=deals), "deal_updates"),
+        "queue": (partial(live_views.stream_expansion_queue, accounts=lambda: accounts, deals=deals), "deal_updates"),
+        "writeback": (partial(leads.stream_crm_writeback, **scoring), "lead_events"),
+        "enrich": (partial(leads.stream_enrich_leads, accounts=accounts, **scoring), "lead_events"),
+    }[job]
+    feed, read_by_batch = Feed(tmp_path, feed_name), []
+    feed.deliver(*(update(n, n, day=3) if feed_name == "deal_updates" else event(n, n) for n in spread))
+
+    class Metered(Polling):
+        def for_each_batch(self, stream, action, checkpoint):
+            def metered(rows):
+                read_by_batch.append(rows_read(spark, tmp_path, lambda: action(rows)))
+
+            return super().for_each_batch(stream, metered, checkpoint)
+
+    assert run(start, feed, polling=Metered()) == [30]
+    assert 0 < read_by_batch[0] < 0.02 * stored
+
+
 def test_a_very_late_lead_still_counts_in_its_window(spark, run, lead_feed, target):
     late = event(2) | {"polled_at": event(2)["occurred_at"] + timedelta(days=300)}
     for delivery, figures in [([event(1)], (1, 0, 3600.0)), ([event(1), late], (2, 1, 300 * 86400.0))]:
@@ -160,10 +235,10 @@ def test_the_funnel_moves_a_deal_exactly_once(spark, run, update_feed, target):
         follow()
     assert rows_of(funnel.read(), "deal_stage", "deal_count") == [("Closed Won", 1), ("Proposal", 1)]
 
-    update_feed.deliver(update(2, 1, day=8, deal_stage="Negotiation"))
+    update_feed.deliver(update(2, 1, day=8, deal_stage="Negotiation"), update(3, 3, day=1, arr_value=5))
     for checkpoint in ("checkpoint", "another checkpoint"):
         follow(checkpoint=checkpoint)
-        assert rows_of(funnel.read()) == [("Growth", "Closed Won", 2, Decimal(30010), Decimal(30010))]
+        assert rows_of(funnel.read()) == [("Growth", "Closed Won", 3, Decimal(30015), Decimal(30015))]
 
 
 def test_a_deal_that_falls_back_makes_room_in_the_queue(spark, run, update_feed, target):
@@ -172,7 +247,8 @@ def test_a_deal_that_falls_back_makes_room_in_the_queue(spark, run, update_feed,
     for change, queue in [
         (update(1, 1, day=9, expansion_signal_score=80), [2, 3]),
         (update(2, 1, day=8, arr_value=0), [2, 3]),
-        (update(3, 4, day=1, arr_value=0), [4, 2]),
+        (update(3, 4, day=1, arr_value=500), [4, 2]),
+        (update(4, 2, day=1, arr_value=0), [2, 4]),
     ]:
         update_feed.deliver(change)
         run(live_views.stream_expansion_queue, update_feed, accounts=lambda: accounts, deals=deals, length=2)
