@@ -216,4 +216,5 @@ def _per_document(sketches: DataFrame, nodes: DataFrame, work: Workspace) -> Dat
 
 def query_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to, and whether it is the one to keep."""
-    return near_duplicate_groups(read_corpus_table(spark, folder, "documents")).drop("row_hash")
+    groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents")).drop("row_hash")
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
