@@ -64,7 +64,7 @@ def _reload(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the warehouse from an account export and a deal export."""
     exports = args.account_export, args.deal_export
     try:
-        stored = reload_from_files(spark, *exports, args.format, args.warehouse, args.strict)
+        stored = reload_from_files(spark, *exports, args.format, args.warehouse, args.strict, args.splittable)
     except LoadRefused as refusal:
         print(refusal, file=sys.stderr)
         return 1
@@ -225,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     reload = command("reload", _reload, "account_export deal_export warehouse")
     reload.add_argument("--format", choices=FILE_FORMATS, default="csv")
     reload.add_argument("--strict", action="store_true", help="refuse the whole load if any row is bad")
+    reload.add_argument("--splittable", action="store_true", help="no CSV value spans lines, so files may be split")
     command("fingerprint", _fingerprint, "warehouse", snapshot)
     command("validate", _validate, "warehouse target expected", snapshot)
     command("export-reports", _export_reports, "warehouse target", snapshot)

@@ -58,7 +58,13 @@ def reload_warehouse(account_export: DataFrame, deal_export: DataFrame, target:
 
 
 def reload_from_files(
-    spark: SparkSession, account_path: str, deal_path: str, file_format: str, target: str, strict: bool = False
+    spark: SparkSession,
+    account_path: str,
+    deal_path: str,
+    file_format: str,
+    target: str,
+    strict: bool = False,
+    splittable: bool = False,
 ) -> Reloaded:
     """Run :func:`reload_warehouse` on exported files. A line that can't be parsed is rejected with its text.
 
@@ -68,7 +74,7 @@ def reload_from_files(
     with Workspace() as work:
 
         def land(name: str) -> DataFrame:
-            return work.store(read_export(spark, paths[name], file_format, name).hint("rebalance"))
+            return work.store(read_export(spark, paths[name], file_format, name, splittable).hint("rebalance"))
 
         return reload_warehouse(*side_by_side(spark, land, paths), target, strict)
 

@@ -29,7 +29,7 @@ _WRITE_OPTIONS = {"csv": _CSV, "json": _INSTANTS, "parquet": {}}
 # Spark also reads a quoted field as null if it equals ``nullValue``, so that must match no real text.
 _READ_OPTIONS = {
     **_WRITE_OPTIONS,
-    "csv": {**_CSV, "multiLine": "true", "enforceSchema": "false", "nullValue": uuid.uuid4().hex},
+    "csv": {**_CSV, "enforceSchema": "false", "nullValue": uuid.uuid4().hex},
 }
 
 
@@ -38,23 +38,24 @@ def write_files(rows: DataFrame, path: str, file_format: str) -> None:
     rows.write.format(_known(file_format)).options(**_WRITE_OPTIONS[file_format]).save(path)
 
 
-def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, file_format: str, schema: StructType, splittable: bool = False
+) -> DataFrame:
     """Read files with a declared schema.
 
-    CSV values may span lines, so Spark can't split a CSV file: deliver a large export as many files.
+    CSV values may span lines, so each CSV file is one task. Declare it ``splittable`` if none does.
     """
-    reader = spark.read.format(_known(file_format)).options(**_READ_OPTIONS[file_format])
-    return reader.schema(schema).load(path, columnNameOfCorruptRecord=BROKEN_LINE)
+    reader = spark.read.format(_known(file_format)).options(**_READ_OPTIONS[file_format]).schema(schema)
+    return reader.load(path, multiLine=file_format == "csv" and not splittable, columnNameOfCorruptRecord=BROKEN_LINE)
 
 
-def read_export(spark: SparkSession, path: str, file_format: str, table: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, file_format: str, table: str, splittable: bool = False) -> DataFrame:
     """Read an export as it came, with the column ``broken_line`` added unless it is in Parquet.
 
     That holds the text of a line that is cut off, has too few or too many fields, or has an id that is no number.
     """
-    if file_format == "parquet":
-        return read_files(spark, path, file_format, SCHEMAS[table])
-    return read_files(spark, path, file_format, StructType([*SCHEMAS[table], StructField(BROKEN_LINE, TEXT)]))
+    broken = [] if file_format == "parquet" else [StructField(BROKEN_LINE, TEXT)]
+    return read_files(spark, path, file_format, StructType([*SCHEMAS[table], *broken]), splittable)
 
 
 def _known(file_format: str) -> str:

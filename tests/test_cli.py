@@ -48,7 +48,7 @@ def test_the_life_of_a_warehouse(spark, tmp_path, target):
 
     assert main(["reload", *exports, target, "--strict"]) == 1
     for command, owners in [
-        (["reload", *exports], [(1, 2)]),
+        (["reload", "--splittable", *exports], [(1, 2)]),
         (["merge-updates", feeds], [(1, 2), (9, 1)]),
         (["merge-accounts"], [(1, 1), (9, 1)]),
         (["delete-accounts", feeds], []),

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealflow.session import temporary_settings
 from dealflow.sources import database, scratch
 from dealflow.sources.accounts import StoredAccounts
 from dealflow.sources.exports import FILE_FORMATS, read_files, scan_deals, type_export, write_files
@@ -42,6 +43,14 @@ def test_csv_with_swapped_columns_is_not_misread(spark, tmp_path):
         read_files(spark, str(tmp_path), "csv", StructType.fromDDL("a int, b int")).collect()
 
 
+def test_a_csv_file_declared_splittable_is_shared_by_tasks(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("a\n" + "".join(f"{number}\n" for number in range(1000)))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = read_files(spark, str(tmp_path), "csv", StructType.fromDDL("a int"), splittable=True)
+        numbers, tasks = zip(*rows_of(rows.select("a", F.spark_partition_id())), strict=True)
+    assert numbers == tuple(range(1000)) and len(set(tasks)) == 4
+
+
 def test_payloads_are_read_from_json_lines(spark, tmp_path):
     # Contacts made up for this test, some of them deliberately broken.
     lines = [
