@@ -4,10 +4,11 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Files may store the numbers in narrower types.
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "pages": "page_id bigint, url string, html string",
 }
