@@ -129,7 +129,7 @@ def fit_pitman_yor(encoded: DataFrame, vocabulary: Vocabulary, sampling: Samplin
     seating, shard_tables, kept = dishes, _tables_per_shard(dishes, grid), []
     with Workspace() as work:
         for sweep in range(sampling.burn_in + sampling.samples):
-            reseated = _Sweep(grid, sampling, sweep, shard_tables).reseat(dishes, seating)
+            reseated = Sweep(grid, sampling, sweep, shard_tables).reseat(dishes, seating)
             earlier, seating = seating, work.store(reseated) if sweep < sampling.burn_in else materialize(reseated)
             if 0 < sweep <= sampling.burn_in:
                 work.release(earlier)
@@ -178,7 +178,7 @@ def _tables_per_shard(seating: DataFrame, grid: Grid) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Sweep:
+class Sweep:
     """One Gibbs step. Tiles that share a shard use the same seed for it, and so draw the same variables."""
 
     grid: Grid
@@ -192,8 +192,8 @@ class _Sweep:
         def reseat_tile(parts: pa.Table) -> pa.Table:
             tile, part = parts["tile"][0].as_py(), part_reader(parts)
             context_shard, word_shard = divmod(tile, self.grid.shards)
-            openness = self._openness(context_shard, part("context_tables"))
-            parent = self._parent_probabilities(word_shard, part("word_tables"))
+            openness = self.openness(context_shard, part("context_tables"))
+            parent = self.parent_probabilities(word_shard, part("word_tables"))
 
             pairs = np.cumsum(part("gaps"))
             weights = openness[pairs // self.grid.width] * parent[pairs % self.grid.width]
@@ -209,12 +209,12 @@ class _Sweep:
             .applyInArrow(reseat_tile, _AMOUNTS)
         )
 
-    def _openness(self, shard: int, tables: np.ndarray) -> np.ndarray:
+    def openness(self, shard: int, tables: np.ndarray) -> np.ndarray:
         """A restaurant with T tables has the factor θ(θ + d)(θ + 2d)…, the mean of (d·g)**T for a gamma variable g."""
         discount = self.sampling.discount
         return discount * self._stream(_CONTEXTS, shard).standard_gamma(self.sampling.strength / discount + tables)
 
-    def _parent_probabilities(self, shard: int, customers: np.ndarray) -> np.ndarray:
+    def parent_probabilities(self, shard: int, customers: np.ndarray) -> np.ndarray:
         """A shard's part of a Dirichlet draw, which is made in two steps: the shards' masses, then shares of those."""
         discount = self.sampling.parent_discount
         taken = discount * np.array(self.grid.shard_words)

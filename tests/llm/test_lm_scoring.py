@@ -2,7 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dealflow.llm import lm_scoring, seating, word_ids
 from dealflow.llm.lm_scoring import fit_and_score, query_lm_scores, score_documents
 from dealflow.llm.packed import unpack
-from dealflow.llm.pitman_yor import Sampling
+from dealflow.llm.pitman_yor import Grid, Sampling, Sweep
 from dealflow.llm.seating import draw_tables
 from dealflow.sources.scratch import materialize
 from tests.llm.support import ODD_TEXTS, ascii_lower, frame, prose, with_clashes, words_of
@@ -65,6 +65,36 @@ def test_the_draw_for_crowded_dishes_is_close_to_the_exact_one(monkeypatch, weig
     assert approximate.std() == pytest.approx(exact.std(), rel=0.06, abs=0.1)
 
 
+def test_the_sweeps_converge_to_the_exact_posterior_of_two_restaurants_and_their_parent():
+    customers, sampling = np.array([[5, 2], [3, 4]]), Sampling(0.6, 2, parent_discount=0.5, parent_strength=3)
+
+    def rising(start, step, count):
+        return math.prod(start + step * n for n in range(count))
+
+    def ways(count, tables):
+        alike = (sizes for sizes in seatings_of(count) if len(sizes) == tables)
+        return sum(math.prod(rising(1 - sampling.discount, 1, size - 1) for size in sizes) for sizes in alike)
+
+    def posterior(tables):
+        restaurants = math.prod(rising(sampling.strength, sampling.discount, total) for total in tables.sum(axis=1))
+        parent = math.prod(rising(1 - sampling.parent_discount, 1, total - 1) for total in tables.sum(axis=0))
+        parent /= rising(sampling.parent_strength, 1, tables.sum())
+        return restaurants * parent * math.prod(map(ways, customers.flat, tables.flat))
+
+    states = [np.reshape(tables, (2, 2)) for tables in product(*(range(1, count + 1) for count in customers.flat))]
+    chain = [customers]
+    # Each of the two words is in a shard of its own.
+    for number in range(3000):
+        tables, by_word = chain[-1], chain[-1].sum(axis=0)
+        sweep = Sweep(Grid((1, 1), 1), sampling, number, by_word)
+        parent = [sweep.parent_probabilities(shard, by_word[[shard]]) for shard in range(2)]
+        weights = np.outer(sweep.openness(0, tables.sum(axis=1)), parent).ravel()
+        drawn = draw_tables(customers.ravel(), weights, sampling.discount, np.random.default_rng(number))
+        chain.append(drawn.reshape(2, 2))
+    expected = np.average(states, axis=0, weights=list(map(posterior, states)))
+    assert np.mean(chain[10:], axis=0) == pytest.approx(expected, abs=0.08)
+
+
 def stored_amounts(table, model):
     """A model table's amount for each pair of word ids."""
     grid, dishes, rows = model.grid, model.dishes.toArrow().sort_by("tile"), table.toArrow().sort_by("tile")
