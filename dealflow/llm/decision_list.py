@@ -70,7 +70,8 @@ def learn_decision_list(features: Examples, positive: np.ndarray) -> DecisionLis
         covered = remaining & _covers(rule, features)
         if positive[covered].sum() < max(MIN_SUPPORT, MIN_PRECISION * covered.sum()):
             break
-        rules.append(rule)
+        # A later limit on the same side of a feature is tighter, and so stands for the earlier one too.
+        rules.append(tuple({(condition.feature, condition.above): condition for condition in rule}.values()))
         remaining &= ~covered
     return DecisionList(tuple(rules))
 

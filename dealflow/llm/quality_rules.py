@@ -21,7 +21,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     """Learn rules that reject documents like those with ``quality`` 0 in ``labels``.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of ``doc_id``. That bounds both the
-    ids that are broadcast and the rows of statistics that are collected.
+    ids that are broadcast and the rows of statistics that are collected. Those that fail the fixed rules are left
+    out, as the learned ones will never have to judge their like.
 
     Labels that are null, contradict each other or name no document are ignored, and a repeated row counts
     once. Without labels of both kinds there are no rules.
@@ -33,7 +34,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
 
     features = _features()
     described = with_text_statistics(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    examples = described.select(draw.alias("draw"), "bad", F.array(*features.values()).alias("values")).distinct()
+    passing = described.where(~_fails_fixed_rules())
+    examples = passing.select(draw.alias("draw"), "bad", F.array(*features.values()).alias("values")).distinct()
     rows = examples.orderBy("draw", "values").take(max_examples)
 
     values = np.array([row["values"] for row in rows], float).reshape(-1, len(features))
@@ -46,12 +48,16 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     Every row is judged by its own ``text``, so repeated rows and nulls in other columns stay as they are. A null
     or empty text has no words and fails. Input columns named like the added ones are replaced.
     """
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    verdicts = {"base_failed": (F.col("n_words") < MIN_WORDS) | repetitive, "rule": rules.first_match(_features())}
+    verdicts = {"base_failed": _fails_fixed_rules(), "rule": rules.first_match(_features())}
     judged = with_text_statistics(docs).withColumns(verdicts)
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def _fails_fixed_rules() -> Column:
+    n_words = F.col("n_words")
+    return (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
+
+
 def _features() -> dict[str, Column]:
     """What a rule may test. These are ratios, so that a rule means the same for short and long documents."""
 

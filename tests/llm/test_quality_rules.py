@@ -78,11 +78,11 @@ def test_noise_and_ties_yield_no_rules():
 def test_rules_hold_on_documents_they_were_not_learned_from(spark):
     docs, labels = (read_corpus_table(spark, sample_folder("sf0.1"), name) for name in ("documents", "labels"))
     rules = learn_quality_rules(docs, labels.where("doc_id % 4 > 0"), max_examples=1500)
-    held_out = rows_of(judge_quality(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), rules), "quality", "rule")
-    outcomes = Counter((quality, rule is None) for quality, rule in held_out)
+    judged = judge_quality(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"), rules)
+    outcomes = Counter(rows_of(judged.where("NOT base_failed"), "quality", "kept"))
 
     assert outcomes[1, False] < 0.01 * outcomes[1, True]
-    assert outcomes[0, False] + outcomes[1, True] > 0.94 * len(held_out)
+    assert outcomes[0, True] < 0.05 * outcomes[0, False]
 
 
 def test_unusable_labels_and_empty_tables_leave_only_the_fixed_rules(spark):
