@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions.columns import ColumnOrName
-from dealflow.llm.batches import lists_of, offsets_of, text_slices
+from dealflow.llm.batches import in_small_batches, lists_of, offsets_of, text_slices
 from dealflow.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, load_piece_model
 from dealflow.llm.prefix_table import PrefixEncoder
 from dealflow.llm.tables import read_corpus_table
@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     Every row is encoded by itself, repeated or not; a null or empty text gives only the end id. Input columns
     named like the two added ones are replaced.
     """
-    encoded = docs.withColumn("ids", encode_pieces("text", model, add_end=True))
+    encoded = in_small_batches(docs).withColumn("ids", encode_pieces("text", model, add_end=True))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
