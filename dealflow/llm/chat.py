@@ -104,7 +104,7 @@ def format_conversations(
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
     section = F.floor(F.col("turn") / turns_per_part).alias("section")
-    texts = (or_empty(name).alias(name) for name in ("role", "text"))
+    texts = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text"))
     rows = in_small_batches(turns).select(F.col("conv_id").cast("bigint"), section, "turn", *texts)
 
     conversation = Window.partitionBy("conv_id")

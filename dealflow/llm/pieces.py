@@ -38,7 +38,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def encode_pieces(text: ColumnOrName, model: PieceModel, add_start: bool = False, add_end: bool = False) -> Column:
-    """The ids of a text, with null read as empty. Strings such as ``</s>`` in it are ordinary text."""
+    """The ids of a text, with null read as empty and broken UTF-8 as U+FFFD. ``</s>`` in it is ordinary text."""
     before, after = [model.start_id] * add_start, [model.end_id] * add_end
     if any(id_ not in range(len(model.pieces)) for id_ in before + after):
         raise ValueError("the model has no such start or end id")
@@ -50,7 +50,7 @@ def encode_pieces(text: ColumnOrName, model: PieceModel, add_start: bool = False
                 yield encode_slice(texts[part])
 
     # Marked so, the function isn't copied into each expression that uses its result.
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(F.make_valid_utf8(text))
 
 
 def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:

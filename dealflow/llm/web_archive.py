@@ -67,7 +67,7 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _as_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     is_revisit = F.col("original").isNotNull()
-    url = F.coalesce("url", F.lit("about:blank"))
+    url = F.coalesce(F.make_valid_utf8("url"), F.lit("about:blank"))
     headers = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id("page_id"),

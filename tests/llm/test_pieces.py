@@ -55,6 +55,11 @@ def test_start_and_end_ids_are_optional(spark, model, library):
     ]
 
 
+def test_a_byte_that_is_not_utf8_is_read_as_the_replacement_character(spark, model, library):
+    broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
+    assert rows_of(encode_documents(broken, model).select("ids")) == [(library.encode("a\ufffdb", add_eos=True),)]
+
+
 def test_any_ids_decode_as_in_the_library(spark, model, library):
     draw = random.Random(9)
     choices = [0, 1, 2, 259, 264, 28705, 28708, *(3 + byte for byte in "▁é🙂 ?".encode() + b"\xc0\xed\xa0\xff")]
