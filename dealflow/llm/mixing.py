@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dealflow.llm.columns import join_null_safe, restore, set_aside, words
 from dealflow.llm.tables import read_corpus_table
+from dealflow.operators.joins import lookup
 from dealflow.sources.scratch import Workspace, materialize
 
 _BLOCK_KEY = ("source", "block")
@@ -69,10 +70,13 @@ def mix_sources(docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE, tokens: Col
         sized = work.store(sized.select(*_BLOCK_KEY, "draw", "tokens"))
         blocks = work.store(_total_tokens(sized, *_BLOCK_KEY))
         weights = temperature_weights(work.store(_total_tokens(blocks, "source")), mixture)
-        plan = materialize(_plan_blocks(sized, blocks, weights, mixture.seed))
+        plan = materialize(_plan_sources(sized, blocks, weights, mixture.seed))
 
-    planned = join_null_safe(_with_blocks(set_aside(docs, "doc_id", "text", "source"), mixture), plan, _BLOCK_KEY)
-    copies = F.col("whole_epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    # Spelled as JSON, a null source equals itself.
+    key = F.to_json(F.struct("source"))
+    rows = _with_blocks(set_aside(docs, "doc_id", "text", "source"), mixture).withColumn("key", key)
+    planned = lookup(rows, plan.withColumn("key", key).drop("source"), "key", spread_by="draw")
+    copies = F.col("whole_epochs") + F.when(_order_in_last_epoch(mixture.seed) <= F.col("last_taken"), 1).otherwise(0)
     drawn = planned.where(copies > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
     position = (F.col("epoch") + _place_in_epoch("epoch", mixture.seed)) / F.col("epochs")
     return restore(drawn.withColumn("position", position), docs, "epoch", "position", "weight", "exponent")
@@ -147,24 +151,32 @@ def _place_in_epoch(epoch: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *_BLOCK_KEY, epoch) / 2.0**64 + 0.5
 
 
-def _plan_blocks(sized: DataFrame, blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
-    """Per block: its source's ``whole_epochs``, and the ``last_draw`` that is taken once more, if any is."""
+def _order_in_last_epoch(seed: int) -> Column:
+    return F.struct(_place_in_epoch("whole_epochs", seed).alias("place"), "block", "draw")
+
+
+def _plan_sources(sized: DataFrame, blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
+    """Per source: its ``whole_epochs``, and where one more pass ends as ``last_taken``, if that takes anything.
+
+    The end is found among the blocks' totals first, and then among the documents of the one block that it lies in.
+    """
     quotas = weights.selectExpr(
         "source", "exponent", "weight", "epochs", "quota DIV tokens AS whole_epochs", "quota % tokens AS rest"
     )
     permuted = Window.partitionBy("source").orderBy(_place_in_epoch("whole_epochs", seed), "block")
     room = F.col("rest") - (F.sum("tokens").over(permuted) - F.col("tokens"))
-    filled = join_null_safe(blocks, quotas, ("source",)).withColumn("room", room)
-    reached, fits = F.col("room") > 0, F.col("tokens") <= F.col("room")
+    reached = join_null_safe(blocks, quotas, ("source",)).withColumn("room", room).where(F.col("room") > 0)
+    fits = F.col("tokens") <= F.col("room")
+    whole_blocks = reached.where(fits).withColumn("draw", F.lit(2**63 - 1))
 
-    cut = join_null_safe(sized, filled.where(reached & ~fits).select(*_BLOCK_KEY, "room"), _BLOCK_KEY)
+    of_block = (*_BLOCK_KEY, "whole_epochs", "room")
+    in_cut_block = join_null_safe(sized, reached.where(~fits).select(*of_block), _BLOCK_KEY)
     so_far = F.sum("tokens").over(Window.partitionBy(*_BLOCK_KEY).orderBy("draw"))
-    taken = _total_tokens(cut, *_BLOCK_KEY, "room", "draw").withColumn("tokens", so_far).where(fits)
-    cuts = taken.groupBy(*_BLOCK_KEY).agg(F.max("draw").alias("last_draw"))
+    documents = _total_tokens(in_cut_block, *of_block, "draw").withColumn("tokens", so_far).where(fits)
 
-    last_draw = F.when(reached & fits, 2**63 - 1).otherwise(F.col("last_draw"))
-    plan = join_null_safe(filled, cuts, _BLOCK_KEY, "left").withColumn("last_draw", last_draw)
-    return plan.drop("tokens", "rest", "room")
+    taken = whole_blocks.select(*documents.columns).union(documents)
+    ends = taken.groupBy("source").agg(F.max(_order_in_last_epoch(seed)).alias("last_taken"))
+    return join_null_safe(quotas.drop("rest"), ends, ("source",), "left")
 
 
 def query_mix_sources(spark: SparkSession, folder: str) -> DataFrame:
