@@ -21,14 +21,17 @@ MAX_GAP = 200
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of string to look for. The pattern's only group is the span, and it ends where the match ends."""
+    """A kind of string to look for. The pattern's only group is the value, and it ends where the match ends.
+
+    The span of a strong kind is its whole match, and that of a weak kind only the value.
+    """
 
     name: str
     role: str
     pattern: str
     # A weak kind is reported only near a part with one of these roles.
     partners: tuple[str, ...] = ()
-    # Shorter spans are dropped, though their text is used up.
+    # Matches with a shorter value are dropped, though their text is used up.
     min_length: int = 1
 
 
@@ -69,11 +72,13 @@ WEAK_CONTEXT = (
 _SCOPE_END = Kind("scope_end", "none", r"(\n[\x20\t]*+(?:---++|\[[^\]\n]{1,80}\])?[\x20\t\r]*+)(?=\n)")
 _KINDS = (*STRONG_KINDS, *WEAK_SECRETS, *WEAK_CONTEXT, _SCOPE_END)
 _SCOPE = (*DOCUMENT_KEY, "scope")
+_OFFSETS = ("start", "value_start", "end")
 
 
 def find_credentials(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
-    """One row ``(doc_id, row_hash, scope, kind, role, start, end)`` per finding, in code points, end exclusive.
+    """One row ``(doc_id, row_hash, scope, kind, role, start, value_start, end)`` per finding.
 
+    Offsets are in code points, with the end exclusive. To redact a finding, replace it from ``value_start`` on.
     Strong kinds are always reported. A weak secret needs an identifier or endpoint within ``max_gap`` characters
     in its scope, and a weak identifier or endpoint needs a reported secret there. A weak span inside a strong
     one is left out. Null and empty texts have no findings, and rows with equal id and text are reported once.
@@ -87,13 +92,11 @@ def find_credentials(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
 
 
 def with_credential_spans(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
-    """Add ``spans``: each row's findings as ``(kind, start, end)``, by start and then in the order of the kinds.
+    """Add ``spans``: each row's findings as ``(kind, start, value_start, end)``, by start and then by kind.
 
     Every row stays, with an empty list if nothing is found. An input column named ``spans`` is replaced.
     """
-    finding = F.struct("start", _kind_order(), "kind", "end")
-    in_order = F.sort_array(F.collect_list(finding))
-    spans = F.transform(in_order, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    spans = _in_order(F.collect_list(F.struct("kind", *_OFFSETS)), "start")
     found = find_credentials(docs, max_gap).groupBy(*DOCUMENT_KEY).agg(spans.alias("spans"))
     paired = join_null_safe(with_row_hash(set_aside(docs, "doc_id", "text")), found, DOCUMENT_KEY, "left")
     return restore(paired.withColumn("spans", F.coalesce("spans", F.array())), docs, "spans")
@@ -103,50 +106,60 @@ def _among(kinds: tuple[Kind, ...]) -> Column:
     return F.col("kind").isin([kind.name for kind in kinds])
 
 
-def _kind_order() -> Column:
-    return F.array_position(F.lit([kind.name for kind in _KINDS]), F.col("kind"))
+def _in_order(spans: Column, offset: str) -> Column:
+    """Spans sorted by one of their offsets, and then in the order in which the kinds are listed."""
+    kinds = F.lit([kind.name for kind in _KINDS])
+
+    def keyed(span: Column) -> Column:
+        return F.struct(span[offset], F.array_position(kinds, span["kind"]), span.alias("span"))
+
+    return F.sort_array(F.transform(spans, keyed))["span"]
 
 
 def _match(texts: DataFrame) -> DataFrame:
-    """One row per match: its span's ``length``, and how far its end lies beyond that of the match before.
+    """One row per match: its length and its value's, and how far its end lies beyond that of the match before.
 
     Texts with neither a strong match nor a possible secret aren't searched for the other kinds.
     """
 
-    def spans_of(kind: Kind) -> Column:
+    def values_of(kind: Kind) -> Column:
         return F.regexp_extract_all("text", F.lit(kind.pattern), 1)
 
-    def measured(kind: Kind, spans: Column) -> Column:
+    def measured(kind: Kind, values: Column) -> Column:
         matches, gaps = F.regexp_extract_all("text", F.lit(kind.pattern), 0), F.split("text", kind.pattern)
         return F.transform(
-            F.arrays_zip(spans.alias("span"), matches.alias("match"), gaps.alias("gap")),
+            F.arrays_zip(values.alias("value"), matches.alias("match"), gaps.alias("gap")),
             lambda found, ordinal: F.struct(
                 F.lit(kind.name).alias("kind"),
                 ordinal.alias("ordinal"),
-                F.length(found["span"]).alias("length"),
+                F.length(found["match"]).alias("length"),
+                F.length(found["value"]).alias("value_length"),
                 (F.length(found["gap"]) + F.length(found["match"])).alias("advance"),
             ),
         )
 
     leading = (*STRONG_KINDS, *WEAK_SECRETS)
-    searched = texts.withColumn("spans", once(F.array(*map(spans_of, leading))))
-    suspect = searched.where(F.size(F.flatten("spans")) > 0)
+    searched = texts.withColumn("values", once(F.array(*map(values_of, leading))))
+    suspect = searched.where(F.size(F.flatten("values")) > 0)
     matches = F.concat(
         *(
-            F.when(F.size(F.col("spans")[place]) > 0, measured(kind, F.col("spans")[place])).otherwise(F.array())
+            F.when(F.size(F.col("values")[place]) > 0, measured(kind, F.col("values")[place])).otherwise(F.array())
             for place, kind in enumerate(leading)
         ),
-        *(measured(kind, spans_of(kind)) for kind in (*WEAK_CONTEXT, _SCOPE_END)),
+        *(measured(kind, values_of(kind)) for kind in (*WEAK_CONTEXT, _SCOPE_END)),
     )
-    # The text after a kind's last match makes one more entry, which has no span.
+    # The text after a kind's last match makes one more entry, which has no match.
     return suspect.select(*DOCUMENT_KEY, F.inline(matches)).where(F.col("length").isNotNull()).distinct()
 
 
 def _locate(matches: DataFrame) -> DataFrame:
     """Turn the matches' lengths into offsets, and number the scopes of each document."""
     end = F.sum("advance").over(Window.partitionBy(*DOCUMENT_KEY, "kind").orderBy("ordinal"))
-    placed = matches.repartition(*DOCUMENT_KEY).withColumns({"start": end - F.col("length"), "end": end})
-    long_enough = placed.where(F.col("length") >= translate("kind", {kind.name: kind.min_length for kind in _KINDS}))
+    value_length = F.col("value_length")
+    length = F.when(_among(STRONG_KINDS), F.col("length")).otherwise(value_length)
+    offsets = dict(zip(_OFFSETS, (end - length, end - value_length, end), strict=True))
+    placed = matches.repartition(*DOCUMENT_KEY).withColumns(offsets)
+    long_enough = placed.where(value_length >= translate("kind", {kind.name: kind.min_length for kind in _KINDS}))
 
     so_far = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
     scoped = long_enough.withColumns(
@@ -157,7 +170,7 @@ def _locate(matches: DataFrame) -> DataFrame:
         }
     )
     stands_alone = _among((*WEAK_SECRETS, *WEAK_CONTEXT)) & (F.col("end") > F.col("strong_until"))
-    return scoped.where(_among(STRONG_KINDS) | stands_alone).select(*_SCOPE, "kind", "role", "start", "end")
+    return scoped.where(_among(STRONG_KINDS) | stands_alone).select(*_SCOPE, "kind", "role", *_OFFSETS)
 
 
 def _near_a_partner(candidates: DataFrame, others: DataFrame, max_gap: int) -> DataFrame:
@@ -188,12 +201,14 @@ def query_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def only(*kinds: Kind) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin([kind.name for kind in kinds]))
 
-    def as_text(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+    def as_text(spans: Column, start: str) -> Column:
+        listed = F.transform(_in_order(spans, start), lambda span: F.concat_ws(":", span.kind, span[start], span.end))
+        return F.concat_ws(",", listed)
 
     return with_credential_spans(read_corpus_table(spark, folder, "documents")).select(
         "doc_id",
         *(F.size(only(kind)).cast("bigint").alias(f"n_{kind.name}") for kind in STRONG_KINDS),
-        F.sha2(as_text(only(*STRONG_KINDS)), 256).alias("base_sha256"),
-        as_text(F.col("spans")).alias("spans"),
+        F.sha2(as_text(only(*STRONG_KINDS), "start"), 256).alias("base_sha256"),
+        as_text(F.col("spans"), "start").alias("spans"),
+        as_text(F.col("spans"), "value_start").alias("value_spans"),
     )

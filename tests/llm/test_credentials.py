@@ -41,7 +41,7 @@ def strong_spans(text):
     assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assigned}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -58,7 +58,7 @@ def test_strong_findings_equal_a_plain_search(spark, tmp_path):
 
     scan = query_secret_scan(spark, str(tmp_path))
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(scan))
-    for (_, *counts, digest, spans), text in zip(rows_of(scan), texts, strict=True):
+    for (_, *counts, digest, spans, _), text in zip(rows_of(scan), texts, strict=True):
         expected = strong_spans(text)
         assert counts == [sum(span.startswith(kind) for span in expected) for kind in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(",".join(expected).encode()).hexdigest()
@@ -71,7 +71,7 @@ def test_weak_parts_are_reported_only_beside_their_partners(spark):
     found = with_credential_spans(with_clashes(frame(spark, rows), "row_hash kind start spans")).toArrow()
     assert found.num_rows == len(rows)
     for row in found.to_pylist():
-        parts = [(span["kind"], row["text"][span["start"] : span["end"]]) for span in row["spans"]]
+        parts = [(span["kind"], row["text"][span["value_start"] : span["end"]]) for span in row["spans"]]
         assert parts == CASES.get(row["text"], [])
     assert_passed_through(found, "row_hash kind start")
 
