@@ -17,6 +17,7 @@ from dealflow.catalog import sql_for
 from dealflow.leads.scoring import ModelScorer, SavedAnswers, checksum_model
 from dealflow.leads.writeback import StoredContacts
 from dealflow.plans.lead_flow import LeadFlow
+from dealflow.session import temporary_settings
 from dealflow.sources.scratch import materialize
 from dealflow.streaming import leads, live_views, monitors
 from dealflow.streaming.polling import Polling
@@ -175,7 +176,7 @@ def test_a_running_flow_picks_up_new_accounts_and_contacts(spark, lead_feed, tmp
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", ["funnel", "queue", "writeback", "enrich"])
-def test_a_small_batch_is_read_once_and_reads_little_of_a_large_store(spark, run, tmp_path, target, job):
+def test_a_small_batch_is_read_once_and_reads_little_of_a_store_of_forty_files(spark, run, tmp_path, target, job):
     stored, spread = 400_000, random.Random(1).sample(range(400_000), 30)
     numbered = spark.range(stored).selectExpr("id", "sha1(string(id)) AS text")
     deals = numbered.selectExpr(
@@ -203,7 +204,8 @@ def test_a_small_batch_is_read_once_and_reads_little_of_a_large_store(spark, run
 
             return super().for_each_batch(stream, metered, checkpoint)
 
-    assert run(start, feed, polling=Metered()) == [30]
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert run(start, feed, polling=Metered(partitions=4)) == [30]
     assert 0 < read_by_batch[0] < 0.02 * stored
 
 
