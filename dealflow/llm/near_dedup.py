@@ -1,8 +1,8 @@
 """Grouping documents that are near copies of each other.
 
 1. Documents with the same shingle set become one *node*, so exact copies cost nothing further.
-2. Nodes that share a band of their min-max signatures are candidates. The lowest node of each such bucket is its
-   *pivot*, and all buckets of one pivot make its *star*. Each node is compared with the pivots of its stars only.
+2. Nodes that share a band of their min-max signatures are candidates. The most central node of each such bucket
+   is its *pivot*, and all buckets of one pivot make its *star*. Each node is compared with its pivots only.
 3. Where that leaves a star in several groups, the missing comparisons between those groups are made too. Nodes
    that provably can't match anything outside their group drop out first, which disposes of documents that merely
    share a passage.
@@ -19,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealflow.llm.batches import in_small_batches, offsets_of, record_batches
@@ -98,11 +98,18 @@ def _one_node_per_set(sketches: DataFrame) -> DataFrame:
 
 
 def _stars(nodes: DataFrame, work: Workspace) -> DataFrame:
-    """``(pivot, node, n_shingles)`` for every node of every bucket that holds several, the pivot included."""
+    """``(pivot, node, n_shingles)`` for every node of every bucket that holds several, the pivot included.
+
+    The node whose buckets are fullest counts as the most central. Among edited copies of a text that is the least
+    edited one, which matches most of the others and draws them into a single star.
+    """
     buckets = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    spans = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    pivots = work.store(spans.where("size > 1").drop("size"))
-    return lookup(buckets, pivots, "bucket", spread_by="node").select("pivot", "node", "n_shingles").distinct()
+    sizes = work.store(buckets.groupBy("bucket").count().where("count > 1"))
+    centrality = F.sum("count").over(Window.partitionBy("node"))
+    members = work.store(lookup(buckets, sizes, "bucket", spread_by="node").withColumn("centrality", centrality))
+    pivot = F.min_by("node", F.struct(-F.col("centrality"), "node")).alias("pivot")
+    pivots = work.store(members.groupBy("bucket").agg(pivot))
+    return lookup(members, pivots, "bucket", spread_by="node").select("pivot", "node", "n_shingles").distinct()
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -133,16 +140,20 @@ def _across_groups(rows: DataFrame, key: str, work: Workspace) -> DataFrame:
 def _open_comparisons(members: DataFrame, sets: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """What is left to compare in each star: as ``probes`` the nodes outside its largest group, against all nodes.
 
-    A node needs ``percent`` of its shingles in any partner. If all other groups together don't have that many of
-    them, it takes no further part.
+    A node can't share more with a partner than it does with all other groups together. If that wouldn't be enough
+    even for the smallest partner that a star offers, the node takes no further part there.
     """
     unsettled = work.store(_across_groups(work.store(members), "pivot", work))
     owners = sets.join(unsettled.select("node", "group", "n_shingles").distinct(), "node")
     shingles = work.store(owners).select("node", "group", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = _across_groups(shingles, "shingle", work).groupBy("node", "n_shingles").count()
     viable = shared.where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
+    hopeful = work.store(unsettled.join(viable.select("node", "count"), "node"))
+    smallest = work.store(hopeful.groupBy("pivot").agg(F.min("n_shingles").alias("smallest")))
+    least_union = F.col("n_shingles") + F.col("smallest") - F.col("count")
+    sized = lookup(hopeful, smallest, "pivot", spread_by="node")
+    targets = work.store(sized.where(100 * F.col("count") >= similarity.percent * least_union).select(*members.columns))
 
-    targets = work.store(unsettled.join(viable, "node", "left_semi"))
     sizes = targets.groupBy("pivot", "group").count()
     stars = sizes.groupBy("pivot").agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
     mixed = lookup(targets, work.store(stars.where("groups > 1")), "pivot", spread_by="node")

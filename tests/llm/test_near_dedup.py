@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from dealflow.llm import near_dedup
 from dealflow.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, query_near_duplicates
@@ -44,11 +45,18 @@ def edited(text, edits, draw):
     return " ".join(words)
 
 
+def one_star_around_any_node(nodes, _work):
+    """The worst that banding could do: it leaves nearly all links to the comparisons between groups."""
+    return nodes.select(F.lit(nodes.first().node).cast("bigint").alias("pivot"), "node", "n_shingles")
+
+
 @pytest.mark.usefixtures("as_if_large")
-def test_groups_equal_comparing_every_pair(spark, monkeypatch):
+@pytest.mark.parametrize("stars", [near_dedup._stars, one_star_around_any_node])
+def test_groups_equal_comparing_every_pair(spark, monkeypatch, stars):
     monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 3000)
+    monkeypatch.setattr(near_dedup, "_stars", stars)
     draw = random.Random(11)
-    # Copies of copies drift apart, so many links lie near the threshold and most don't involve a bucket's pivot.
+    # Copies of copies drift apart, so many links lie near the threshold.
     family = [prose("family", 150)]
     for _ in range(150):
         family.append(edited(draw.choice(family), draw.randint(2, 5), draw))
@@ -62,6 +70,20 @@ def test_groups_equal_comparing_every_pair(spark, monkeypatch):
     assert rows_of(groups.drop("row_hash")) == brute_force(texts)
 
 
+def test_many_edited_copies_of_one_text_need_hardly_any_comparisons_among_themselves(spark, monkeypatch):
+    confirm, probes = near_dedup._confirmed_links, []
+
+    def counting(members, *arguments):
+        probes.append(members.where("probes").count())
+        return confirm(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
+    draw, original = random.Random(12), prose("original", 150)
+    texts = [*(edited(original, draw.randint(1, 8), draw) for _ in range(600)), original]
+    assert rows_of(near_duplicate_groups(frame(spark, enumerate(texts))).drop("row_hash")) == brute_force(texts)
+    assert probes[-1] < 10
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(5, prose(1, 60)), (5, prose(1, 60)), (5, prose(1, 61)), (None, prose(1, 62)), (5, prose(2, 60))]
     rows += [(None, prose(3, 60)), (None, prose(3, 61)), (6, None), (7, None), (7, None)]
