@@ -99,6 +99,7 @@ def format_conversations(
 
     A null role or text is empty. Rows that tie on ``turn`` go by role and then text, null turns come last, and a
     repeated row is rendered each time. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
+    No text is ever cut short, and an empty table gives an empty one.
     """
     chat_format.compile()
     if turns_per_part < 1:

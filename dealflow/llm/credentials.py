@@ -82,6 +82,7 @@ def find_credentials(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     Strong kinds are always reported. A weak secret needs an identifier or endpoint within ``max_gap`` characters
     in its scope, and a weak identifier or endpoint needs a reported secret there. A weak span inside a strong
     one is left out. Null and empty texts have no findings, and rows with equal id and text are reported once.
+    Texts of any length are searched whole, other columns are ignored, and an empty table gives an empty one.
     """
     if max_gap < 1:
         raise ValueError("max_gap must be at least 1")

@@ -44,7 +44,8 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_first
     ``keep_bitmap`` has one bit per line, first line in the highest bit, compressed with zlib.
 
     A null or empty text is one blank line. Rows with equal id and text are one document, however often they
-    are repeated. Different texts are different documents even if their ids are equal or null.
+    are repeated. Different texts are different documents even if their ids are equal or null. Texts of any length
+    are read whole, other columns are ignored, and an empty table gives an empty one.
     """
     if min_documents < 1:
         raise ValueError("min_documents must be at least 1")

@@ -59,6 +59,7 @@ def score_documents(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     Tokens are the words of the whole text, with A-Z in lower case, and one end token; a null or empty text has
     only that. ``n_known`` of the ``n_tokens`` occur in training. ``score`` is the model's log10 probability of
     the text and ``perplexity`` its per-token form; ``unigram_score`` is that of add-half word counts, to compare.
+    A text longer than a chunk is still scored whole, and an empty table gives an empty one.
     """
     with releasing_shuffles(docs.sparkSession), Workspace() as work:
         encoded = work.store(model.vocabulary.encode(work.store(tokenize(docs, F.lit(False)))))

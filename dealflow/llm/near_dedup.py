@@ -47,7 +47,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPY) -
 
     A text that is null or has no words is linked with nothing. Repeated rows get the same result. Rows that
     share only their id are separate documents, of which one at most is kept per group. A null id counts as
-    the highest, so it stands only for a group that has no other.
+    the highest, so it stands only for a group that has no other. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives an empty one.
     """
     with releasing_shuffles(docs.sparkSession), Workspace() as work:
         texts = in_small_batches(keyed_texts(docs))

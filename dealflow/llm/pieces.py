@@ -30,8 +30,9 @@ def default_piece_model(folder: str | None = None) -> PieceModel:
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``, each whole ``text`` encoded and followed by the end id, and their number ``n_tokens``.
 
-    Every row is encoded by itself, repeated or not; a null or empty text gives only the end id. Input columns
-    named like the two added ones are replaced.
+    Every row is encoded by itself, repeated or not, and no text is cut short; a null or empty one gives only the
+    end id. Of merges that tie, the leftmost comes first. Input columns named like the two added ones are replaced,
+    the others pass through, and an empty table gives an empty one.
     """
     encoded = in_small_batches(docs).withColumn("ids", encode_pieces("text", model, add_end=True))
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))

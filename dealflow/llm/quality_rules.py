@@ -45,8 +45,9 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
 def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """Add each text's statistics, ``base_failed``, the first learned rule that it breaks as ``rule``, and ``kept``.
 
-    Every row is judged by its own ``text``, so repeated rows and nulls in other columns stay as they are. A null
-    or empty text has no words and fails. Input columns named like the added ones are replaced.
+    Every row is judged by its own whole ``text``, however long, so repeated rows and nulls in other columns stay
+    as they are. A null or empty text has no words and fails. Input columns named like the added ones are replaced,
+    and an empty table gives an empty one.
     """
     verdicts = {"base_failed": _fails_fixed_rules(), "rule": rules.first_match(_features())}
     judged = with_text_statistics(docs).withColumns(verdicts)

@@ -29,6 +29,7 @@ def archive_pages(
 
     A null ``html`` is an empty payload, and a null ``url`` becomes ``about:blank``. A null id counts as the
     lowest. Rows with equal id and payload each get a record, of the same type and under the same record id.
+    Payloads of any length are stored whole, and an empty table gives an empty folder, which reads as no records.
     """
     rows = pages.select(F.col("page_id").cast("bigint"), "url", or_empty("html").cast("binary").alias("payload"))
     rows = rows.withColumn("sha1", F.sha1("payload"))
