@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, remove common lines and near copies, mix the sources, and encode.
 
 Each stage takes the documents that the one before kept. All but the last return the columns that they were given.
-Nulls, empty texts and repeated rows are treated as each stage's operator describes, and no documents give none.
+Texts of any length are processed whole, extra columns pass through, and an empty table gives an empty one.
 
 Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``, where ``TABLES`` holds ``documents`` and ``labels``.
 """
@@ -23,29 +23,41 @@ from dealflow.sources.scratch import Workspace, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules reject, or those learned from the folder's ``labels``."""
+    """Drop the documents that the fixed rules reject, or those learned from the folder's ``labels``.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     rules = learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels"))
     return restore(judge_quality(set_aside(docs, "text"), rules).where("kept"), docs)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines found in ten documents or more, and count ``n_chars`` anew. Every document stays."""
+    """Remove the lines found in ten documents or more, and count ``n_chars`` anew. Every document stays.
+
+    A null text stays null, one without other lines becomes empty, and a repeated row counts as one document.
+    """
     cleaned = drop_common_lines(set_aside(docs, "doc_id", "text", "n_chars"))
     return restore(cleaned.withColumn("n_chars", F.length("text").cast("bigint")), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near copies."""
+    """Keep the document with the lowest id of each group of near copies.
+
+    A repeated row stays once, a null id counts as the highest, and texts without words are groups of their own.
+    """
     return drop_near_duplicates(docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones. A document is returned once for each time it is used."""
+    """Thin out large sources and repeat small ones. A document is returned once for each time it is used.
+
+    A null source is a source of its own, one without any words is left out, and repeated rows each count.
+    """
     return restore(mix_sources(set_aside(docs, "doc_id", "text", "source")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its token ``ids`` and their number."""
+    """Replace each text with its token ``ids`` and their number. A null or empty text gives only the end id."""
     return encode_documents(docs, default_piece_model()).drop("text")
 
 
