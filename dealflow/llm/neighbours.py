@@ -25,7 +25,7 @@ from dealflow.sources.scratch import materialize
 
 NEIGHBOURS = 20
 SEARCH_WIDTH = 128
-QUERIES_PER_BLOCK = 1024
+QUERIES_PER_BLOCK = 4096
 SHARD_VECTORS = 8192
 
 _NODE = (

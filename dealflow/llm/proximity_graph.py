@@ -12,12 +12,15 @@ import numpy as np
 from dealflow.llm.batches import run_bounds
 
 _SEARCHES_AT_ONCE = 256
+_EXPANSIONS_PER_STEP = 4
 _PRUNED_CELLS_AT_ONCE = 2**22
+# An empty place in a beam. It sorts last, and reads as the node -1, expanded already.
+_VACANT = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Vectors, each one's out-neighbours, and the node at which searches begin."""
+    """Single-precision vectors, each one's out-neighbours, and the node at which searches begin."""
 
     vectors: np.ndarray
     edges: np.ndarray
@@ -82,33 +85,50 @@ def robust_prune(
 
 
 def _beam_search(graph: Graph, targets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Expand each beam's best unexpanded node until none is left. Gives the beams and all nodes expanded."""
-    nodes = np.full((len(targets), width), -1, np.int32)
-    costs = np.full(nodes.shape, np.inf, np.float32)
-    # The last column answers for the padding.
-    seen, expanded = np.zeros((2, len(targets), len(graph.vectors) + 1), bool)
-    seen[:, -1] = expanded[:, -1] = True
+    """Expand each beam's best unexpanded nodes until none is left. Gives the beams and all nodes expanded."""
+    beams = np.full((len(targets), width), _VACANT)
+    # For each search, first the padding and then each node: the place at which it was first offered, from 1.
+    stride = len(graph.vectors) + 1
+    seen = np.zeros(len(targets) * stride, np.uint16)
+    seen[::stride] = 1
 
     active, offered, passed = np.arange(len(targets)), np.full((len(targets), 1), graph.entry), []
     while len(active):
-        row, column = np.nonzero(~seen[active[:, None], offered])
-        searches, fresh = active[row], offered[row, column]
-        seen[searches, fresh] = True
-        offered_costs = np.full(offered.shape, np.inf, np.float32)
-        offered_costs[row, column] = -np.einsum("nd,nd->n", graph.vectors.take(fresh, 0), targets.take(searches, 0))
-
-        pooled_costs, pooled = np.hstack([costs[active], offered_costs]), np.hstack([nodes[active], offered])
-        best = np.argsort(pooled_costs, axis=1, kind="stable")[:, :width]
-        best += np.arange(len(active))[:, None] * pooled.shape[1]
-        nodes[active], costs[active] = pooled.take(best), pooled_costs.take(best)
-
-        due = nodes[active, expanded[active[:, None], nodes[active]].argmin(axis=1)]
-        going = ~expanded[active, due]
-        active, due = active[going], due[going]
-        expanded[active, due] = True
-        passed.append(np.full(len(targets), -1, np.int32))
-        passed[-1][active], offered = due, graph.edges[due]
-    return nodes, np.stack(passed, axis=1)
+        cells = (offered + (active * stride + 1)[:, None]).ravel()
+        fresh = np.flatnonzero(seen.take(cells) == 0)
+        cells, places = cells[fresh], fresh % offered.shape[1] + 1
+        seen[cells] = places
+        fresh = fresh[seen.take(cells) == places]
+
+        nodes, searches = offered.take(fresh), active[fresh // offered.shape[1]]
+        products = np.einsum("nd,nd->n", graph.vectors.take(nodes, axis=0), targets.take(searches, axis=0))
+        entries = np.full(offered.shape, _VACANT)
+        entries.put(fresh, _entries(products, nodes))
+        merged = np.sort(np.hstack([beams[active], entries]))[:, :width]
+
+        waiting = (merged & 1) == 0
+        turn = waiting.cumsum(axis=1, dtype=np.int32) - 1
+        row, column = np.nonzero(waiting & (turn < _EXPANSIONS_PER_STEP))
+        merged[row, column] |= 1
+        due = np.full((len(targets), _EXPANSIONS_PER_STEP), -1, np.int32)
+        due[active[row], turn[row, column]] = _nodes_of(merged[row, column])
+        passed.append(due)
+
+        beams[active], active = merged, active[waiting.any(axis=1)]
+        offered = np.hstack([np.where(nodes[:, None] < 0, -1, graph.edges[nodes]) for nodes in due[active].T])
+
+    expanded = np.sort(np.hstack(passed))
+    return _nodes_of(beams), expanded[:, (expanded >= 0).any(axis=0)]
+
+
+def _entries(products: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Beam entries as single numbers that sort best first: the product's rank, the node, and a bit for "expanded"."""
+    bits = products.view(np.int32).astype(np.int64)
+    return np.where(bits < 0, bits & 0x7FFFFFFF, -bits) << 32 | nodes << 1
+
+
+def _nodes_of(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
 
 
 def _link_back(points: np.ndarray, edges: np.ndarray, nodes: np.ndarray, degree: int, relaxation: float) -> None:
