@@ -48,7 +48,7 @@ def build_index(
 
     A row takes no part if its id is null or its vector is null, empty, zero, or has a null or non-finite
     component. Of rows with the same id, the one with the greatest vector counts. Vectors of different lengths
-    are indexed apart and never meet.
+    are indexed apart and never meet. An empty table gives an index in which nothing is found.
     """
     if min(shard_vectors, degree, width, relaxation) < 1:
         raise ValueError("shard_vectors, degree, width and relaxation must be at least 1")
