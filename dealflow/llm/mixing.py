@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE, tokens: Col
         sized = work.store(sized.select(*_BLOCK_KEY, "draw", "tokens"))
         blocks = work.store(_total_tokens(sized, *_BLOCK_KEY))
         weights = temperature_weights(work.store(_total_tokens(blocks, "source")), mixture)
-        plan = materialize(_plan_sources(sized, blocks, weights, mixture.seed))
+        plan = materialize(_plan_sources(sized, blocks, weights, mixture.seed, work))
 
     # Spelled as JSON, a null source equals itself.
     key = F.to_json(F.struct("source"))
@@ -155,7 +155,7 @@ def _order_in_last_epoch(seed: int) -> Column:
     return F.struct(_place_in_epoch("whole_epochs", seed).alias("place"), "block", "draw")
 
 
-def _plan_sources(sized: DataFrame, blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
+def _plan_sources(sized: DataFrame, blocks: DataFrame, weights: DataFrame, seed: int, work: Workspace) -> DataFrame:
     """Per source: its ``whole_epochs``, and where one more pass ends as ``last_taken``, if that takes anything.
 
     The end is found among the blocks' totals first, and then among the documents of the one block that it lies in.
@@ -165,7 +165,7 @@ def _plan_sources(sized: DataFrame, blocks: DataFrame, weights: DataFrame, seed:
     )
     permuted = Window.partitionBy("source").orderBy(_place_in_epoch("whole_epochs", seed), "block")
     room = F.col("rest") - (F.sum("tokens").over(permuted) - F.col("tokens"))
-    reached = join_null_safe(blocks, quotas, ("source",)).withColumn("room", room).where(F.col("room") > 0)
+    reached = work.store(join_null_safe(blocks, quotas, ("source",)).withColumn("room", room).where("room > 0"))
     fits = F.col("tokens") <= F.col("room")
     whole_blocks = reached.where(fits).withColumn("draw", F.lit(2**63 - 1))
 
