@@ -62,7 +62,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture = DEFAULT_MIXTURE, tokens: Col
 
     The draw depends on the seed, ids and texts, not on partitioning. A null source is a source of its own. A null
     or negative size counts as 0; such rows go with their block, and a source of only such rows is left out.
-    Repeated rows each count, and are taken or left together.
+    Repeated rows each count, and are taken or left together. No document is ever cut short, other columns pass
+    through, and an empty table gives an empty one.
     """
     size = F.greatest((F.size(words()) if tokens is None else tokens).cast("bigint"), F.lit(0))
     with Workspace() as work:
