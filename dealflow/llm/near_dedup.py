@@ -70,10 +70,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPY) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
-    """The rows of ``docs`` that :func:`near_duplicate_groups` keeps, with all columns. A repeated row stays once."""
-    kept = near_duplicate_groups(docs, similarity).where("kept").select(*DOCUMENT_KEY)
+    """The rows of ``docs`` that :func:`near_duplicate_groups` keeps, with all columns. A repeated row stays once.
+
+    The rows are joined only with the keys of those that go, and only repeated rows are grouped.
+    """
+    outcomes = near_duplicate_groups(docs, similarity).groupBy(*DOCUMENT_KEY, "kept").count()
+    surplus = materialize(outcomes.where("NOT kept OR count > 1").drop("count"))
+    repeated = materialize(surplus.where("kept").drop("kept"))
+
     rows = with_row_hash(set_aside(docs, "doc_id", "text"))
-    return restore(join_null_safe(rows, kept, DOCUMENT_KEY, "left_semi").dropDuplicates(list(DOCUMENT_KEY)), docs)
+    single = join_null_safe(rows, surplus, DOCUMENT_KEY, "left_anti")
+    once_each = join_null_safe(rows, repeated, DOCUMENT_KEY, "left_semi").dropDuplicates(list(DOCUMENT_KEY))
+    return restore(single.union(once_each), docs)
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from tests.llm.support import (
     assert_equals_sql_on_the_samples,
     assert_passed_through,
     frame,
+    plan_of,
     prose,
     with_clashes,
     words_of,
@@ -93,6 +94,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_passed_through(kept, "row_hash kept node")
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    kept = drop_near_duplicates(frame(spark, [(1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60))]))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert "Exchange hashpartitioning" not in plan_of(kept).partition("== Initial Plan ==")[0]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
 
