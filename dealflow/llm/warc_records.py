@@ -3,10 +3,13 @@
 Each record is written as a gzip member of its own, with its compressed length in the gzip extra field ``sl``. A
 reader that doesn't want a record inflates only its headers and seeks to the next. In a plain file it seeks past the
 block, and in a gzip file without such lengths it has to inflate the block but doesn't keep it.
+
+A file with one member per record can be read in byte ranges, with or without the lengths.
 """
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -18,6 +21,9 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _SIZED_MEMBER = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff" + b"\x0c\0" + b"sl\x08\0"
 _TWO_WORDS = "<II"
 _HEADER_BYTES = 1024
+_SEARCH_BYTES = 2**16
+# Deflate copies at most this many bytes in a row as they are.
+_STORED_BLOCK_BYTES = 2**16 - 1
 
 
 class Record:
@@ -67,25 +73,61 @@ def encode_record(headers: Iterable[tuple[str, str | None]], block: bytes, level
     return _SIZED_MEMBER + struct.pack(_TWO_WORDS, length, len(record)) + rest
 
 
-def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a buffered, seekable file, plain or compressed."""
-    start, size = 0, file.seek(0, io.SEEK_END)
-    while start < size:
+def read_records(file: BinaryIO, low: int = 0, high: int | None = None) -> Iterator[Record]:
+    """The records of a buffered, seekable file, plain or compressed, whose members start from ``low`` to ``high``.
+
+    Adjoining ranges give every record once. The first range gets all of a file that is plain or a single member.
+    """
+    size = file.seek(0, io.SEEK_END)
+    high = size if high is None else min(high, size)
+    start = _next_member(file, low, high) if low else 0
+    stop = _next_member(file, high, size) if start < high else start
+    while start < stop:
         file.seek(start)
         opening = file.read(len(_SIZED_MEMBER) + struct.calcsize(_TWO_WORDS))
         file.seek(start)
         if not opening.startswith(_SIZED_MEMBER):
-            yield from _records_in(gzip.GzipFile(fileobj=file, mode="rb") if opening[:2] == _GZIP_MAGIC else file)
+            yield from _records_in(gzip.open(_UpTo(file, stop)) if opening.startswith(_GZIP_MAGIC) else file)
             return
         length = int.from_bytes(opening[len(_SIZED_MEMBER) :][:4], "little")
-        if not len(opening) < length <= size - start:
+        if not len(opening) < length <= stop - start:
             raise ValueError("a record is cut off")
         member = io.BufferedReader(_Member(file), _HEADER_BYTES)
         if _at_record(member):
-            yield Record(member)
+            record = Record(member)
+            yield record
+            if not record.unread:
+                member.raw.verify()
         start += length
 
 
+def _next_member(file: BinaryIO, low: int, high: int) -> int:
+    """Where the first record's gzip member from ``low`` on starts, or ``high`` if none does before that."""
+    file.seek(0)
+    if low < high and file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+        for offset in range(low, high, _SEARCH_BYTES):
+            file.seek(offset)
+            for found in re.finditer(_GZIP_MAGIC, file.read(min(_SEARCH_BYTES, high - offset) + 1)):
+                if _starts_records(file, offset + found.start()):
+                    return offset + found.start()
+    return high
+
+
+def _starts_records(file: BinaryIO, start: int) -> bool:
+    """Whether sound members follow to the end of the file, or further than an archive inside a payload could show."""
+    file.seek(start)
+    try:
+        while file.tell() - start <= _STORED_BLOCK_BYTES and file.read(1):
+            file.seek(-1, io.SEEK_CUR)
+            member = io.BufferedReader(_Member(file), _HEADER_BYTES)
+            if not _at_record(member):
+                return False
+            member.raw.verify()
+    except (ValueError, zlib.error):
+        return False
+    return True
+
+
 def _records_in(stream: BinaryIO) -> Iterator[Record]:
     while _at_record(stream):
         record = Record(stream)
@@ -119,6 +161,16 @@ def _parse_fields(lines: Iterator[bytes]) -> dict[str, str]:
     return fields
 
 
+class _UpTo(io.RawIOBase):
+    """A file from its position up to ``stop``."""
+
+    def __init__(self, file: BinaryIO, stop: int) -> None:
+        self._file, self._stop = file, stop
+
+    def read(self, size: int) -> bytes:
+        return self._file.read(min(size, self._stop - self._file.tell()))
+
+
 class _Member(io.RawIOBase):
     """The gzip member at a file's position, inflated no further than it is read."""
 
@@ -137,3 +189,11 @@ class _Member(io.RawIOBase):
                 break
         buffer[: len(data)] = data
         return len(data)
+
+    def verify(self) -> None:
+        """Inflate the rest, which tests the member's checksum, and leave the file at its end."""
+        while self.read(io.DEFAULT_BUFFER_SIZE):
+            pass
+        if not self._inflater.eof:
+            raise ValueError("a record is cut off")
+        self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)

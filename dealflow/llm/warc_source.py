@@ -1,7 +1,8 @@
 """A Spark data source for WARC files, on any file system that Arrow can open.
 
-Whole files are packed into partitions. Comparisons on header columns are pushed into the reader, which tests them
-after parsing the headers and before touching the payload. The payload is decoded only if it is in the schema.
+Large files are cut into byte ranges, and small ones packed together. Comparisons on header columns are pushed into the
+reader, which tests them after parsing the headers and before touching the payload. The payload is decoded only if
+it is in the schema.
 """
 
 import io
@@ -12,7 +13,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, starmap
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -71,6 +72,7 @@ def read_warc(
 
     ``where`` may use any of the ``columns``. Names in ``headers`` are in lower case, and a missing header is null.
     Files and folders whose names begin with ``.`` or ``_`` are passed over. A damaged file fails the job.
+    Many tasks share a large file if it is compressed record by record, as is usual; any other is streamed by one.
     """
     _register(spark)
     schema = from_arrow_schema(pa.schema({name: _COLUMNS[name][0] for name in columns}))
@@ -117,6 +119,8 @@ class WarcReader(api.DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType) -> None:
         self._path, self._schema = options["path"], to_arrow_schema(schema)
         self._partition_bytes = int(options.get("partitionBytes", PARTITION_BYTES))
+        if self._partition_bytes < 1:
+            raise ValueError("partitionBytes must be at least 1")
         self._pushes = options.get("pushFilters", "false").lower() == "true"
         self._filters: list[api.Filter] = []
 
@@ -126,24 +130,29 @@ class WarcReader(api.DataSourceReader):
         return [test for test in filters if test not in taken]
 
     def partitions(self) -> list[api.InputPartition]:
-        """The largest files first and alone; small ones share a partition."""
+        """Lists of byte ranges ``(path, low, high)``: the largest first and alone, and small ones together."""
+        ranges = [
+            (file.path, low, min(low + self._partition_bytes, file.size))
+            for file in _archives(self._path)
+            for low in range(0, file.size, self._partition_bytes)
+        ]
         groups, size = [[]], 0
-        for file in sorted(_archives(self._path), key=lambda file: (-file.size, file.path)):
-            if groups[-1] and size + file.size > self._partition_bytes:
+        for path, low, high in sorted(ranges, key=lambda part: (part[1] - part[2], part)):
+            if size + high - low > self._partition_bytes:
                 groups.append([])
                 size = 0
-            groups[-1].append(file.path)
-            size += file.size
+            groups[-1].append((path, low, high))
+            size += high - low
         return [api.InputPartition(group) for group in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
-        return record_batches(chain.from_iterable(map(self._rows, partition.value)), self._schema)
+        return record_batches(chain.from_iterable(starmap(self._rows, partition.value)), self._schema)
 
-    def _rows(self, path: str) -> Iterator[tuple]:
+    def _rows(self, path: str, low: int, high: int) -> Iterator[tuple]:
         getters = [_COLUMNS[name][1] for name in self._schema.names]
         with io.BufferedReader(_locate(self._path)[0].open_input_file(path), 2**20) as file:
             try:
-                for record in read_records(file):
+                for record in read_records(file, low, high):
                     if all(_evaluate(test, record) for test in self._filters):
                         yield tuple(get(record) for get in getters)
             except (ValueError, EOFError, zlib.error) as error:

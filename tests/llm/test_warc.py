@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,10 @@ LAYOUTS = {
 }
 
 
+def ids_between(archive, low, high):
+    return [record.headers["warc-record-id"] for record in read_records(io.BytesIO(archive), low, high)]
+
+
 def ids_read(reader):
     return [value for part in reader.partitions() for batch in reader.read(part) for value in batch[0].to_pylist()]
 
@@ -60,10 +65,38 @@ def test_records_are_read_or_skipped_in_any_layout(layout):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_a_file_that_is_cut_off_fails_by_name(tmp_path, layout):
+def test_two_ranges_give_every_record_once_wherever_they_meet(layout):
+    for cut in range(1, len(LAYOUTS[layout]) + 1):
+        assert ids_between(LAYOUTS[layout], 0, cut) + ids_between(LAYOUTS[layout], cut, None) == list("abc")
+
+
+@pytest.mark.parametrize("with_lengths", [True, False])
+def test_tasks_share_a_large_file_and_take_no_archive_inside_a_payload_for_records(tmp_path, with_lengths):
+    # Level 0 leaves the inner archive's members in the file byte for byte.
+    blocks = (LAYOUTS["with lengths"] * (400 if number % 20 == 0 else number) for number in range(60))
+    members = [encode_record([("WARC-Record-ID", str(number))], block, level=0) for number, block in enumerate(blocks)]
+    if not with_lengths:
+        members = [gzip.compress(gzip.decompress(sized), compresslevel=0) for sized in members]
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(members))
+
+    reader = WarcReader({"path": str(tmp_path), "partitionBytes": "50000"}, IDS)
+    assert sorted(ids_read(reader), key=int) == [str(number) for number in range(60)]
+    assert max(sum(map(len, reader.read(part))) for part in reader.partitions()) < 15
+
+
+@pytest.mark.parametrize("partition_bytes", ["50", "5000"])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_file_that_is_cut_off_fails_by_name(tmp_path, layout, partition_bytes):
     (tmp_path / "short.warc").write_bytes(LAYOUTS[layout][:-20])
     with pytest.raises(ValueError, match="short.warc is damaged"):
-        ids_read(WarcReader({"path": str(tmp_path)}, IDS))
+        ids_read(WarcReader({"path": str(tmp_path), "partitionBytes": partition_bytes}, IDS))
+
+
+def test_a_changed_byte_is_noticed_in_a_payload_of_any_length():
+    for length in range(4000, 5100):
+        changed = encode_record([], b"a" * length, level=0).replace(b"aaa", b"aba", 1)
+        with pytest.raises(zlib.error, match="incorrect data check"):
+            [record.payload for record in read_records(io.BytesIO(changed))]
 
 
 def test_a_header_cannot_smuggle_in_another():
