@@ -7,32 +7,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.domain import SNAPSHOT, TOP_TIER
+from dealflow.functions.brackets import deal_size_bracket, icp_band
 from dealflow.functions.columns import translate
 from dealflow.functions.dates import Moment
 from dealflow.functions.deals import has_close_date
 from dealflow.reports.expansion import expansion_queue
-from dealflow.reports.velocity import sales_velocity
-from dealflow.reports.win_rates import icp_score_validation, win_rate_elasticity
+from dealflow.reports.velocity import stage_totals, velocity_of
+from dealflow.reports.win_rates import elasticity_of, validation_of
+from dealflow.session import side_by_side
+from dealflow.sources.scratch import materialize
 from dealflow.sources.tables import read_warehouse
 
 
 def dataset_fingerprint(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     """Both row counts, the ARR total to the cent and the open deals, as ``(label, value)`` text."""
-    of_deals = _labelled(
-        deals, deals=F.count("*"), total_arr=F.sum("arr_value"), open_deals=F.count_if(~has_close_date())
-    )
-    return _labelled(accounts, accounts=F.count("*")).unionByName(of_deals)
+    return _dataset_figures(accounts, _price_totals(deals))
 
 
 def warehouse_fingerprints(accounts: DataFrame, deals: DataFrame, as_of: Moment = SNAPSHOT) -> DataFrame:
-    """The :func:`dataset_fingerprint` plus the size and key figures of each of the four reports."""
+    """The :func:`dataset_fingerprint` plus the size and key figures of each of the four reports.
+
+    The deals are read three times: for the queue, and for two small tables of sums that are stored at once in
+    scratch space, one with the deals' accounts and one without.
+    """
+    sums = [_price_totals(deals), stage_totals(accounts, deals, as_of, [icp_band().alias("icp_band")], ["deal_stage"])]
+    by_price, by_account = side_by_side(deals.sparkSession, materialize, sums)
     rows = F.count("*")
     rate = F.col("win_rate_pct").cast("decimal(4,1)").cast("string")
     queue_order = F.struct("expansion_rank", "deal_id")
     rates_by_band = F.sort_array(F.collect_list(F.struct("icp_band", rate.alias("rate"))))["rate"]
     parts = [
-        dataset_fingerprint(accounts, deals),
-        _labelled(sales_velocity(accounts, deals, as_of), velocity_rows=rows),
+        _dataset_figures(accounts, by_price),
+        _labelled(velocity_of(by_account), velocity_rows=rows),
         _labelled(
             expansion_queue(accounts, deals),
             expansion_rows=rows,
@@ -40,14 +46,14 @@ def warehouse_fingerprints(accounts: DataFrame, deals: DataFrame, as_of: Moment
             top_weighted_value=F.min_by("weighted_expansion_value", queue_order),
         ),
         _labelled(
-            win_rate_elasticity(deals),
+            elasticity_of(by_price),
             elasticity_rows=rows,
             enterprise_win_rate=F.min_by(
                 rate, F.when(F.col("contract_tier") == TOP_TIER, F.col("deal_size_bracket"))
             ),
         ),
         _labelled(
-            icp_score_validation(accounts, deals),
+            validation_of(by_account),
             icp_rows=rows,
             icp_win_rates=F.when(rows > 0, F.concat_ws(",", rates_by_band)),
         ),
@@ -65,6 +71,20 @@ def reconcile_fingerprints(
     )
 
 
+def _price_totals(deals: DataFrame) -> DataFrame:
+    return deals.groupBy("deal_stage", "contract_tier", deal_size_bracket().alias("deal_size_bracket")).agg(
+        F.count("*").alias("deal_count"),
+        F.sum("arr_value").alias("total_arr"),
+        F.count_if(~has_close_date()).alias("open_deals"),
+    )
+
+
+def _dataset_figures(accounts: DataFrame, totals: DataFrame) -> DataFrame:
+    deals, open_deals = (F.zeroifnull(F.sum(name)) for name in ("deal_count", "open_deals"))
+    of_deals = _labelled(totals, deals=deals, total_arr=F.sum("total_arr"), open_deals=open_deals)
+    return _labelled(accounts, accounts=F.count("*")).unionByName(of_deals)
+
+
 def _labelled(table: DataFrame, **aggregates: Column) -> DataFrame:
     figures = table.agg(*(value.cast("string").alias(label) for label, value in aggregates.items()))
     return figures.unpivot([], list(aggregates), "label", "value")

@@ -1,5 +1,7 @@
 """How fast deals close by company size, and how long the open ones have been waiting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from dealflow.functions.exact import rounded_ratio, wide
 from dealflow.operators.star import sum_deals
 from dealflow.sources.tables import read_warehouse
 
+_SUMS = ("deals", "cycle_days", "won_arr", "age_micros")
+
 
 def sales_velocity(accounts: DataFrame, deals: DataFrame, as_of: Moment = SNAPSHOT) -> DataFrame:
     """Sales cycle and won ARR per cycle day by company size, beside the age of open deals per stage.
@@ -18,25 +22,24 @@ def sales_velocity(accounts: DataFrame, deals: DataFrame, as_of: Moment = SNAPSH
     Closed here means having a close date. A bracket's closed figures repeat on each of its stage rows.
     A bracket without closed deals is left out, and one without open deals gets a row with no stage.
     """
-    totals = _stage_totals(accounts, deals, as_of)
-    # Gathering a bracket's few stage rows into a list spares a self-join and its second scan of the deals.
-    waiting = F.when(F.col("open_stage").isNotNull(), F.struct(*_open_figures()))
-    brackets = totals.groupBy("company_size_bracket").agg(
-        *_closed_figures(), F.collect_list(waiting).alias("stages")
-    )
-    report = brackets.where(F.col("closed_deals") > 0).select("*", F.inline_outer("stages")).drop("stages")
-    return report.orderBy(*velocity_order())
+    return _velocity_report(stage_totals(accounts, deals, as_of))
+
+
+def velocity_of(totals: DataFrame) -> DataFrame:
+    """The :func:`sales_velocity` from :func:`stage_totals` that were taken by further keys."""
+    stages = totals.groupBy("company_size_bracket", "open_stage")
+    return _velocity_report(stages.agg(*(F.sum(name).alias(name) for name in _SUMS)))
 
 
 def closed_velocity(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     """The closed half of :func:`sales_velocity`: one row per company size."""
-    totals = _stage_totals(accounts, deals.where(has_close_date()), SNAPSHOT)
+    totals = stage_totals(accounts, deals.where(has_close_date()), SNAPSHOT)
     return totals.groupBy("company_size_bracket").agg(*_closed_figures())
 
 
 def open_stage_age(accounts: DataFrame, deals: DataFrame, as_of: Moment = SNAPSHOT) -> DataFrame:
     """The open half of :func:`sales_velocity`, including company sizes that have closed nothing yet."""
-    totals = _stage_totals(accounts, deals.where(~has_close_date()), as_of)
+    totals = stage_totals(accounts, deals.where(~has_close_date()), as_of)
     return totals.select("company_size_bracket", *_open_figures())
 
 
@@ -46,8 +49,14 @@ def velocity_order() -> list[Column]:
     return [F.col("company_size_bracket"), stage_order(stage, OPEN_STAGES), stage.asc_nulls_last()]
 
 
-def _stage_totals(accounts: DataFrame, deals: DataFrame, as_of: Moment) -> DataFrame:
-    """Sums per company size and open stage. All closed deals of a size share the row without a stage."""
+def stage_totals(
+    accounts: DataFrame,
+    deals: DataFrame,
+    as_of: Moment,
+    account_keys: Sequence[Column] = (),
+    deal_keys: Sequence[str] = (),
+) -> DataFrame:
+    """Sums per company size, open stage and any further keys. Closed deals are in the rows without an open stage."""
     amounts = {
         "deals": F.lit(1),
         "cycle_days": cycle_days(),
@@ -56,7 +65,15 @@ def _stage_totals(accounts: DataFrame, deals: DataFrame, as_of: Moment) -> DataF
     }
     staged = deals.withColumn("open_stage", F.when(~has_close_date(), F.col("deal_stage")))
     size = company_size_bracket().alias("company_size_bracket")
-    return sum_deals(accounts, staged, amounts, [size], ["open_stage"])
+    return sum_deals(accounts, staged, amounts, [size, *account_keys], ["open_stage", *deal_keys])
+
+
+def _velocity_report(totals: DataFrame) -> DataFrame:
+    # Gathering a bracket's few stage rows into a list spares a self-join and its second scan of the deals.
+    waiting = F.when(F.col("open_stage").isNotNull(), F.struct(*_open_figures()))
+    brackets = totals.groupBy("company_size_bracket").agg(*_closed_figures(), F.collect_list(waiting).alias("stages"))
+    report = brackets.where(F.col("closed_deals") > 0).select("*", F.inline_outer("stages")).drop("stages")
+    return report.orderBy(*velocity_order())
 
 
 def _closed_figures() -> list[Column]:

@@ -38,7 +38,12 @@ def outcomes_of(totals: DataFrame, *by: ColumnOrName) -> DataFrame:
 
 def win_rate_elasticity(deals: DataFrame) -> DataFrame:
     """Win rate by tier and deal size, and how many points it lies above the tier's pooled rate."""
-    groups = win_loss_summary(deals, "contract_tier", deal_size_bracket().alias("deal_size_bracket"))
+    return elasticity_of(_as_totals(deals).withColumn("deal_size_bracket", deal_size_bracket()))
+
+
+def elasticity_of(totals: DataFrame) -> DataFrame:
+    """The :func:`win_rate_elasticity` from a ``deal_count`` and ``total_arr`` per stage, tier and size."""
+    groups = outcomes_of(totals, "contract_tier", "deal_size_bracket")
     tier = Window.partitionBy("contract_tier")
     won, closed = wide("won"), wide("closed_deals")
     tier_won, tier_closed = F.sum("won").over(tier), F.sum("closed_deals").over(tier)
@@ -72,10 +77,21 @@ def icp_band_win_rate(accounts: DataFrame, deals: DataFrame) -> DataFrame:
 
 def icp_score_validation(accounts: DataFrame, deals: DataFrame) -> DataFrame:
     """Whether lead scores predict wins: each band's win rate as a multiple of the overall one."""
+    return _with_lift(icp_band_win_rate(accounts, deals))
+
+
+def validation_of(totals: DataFrame) -> DataFrame:
+    """The :func:`icp_score_validation` from the number of ``deals`` per ``icp_band`` and stage."""
+    closed, won = F.sum("deals"), F.sum(F.col("deals") * is_won().cast("int"))
+    figures = (closed.alias("closed_deals"), won.alias("won"), _percent(won, closed).alias("win_rate_pct"))
+    return _with_lift(totals.where(is_decided()).groupBy("icp_band").agg(*figures))
+
+
+def _with_lift(bands: DataFrame) -> DataFrame:
     all_three_bands = Window.partitionBy()
     all_won, all_closed = F.sum("won").over(all_three_bands), F.sum("closed_deals").over(all_three_bands)
     lift = rounded_ratio(wide("won") * all_closed, wide("closed_deals") * all_won, 2)
-    return icp_band_win_rate(accounts, deals).withColumn("lift_vs_overall", lift).orderBy("icp_band")
+    return bands.withColumn("lift_vs_overall", lift).orderBy("icp_band")
 
 
 def _as_totals(deals: DataFrame) -> DataFrame:

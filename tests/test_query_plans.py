@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dealflow.catalog import named_queries
 from dealflow.reports.expansion import expansion_queue
+from dealflow.sources.tables import read_warehouse
+from tests.support import rows_read, sample_folder
 
 QUERIES = named_queries()
 READ_ONLY_PACKAGES = ("reports", "measures", "analysis", "quality")
@@ -49,6 +51,12 @@ def test_building_the_queue_runs_nothing(boundary):
     assert "expansion_rank" in expansion_queue(accounts, deals).columns
 
 
+def test_the_fingerprints_read_each_table_three_times_and_little_else(spark, tmp_path):
+    folder = sample_folder("sf0.1")
+    read = rows_read(spark, tmp_path, lambda: QUERIES["warehouse_fingerprints"](spark, folder).collect())
+    assert read < 3.05 * sum(table.count() for table in read_warehouse(spark, folder))
+
+
 @pytest.mark.parametrize(("name", "levels"), [("writeback_audit", 1), ("read_lead_payloads", 2)])
 def test_each_level_of_json_is_parsed_once_per_row(plan_of, name, levels):
     assert plan_of(name).count("from_json(") == levels
